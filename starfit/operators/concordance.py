@@ -81,4 +81,7 @@ def _with_bands(cells: DataFrame, scores: Lookup) -> DataFrame:
     n_bands = min(scores.n_rows * _RATINGS_PER_MOVIE // task_rows(cells.sparkSession) + 2, _MAX_BANDS)
     cuts = scores.table.approxQuantile("score", np.linspace(0, 1, n_bands + 1)[1:-1].tolist(), 0.25 / n_bands)
     splits = [-math.inf, *sorted({cut + 0.0 for cut in cuts} or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(cells).withColumn("band", F.expr("int(band)"))
+    # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
+    cells = cells.withColumn("score", F.expr("score + 0D"))
+    banded = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(cells)
+    return banded.withColumn("band", F.expr("int(band)"))

@@ -3,10 +3,11 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 
-from starfit.sources import schemas
+from starfit.sources import schemas, store
 from starfit.sources.scratch import literal_table
 from tests.samples import SCHEMAS
 
@@ -64,5 +65,17 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def failing_commits(path_part=""):
+    """Within this context, a job that has written a version's tables is stopped just before it finishes it."""
+    publish = store._Files.publish
+
+    def interrupted(files, file, text):
+        if path_part in file:
+            raise InterruptedError(file)
+        publish(files, file, text)
+
+    return patch.object(store._Files, "publish", interrupted)
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
