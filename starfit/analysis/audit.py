@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.formulas import literal
 from starfit.functions.titles import count_matches, count_occurrences
+from starfit.operators.lookup import Lookup, attach
 from starfit.operators.ratings import describe, usable
 from starfit.sources.schemas import RATING_COLUMNS, USABLE_RATING
 from starfit.sources.scratch import checkpoint, literal_table
@@ -54,9 +55,11 @@ def missing_cells(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     by_movie = describe(ratings.groupBy("movie_id").agg(F.expr("count(*) AS n"), *nulls), movies, "title", "genres")
     missing = {column: f"no_{column}" for column in RATING_COLUMNS}
     missing |= {column: f"IF({column} IS NULL, n, 0)" for column in ("title", "genres")}
-    lines = [(name, count, 1) for name, count in missing.items()] + [("total", " + ".join(missing.values()), len(missing))]
+    lines = [(name, count, 1) for name, count in missing.items()]
+    lines.append(("total", " + ".join(missing.values()), len(missing)))
     rows = ", ".join(
-        f"struct('{name}' AS column_name, coalesce(sum({count}), 0) AS n_missing, coalesce(sum(n), 0) * {width} AS n_cells)"
+        f"struct('{name}' AS column_name, coalesce(sum({count}), 0) AS n_missing,"
+        f" coalesce(sum(n), 0) * {width} AS n_cells)"
         for name, count, width in lines
     )
     return by_movie.selectExpr(f"inline(array({rows}))")
@@ -65,34 +68,43 @@ def missing_cells(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def integrity_checks(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """How many rows fail each check; a row can fail several.
 
-    Rows are merged step by step: equal rows, then equal user, movie and time, then pairs, then movies.
-    Each check is counted at the step that can see it.
+    Repeats and conflicts can only occur where a user and a movie meet more than once. Those few rows are
+    picked out first, and only they are grouped further.
     """
     on_scale = f"rating BETWEEN {LOWEST_RATING}D AND {HIGHEST_RATING}D AND rating % 0.5D = 0"
-    has_pair = "user_id IS NOT NULL AND movie_id IS NOT NULL"
-    conflict = f"{has_pair} AND rated_at IS NOT NULL AND count(rating) > 1"
-    steps = {
-        ("user_id", "movie_id", "rated_at"): {
-            "unusable": f"sum(IF({USABLE_RATING}, 0, n))",
-            "off_scale": f"sum(IF(NOT ({on_scale}), n, 0))",
-            "repeated_row": "sum(n - 1)",
-            "conflicting_rating": f"IF({conflict}, sum(nvl2(rating, n, 0)), 0)",
-        },
-        ("user_id", "movie_id"): {"repeated_pair": f"IF({has_pair}, sum(n) - 1, 0)"},
-        ("movie_id",): {},
-    }
-    counted, counts = ratings.groupBy(*RATING_COLUMNS).agg(F.expr("count(*) AS n")), ["n"]
-    for keys, checks in steps.items():
-        sums = {**{name: f"sum({name})" for name in counts}, **checks}
-        counted, counts = counted.groupBy(*keys).agg(*(F.expr(f"{sql} AS {n}") for n, sql in sums.items())), list(sums)
-    counted = counted.join(movies.selectExpr("movie_id", "true AS listed"), "movie_id", "left").selectExpr(
-        *counts, "IF(movie_id IS NOT NULL AND listed IS NULL, n, 0) AS unlisted_movie"
+    by_movie = ratings.groupBy("movie_id").agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"count_if(NOT ({USABLE_RATING})) AS unusable"),
+        F.expr(f"count_if(NOT ({on_scale})) AS off_scale"),
     )
+    row_checks = by_movie.join(movies.selectExpr("movie_id", "true AS listed"), "movie_id", "left").selectExpr(
+        "n", "unusable", "IF(movie_id IS NOT NULL AND listed IS NULL, n, 0) AS unlisted_movie", "off_scale"
+    )
+    counts = row_checks.unionByName(_repeat_checks(ratings), allowMissingColumns=True)
     rows = ", ".join(
         f"struct('{name}' AS check_name, coalesce(sum({name}), 0) AS n_failed, coalesce(sum(n), 0) AS n_total)"
-        for name in counted.columns[1:]
+        for name in counts.columns[1:]
+    )
+    return counts.selectExpr(f"inline(array({rows}))")
+
+
+def _repeat_checks(ratings: DataFrame) -> DataFrame:
+    # A hash collision only lets a few more rows through to the exact comparison.
+    hashed = ratings.selectExpr("*", "xxhash64(user_id, movie_id) AS pair")
+    repeated = Lookup.of(hashed.groupBy("pair").count().where("count > 1"), "pair").expecting("count")
+    copies = attach(hashed, repeated, how="left_semi").groupBy(*RATING_COLUMNS).agg(F.expr("count(*) AS n"))
+    moments = copies.groupBy("user_id", "movie_id", "rated_at").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(n - 1) AS repeats"),
+        F.expr("IF(rated_at IS NOT NULL AND count(rating) > 1, sum(nvl2(rating, n, 0)), 0) AS conflicts"),
+    )
+    is_pair = "user_id IS NOT NULL AND movie_id IS NOT NULL"
+    pairs = moments.groupBy("user_id", "movie_id").agg(
+        F.expr("sum(repeats) AS repeated_row"),
+        F.expr(f"IF({is_pair}, sum(n) - 1, 0) AS repeated_pair"),
+        F.expr(f"IF({is_pair}, sum(conflicts), 0) AS conflicting_rating"),
     )
-    return counted.selectExpr(f"inline(array({rows}))")
+    return pairs.drop("user_id", "movie_id")
 
 
 def pattern_counts(titles: DataFrame, patterns: DataFrame) -> DataFrame:

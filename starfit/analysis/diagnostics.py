@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starfit.analysis.audit import HIGHEST_RATING, LOWEST_RATING, preview
 from starfit.functions.formulas import comparable, double, rmse, support_band
 from starfit.models.additive import AdditiveModel, attach_terms
-from starfit.models.recipes import FOUR_TERMS, TERM_KEYS
+from starfit.models.recipes import FOUR_TERMS, MOVIE_USER, TERM_KEYS
 from starfit.operators.concordance import count_pairs
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.ratings import catalogue_of, describe, enrich, rating_totals, usable
@@ -35,7 +35,11 @@ def error_by_segment(model: AdditiveModel, test: DataFrame, movies: DataFrame) -
     return (
         cells.selectExpr(f"stack({len(dimensions)}, {segments}) AS (dimension, segment)", "n", "error", "squared")
         .groupBy("dimension", "segment")
-        .agg(F.expr("sum(n) AS n_scored"), F.expr("sqrt(sum(squared) / sum(n)) AS rmse"), F.expr("sum(error) / sum(n) AS bias"))
+        .agg(
+            F.expr("sum(n) AS n_scored"),
+            F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
+            F.expr("sum(error) / sum(n) AS bias"),
+        )
     )
 
 
@@ -48,7 +52,10 @@ def cold_starts(train: DataFrame, test: DataFrame, movies: DataFrame) -> DataFra
 
     spark, train = train.sparkSession, usable(train)
     catalogue, seen_movies, seen_users = together(
-        spark, partial(catalogue_of, movies, "genres", "release_year"), partial(seen, train, "movie"), partial(seen, train, "user")
+        spark,
+        partial(catalogue_of, movies, "genres", "release_year"),
+        partial(seen, train, "movie"),
+        partial(seen, train, "user"),
     )
     described = attach(seen_movies.table, catalogue)
     seen_attributes = together(spark, partial(seen, described, "genres"), partial(seen, described, "year"))
@@ -59,6 +66,34 @@ def cold_starts(train: DataFrame, test: DataFrame, movies: DataFrame) -> DataFra
     )
 
 
+def fallback_errors(model: AdditiveModel, test: DataFrame) -> DataFrame:
+    """The error over all usable test rows if missing effects count as zero, beside that of mu alone.
+
+    Rows are grouped by whether their movie and user are known, which shows what serving newcomers costs.
+    """
+    mu = double(model.mean.mu)
+    fallback = " + ".join([mu, *(f"coalesce({term}_effect, 0)" for term in model.effects)])
+    seen = (F.expr(f"{term}_n IS NOT NULL AS {term}_seen") for term in MOVIE_USER)
+    errors = ("count(*) AS n_ratings", f"{rmse(mu)} AS mean_only_rmse", f"{rmse(fallback)} AS fallback_rmse")
+    return model.explain(usable(test)).groupBy(*seen).agg(*map(F.expr, errors))
+
+
+def hit_rates(lists: DataFrame, test: DataFrame, liked_from: float = 4.0) -> DataFrame:
+    """Per `place` in recommendation lists: how many were offered, then rated in `test`, then liked.
+
+    Only users with a usable test row count. A movie is liked if its best test rating reaches `liked_from`.
+    """
+    verdicts = usable(test).groupBy("user_id", "movie_id").agg(F.expr("max(rating) AS rating"))
+    offers = lists.join(usable(test).select("user_id").distinct(), "user_id", "left_semi")
+    counts = offers.join(verdicts, ["user_id", "movie_id"], "left").groupBy("place").agg(
+        F.expr("count(*) AS n_offered"),
+        F.expr("count(rating) AS n_rated"),
+        F.expr(f"count_if(rating >= {double(liked_from)}) AS n_liked"),
+    )
+    so_far = "OVER (ORDER BY place)"
+    return counts.selectExpr("*", f"sum(n_liked) {so_far} / sum(n_offered) {so_far} AS precision_at_place")
+
+
 def calibration(model: AdditiveModel, test: DataFrame, bins_per_star: int = 4) -> DataFrame:
     """Predicted against actual ratings by bin of prediction, and the error left after clipping to the scale."""
     clipped = f"least(greatest(prediction, {double(LOWEST_RATING)}), {double(HIGHEST_RATING)})"
@@ -73,7 +108,9 @@ def calibration(model: AdditiveModel, test: DataFrame, bins_per_star: int = 4) -
 
 def largest_errors(model: AdditiveModel, test: DataFrame, movies: DataFrame, n: int = 100) -> DataFrame:
     """The `n` test rows whose prediction is furthest off, with their titles."""
-    scored = model.scored(test).selectExpr(*RATING_COLUMNS, "prediction", f"-{comparable('abs(rating - prediction)')} AS fit")
+    scored = model.scored(test).selectExpr(
+        *RATING_COLUMNS, "prediction", f"-{comparable('abs(rating - prediction)')} AS fit"
+    )
     worst = describe(preview(scored, n, ("fit", *RATING_COLUMNS)), movies, "title")
     return worst.select("place", *RATING_COLUMNS, "title", "prediction")
 
@@ -84,7 +121,8 @@ def error_quantiles(
     """Percentiles of the absolute error from a mergeable summary, each within `rank_error` of its rank."""
     shares = f"array({', '.join(double(percent / 100) for percent in percents)})"
     summary = model.scored(test).selectExpr(
-        "count(*) AS n_scored", f"approx_percentile(abs(rating - prediction), {shares}, {round(1 / rank_error)}) AS errors"
+        "count(*) AS n_scored",
+        f"approx_percentile(abs(rating - prediction), {shares}, {round(1 / rank_error)}) AS errors",
     )
     rows = summary.selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (index, pct)")
     return rows.selectExpr("pct", "n_scored", "errors[index] AS abs_error")

@@ -42,10 +42,16 @@ def year_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return roll_up(movie_totals(ratings, movies, "release_year"), "release_year")
 
 
+def mark_busiest_year(years: DataFrame) -> DataFrame:
+    """Add `is_busiest`, which is true for exactly one year; of tied ones the earliest, null being the latest."""
+    return years.selectExpr(
+        "*", "row_number() OVER (ORDER BY n_ratings DESC, release_year NULLS LAST) = 1 AS is_busiest"
+    )
+
+
 def without_busiest_year(years: DataFrame) -> DataFrame:
-    """Counts by release year less the one peak that would dwarf the rest; of tied peaks, the earliest goes."""
-    place = "row_number() OVER (ORDER BY n_ratings DESC, release_year NULLS LAST) AS place"
-    return years.selectExpr("release_year", "n_ratings", place).where("place > 1").drop("place")
+    """Counts by release year, less the one peak that would dwarf the rest in a chart."""
+    return mark_busiest_year(years).where("NOT is_busiest").select("release_year", "n_ratings")
 
 
 def with_movie_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -71,7 +77,9 @@ def with_year_mean(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating with its release year and that year's mean rating."""
     by_movie = Lookup.of(movie_totals(ratings, movies, "release_year"), "movie_id")
     by_year = Lookup.of(with_mean(roll_up(by_movie.table, "release_year")), "release_year")
-    return attach(usable(ratings), by_movie.expecting("n_ratings").select("release_year"), by_year.select("mean_rating"))
+    return attach(
+        usable(ratings), by_movie.expecting("n_ratings").select("release_year"), by_year.select("mean_rating")
+    )
 
 
 def spread_by_support(ratings: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ def spread_by_support(ratings: DataFrame) -> DataFrame:
     The spread at low support is mostly noise, which is the reason for penalising effects.
     """
     movies, users = (
-        with_mean(rating_totals(usable(ratings), f"{entity}_id")).selectExpr(f"'{entity}' AS entity", "n_ratings", "mean_rating")
+        with_mean(rating_totals(usable(ratings), f"{entity}_id")).withColumn("entity", F.lit(entity))
         for entity in ("movie", "user")
     )
     bands = movies.union(users).groupBy("entity", F.expr(f"{support_band('n_ratings')} AS support_band"))

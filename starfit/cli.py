@@ -26,11 +26,19 @@ from starfit.streaming.runner import Pace
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
+# Streams keep totals for every movie without a time limit, which would outgrow the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     args = _parser().parse_args(argv)
-    spark = build_session(args.master, dict(args.conf))
+    spark = build_session(args.master, {**_STATE_ON_DISK, **dict(args.conf)})
     spark.sparkContext.setLogLevel(args.log_level)
     try:
         args.command(spark, args).show(args.show, truncate=60)
@@ -58,7 +66,8 @@ def write_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the exploration tables for the raw files."""
     patterns = literal_table(spark, [(pattern,) for pattern in dict.fromkeys(args.pattern)], schemas.PATTERNS)
     stored = report.write_report(spark, args.rating_lines, args.movie_lines, patterns, args.output, _split(args))
-    return literal_table(spark, [(name, f"{stored.path}/{name}") for name in sorted(stored.schemas)], "name STRING, path STRING")
+    tables = [(name, f"{stored.path}/{name}") for name in sorted(stored.schemas)]
+    return literal_table(spark, tables, "name STRING, path STRING")
 
 
 def tune(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -19,19 +19,22 @@ def parse_whole(text: str) -> Column:
     """The decimal in column `text`, truncated toward zero; null outside the signed 64-bit range.
 
     The decimal point is moved within the digits themselves, since a double would merge ids above 2^53.
+    That rare case sits in a lambda. Inlined, it would make the generated method too long for the JVM to
+    compile, and slow down every ordinary line.
     """
-    whole = rf"regexp_extract({text}, r'^\s*[+-]?(\d*)', 1)"
-    fraction = rf"regexp_extract({text}, r'\.(\d*)', 1)"
-    exponent = rf"coalesce(double(nullif(regexp_extract({text}, r'[eE]([+-]?\d+)', 1), '')), 0)"
-    sign = rf"regexp_extract({text}, r'^\s*(-?)', 1)"
+    whole = r"regexp_extract(number, r'^\s*[+-]?(\d*)', 1)"
+    fraction = r"regexp_extract(number, r'\.(\d*)', 1)"
+    exponent = r"coalesce(try_cast(regexp_extract(number, r'[eE]([+-]?\d+)', 1) AS DOUBLE), 0)"
+    sign = r"regexp_extract(number, r'^\s*(-?)', 1)"
     digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
     width = f"(length({digits}) - length({fraction}) + {exponent})"
+    truncated = f"""
+        CASE WHEN {digits} = '' OR {width} <= 0 THEN 0L
+             WHEN {width} <= 19 THEN try_cast({sign} || rpad({digits}, int({width}), '0') AS BIGINT)
+        END"""
     return F.expr(
         rf"""
         CASE WHEN {text} RLIKE r'^\d{{1,18}}\z' THEN try_cast({text} AS BIGINT)
-             WHEN {text} RLIKE {_DECIMAL} THEN
-                 CASE WHEN {digits} = '' OR {width} <= 0 THEN 0L
-                      WHEN {width} <= 19 THEN try_cast({sign} || rpad({digits}, int({width}), '0') AS BIGINT)
-                 END
+             WHEN {text} RLIKE {_DECIMAL} THEN transform(array({text}), number -> {truncated})[0]
         END"""
     )

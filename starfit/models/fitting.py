@@ -86,7 +86,8 @@ class Fit:
             ready = [effect for effect in pending if not any(e in pending for e in effect.after)]
             sums = {term: {} for term in _terms(ready)}
             for effect in ready:
-                column = self._columns.setdefault((effect.term, effect.after), f"{effect.term}_sum_{len(self._columns)}")
+                unused_name = f"{effect.term}_sum_{len(self._columns)}"
+                column = self._columns.setdefault((effect.term, effect.after), unused_name)
                 fresh = [e for e in effect.after if e not in settled[effect]]
                 sums[effect.term][column] = (residuals[settled[effect]], fresh)
             tables = together(self.spark, *(partial(self._sum_by, cells, *item) for item in sums.items()))

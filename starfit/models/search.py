@@ -95,6 +95,34 @@ def refine_penalty(train: DataFrame, test: DataFrame, low: float = 0.0, high: fl
     return literal_table(train.sparkSession, [result], "penalty DOUBLE, rmse DOUBLE, n_scored BIGINT")
 
 
+def estimate_penalties(train: DataFrame) -> DataFrame:
+    """A penalty for movies and one for users from the training rows alone, with no search.
+
+    The best shrinkage is the variance within groups over the variance between their true means. Both come
+    from a one-way analysis of variance: of ratings by movie, then of ratings less their movie's mean by user.
+    The penalty is null if the groups differ by no more than chance.
+    """
+    ratings = usable(train)
+    movies = Lookup.of(_group_moments(ratings, "movie_id", "rating"), "movie_id")
+    users = _group_moments(attach(ratings, movies.expecting("n").select("mean")), "user_id", "rating - mean")
+    groups = movies.table.withColumn("term", F.lit("movie")).union(users.withColumn("term", F.lit("user")))
+    between_squares = "try_divide(sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n), count(*) - 1)"
+    variances = groups.groupBy("term").agg(
+        F.expr("count(*) AS n_groups"),
+        F.expr("try_divide(sum(n * variance), sum(n - 1)) AS within_variance"),
+        F.expr(f"{between_squares} AS between_squares"),
+        F.expr("try_divide(sum(n) - sum(pow(n, 2)) / sum(n), count(*) - 1) AS typical_size"),
+    )
+    return variances.selectExpr(
+        "term", "n_groups", "within_variance", "(between_squares - within_variance) / typical_size AS between_variance"
+    ).selectExpr("*", "IF(between_variance > 0, within_variance / between_variance, NULL) AS penalty")
+
+
+def _group_moments(rows: DataFrame, key: str, value: str) -> DataFrame:
+    moments = ("count(*) AS n", f"avg({value}) AS mean", f"var_pop({value}) AS variance")
+    return rows.groupBy(key).agg(*map(F.expr, moments))
+
+
 def evaluate_cleanly(
     train: DataFrame, test: DataFrame, holdout: DataFrame, movies: DataFrame, penalties: Sequence[int]
 ) -> DataFrame:

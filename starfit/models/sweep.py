@@ -1,11 +1,12 @@
 """The error of the movie and user model at every point of a long penalty grid, with one narrow shuffle.
 
 A table of user effects would need a column per grid point, and every rating would carry that width through
-the shuffle. But a movie's effect at any penalty follows from two numbers, its residual sum S and its count n.
-So training and test rows take just those to their user's partition, and the grid unfolds only there.
+the shuffle. But a movie's effect at any penalty follows from just its count and its rating sum. So training
+and test rows take those to their user's partition, and the grid unfolds only there.
 
-With d = rating - mu and w = 1 / (n + movie penalty), a row leaves d - S * w for the user effect b to explain.
-If a user's t test rows leave T in total, their squared error is sum((d - S * w)^2) - 2 * b * T + t * b^2.
+Let r be what mu and the movie effect leave of a rating. A user's effect is b = sum(r) / (rows + penalty) over
+training rows, and over t test rows the squared error is sum(r^2) - 2 * b * sum(r) + t * b^2. These are all
+sums, so a user's rows may be split between tasks and put together afterwards.
 """
 
 from __future__ import annotations
@@ -18,129 +19,121 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.formulas import double, pick
+from starfit.functions.formulas import pick
 from starfit.models.additive import Mean
 from starfit.models.recipes import check_penalty
-from starfit.operators.lookup import Lookup, attach, crowded_keys
-from starfit.operators.ratings import rating_totals, usable
-from starfit.session import together
+from starfit.operators.lookup import Lookup, attach, crowded_keys, with_salt
+from starfit.operators.ratings import usable
 
 # Pairs of (movie penalty, user penalty).
 Grid = Sequence[tuple[float, float]]
 
-_CELL = ("user_id", "fold", "is_test", "n")
-_MOMENTS = {"rows": "1D", "d": "d", "s": "s", "dd": "d * d", "ds": "d * s", "ss": "s * s"}
-_PARTIAL_ERRORS = "fold INT, grid_index INT, n_scored BIGINT, squared_error DOUBLE, squared_deviation DOUBLE"
+_SUMS = ("n_train", "train_sum", "n_test", "test_sum", "test_squares")
+_PARTIAL_SUMS = "user_id BIGINT, fold INT, grid_index INT, " + ", ".join(f"{name} DOUBLE" for name in _SUMS)
+_ROWS_PER_STEP = 1024
 
-# The error is a difference of sums; below this share of their size it is rounding noise.
+# A user's error is a difference of sums; below this share of their size it is rounding noise.
 _NOISE = 1e-14
 
 
 def holdout_errors(train: DataFrame, test: DataFrame, grid: Grid, mean: Mean | None = None) -> DataFrame:
     """Per `grid_index`: `n_scored` and `rmse` on `test` of the model fitted on `train`."""
-    train, test = (usable(side).select("user_id", "movie_id", "rating") for side in (train, test))
-    rows = train.selectExpr("*", "false AS is_test").union(test.selectExpr("*", "true"))
-    totals = rating_totals(train, "movie_id")
-    movies, even = together(
-        train.sparkSession,
-        lambda: Lookup.of(totals, "movie_id", mu="sum(rating_sum) / sum(n_ratings)"),
-        crowded_keys(rows, ["user_id"]).isEmpty,
-    )
-    mu = double(mean.mu if mean else movies.totals["mu"])
-    rows = attach(rows, movies, how="inner").selectExpr(
-        "user_id", "0 AS fold", "is_test", "n_ratings AS n", f"rating - {mu} AS d", f"rating_sum - n_ratings * {mu} AS s"
-    )
-    return _squared_errors(rows, 1, grid, even).select("grid_index", "n_scored", "rmse")
+    train, test = (side.select("user_id", "movie_id", "rating") for side in (train, test))
+    rows = train.selectExpr("*", "-1 AS fold").union(test.selectExpr("*", "0"))
+    return fold_errors(rows, 1, grid, mean).select("grid_index", "n_scored", "rmse")
 
 
-def fold_errors(ratings: DataFrame, n_folds: int, grid: Grid) -> DataFrame:
-    """Per `fold` and `grid_index`: `n_scored`, `squared_error` and `rmse` when the other folds train.
+def fold_errors(ratings: DataFrame, n_folds: int, grid: Grid, mean: Mean | None = None) -> DataFrame:
+    """Per `fold` below `n_folds` and `grid_index`: `n_scored`, `squared_error` and `rmse`.
 
-    `ratings` has a column `fold`, from 0. The movie totals of all folds come from one aggregation.
+    `ratings` has a column `fold`. Each fold is scored by the model of all other rows, whose mean is mu
+    unless a `mean` is given.
     """
-    ratings = usable(ratings).selectExpr("user_id", "movie_id", "rating", "fold AS own_fold")
+    penalties = np.array([[check_penalty(penalty) for penalty in point] for point in grid], dtype=float)
+    ratings = usable(ratings).select("user_id", "movie_id", "rating", "fold")
     folds = range(n_folds)
-    totals = ratings.groupBy("movie_id").agg(
-        F.expr(f"array({', '.join(f'count_if(own_fold != {fold})' for fold in folds)}) AS counts"),
-        F.expr(f"array({', '.join(f'sum(IF(own_fold != {fold}, rating, 0))' for fold in folds)}) AS sums"),
-    )
-    means = ", ".join(f"try_divide(sum(sums[{fold}]), sum(counts[{fold}]))" for fold in folds)
-    movies, even = together(
-        ratings.sparkSession,
-        lambda: Lookup.of(totals, "movie_id", means=f"array({means})"),
-        crowded_keys(ratings, ["user_id"], str(n_folds)).isEmpty,
+    totals = ratings.where(" OR ".join(f"fold != {fold}" for fold in folds)).groupBy("movie_id").agg(
+        *(F.expr(f"count_if(fold != {fold}) AS n_{fold}") for fold in folds),
+        *(F.expr(f"sum(IF(fold != {fold}, rating, 0)) AS sum_{fold}") for fold in folds),
     )
-    mu = pick(movies.totals["means"], "fold")
-    rows = (
-        attach(ratings, movies.expecting("array_max(counts)"))
-        .selectExpr("*", "posexplode(counts) AS (fold, n)")
-        .where("n > 0")
-        .selectExpr("user_id", "fold", "fold = own_fold AS is_test", "n", f"rating - {mu} AS d", f"sums[fold] - n * {mu} AS s")
-    )
-    return _squared_errors(rows, n_folds, grid, even)
-
-
-def _squared_errors(rows: DataFrame, n_folds: int, grid: Grid, even: bool) -> DataFrame:
-    """Unless users are `even`, rows are first merged by their movie's count.
-
-    N ratings allow fewer than sqrt(2N) different counts, which bounds what the busiest user sends to a task.
-    """
-    for penalty in np.ravel(grid):
-        check_penalty(penalty)
-    if even:
-        cells = rows.repartition("user_id").sortWithinPartitions(*_CELL[:3])
-        cells = cells.selectExpr(*_CELL, *(f"{sql} AS {name}" for name, sql in _MOMENTS.items()))
-    else:
-        cells = rows.groupBy(*_CELL).agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in _MOMENTS.items()))
-        cells = cells.repartition("user_id").sortWithinPartitions(*_CELL[:3])
-    partials = cells.mapInArrow(partial(_score_partition, n_folds, np.array(grid, dtype=float)), _PARTIAL_ERRORS)
-    every_point = rows.sparkSession.range(n_folds * len(grid), numPartitions=1).selectExpr(
-        f"int(id DIV {len(grid)})", f"int(id % {len(grid)})", "0L", "0D", "0D"
+    movies = Lookup.of(totals, "movie_id", **{f"mu_{i}": f"try_divide(sum(sum_{i}), sum(n_{i}))" for i in folds})
+    means = [mean.mu if mean else movies.totals[f"mu_{fold}"] for fold in folds]
+
+    rows = attach(ratings, movies, how="inner").drop("movie_id")
+    rows = with_salt(rows, ["user_id"], crowded_keys(ratings, ["user_id"]))
+    by_user = rows.repartition("user_id", "_salt").sortWithinPartitions("user_id")
+    sums = by_user.mapInArrow(partial(_partial_sums, means, penalties), _PARTIAL_SUMS)
+    return _total_errors(sums, n_folds, penalties[:, 1].tolist())
+
+
+def _total_errors(sums: DataFrame, n_folds: int, user_penalties: list[float]) -> DataFrame:
+    users = (
+        sums.groupBy("user_id", "fold", "grid_index")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
+        .where("n_train > 0")
+        .selectExpr("*", f"train_sum / (n_train + {pick(user_penalties, 'grid_index')}) AS effect")
+        .selectExpr("*", "test_squares + effect * (n_test * effect - 2 * test_sum) AS error")
+        .selectExpr("fold", "grid_index", "n_test", f"IF(error > {_NOISE} * test_squares, error, 0) AS error")
     )
-    totals = partials.union(every_point).groupBy("fold", "grid_index").agg(
-        F.expr("sum(n_scored) AS n_scored"),
-        F.expr(f"IF(sum(squared_error) > {_NOISE} * sum(squared_deviation), sum(squared_error), 0) AS squared_error"),
+    size = len(user_penalties)
+    every_point = sums.sparkSession.range(n_folds * size, numPartitions=1)
+    totals = (
+        users.union(every_point.selectExpr(f"int(id DIV {size})", f"int(id % {size})", "0D", "0D"))
+        .groupBy("fold", "grid_index")
+        .agg(F.expr("bigint(sum(n_test)) AS n_scored"), F.expr("sum(error) AS squared_error"))
     )
     return totals.selectExpr("*", "sqrt(try_divide(squared_error, n_scored)) AS rmse")
 
 
-def _score_partition(n_folds: int, grid: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total the test errors of a partition's users, per fold and grid point."""
-    movie_penalties, column = np.unique(grid[:, 0], return_inverse=True)
-    left, squared = 2 + column, 2 + len(movie_penalties) + column
-    scale, errors = np.zeros((2, n_folds)), np.zeros((len(grid), n_folds))
-    for folds, train, test in _user_sums(batches, movie_penalties):
-        in_fold = (folds[:, None] == np.arange(n_folds)) * (train[0] > 0)[:, None].astype(float)
-        effect = train[left] / (np.maximum(train[0], 1) + grid[:, 1:])
-        errors += (test[squared] + effect * (test[0] * effect - 2 * test[left])) @ in_fold
-        scale += test[:2] @ in_fold
-    point, fold = np.indices(errors.shape, dtype=np.int32).reshape(2, -1)
-    columns = [fold, point, scale[0, fold].astype(np.int64), errors.ravel(), scale[1, fold]]
-    yield pa.record_batch(columns, ["fold", "grid_index", "n_scored", "squared_error", "squared_deviation"])
+def _partial_sums(
+    means: list[float | None], grid: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The sums of users whose rows may go on in another batch, and the finished error of all others.
 
+    The latter is passed on as one user without an id and with an effect of zero.
+    """
 
-def _user_sums(batches: Iterator[pa.RecordBatch], penalties: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For runs of (user, fold): their folds, and their sums over training cells and over test cells.
+    def record(user: int | None, fold: int, *sums: np.ndarray | float) -> pa.RecordBatch:
+        points = np.arange(len(grid), dtype=np.int32)
+        keys = [pa.array([user] * len(grid), pa.int64()), np.full_like(points, fold), points]
+        values = [np.full(len(grid), value, float) for value in sums]
+        return pa.record_batch(keys + values, ["user_id", "fold", "grid_index", *_SUMS])
 
-    Along the first axis the sums are rows, d^2, then d - S * w and its square for each movie penalty.
-    The last user of a batch is held back, as the next batch may continue it.
-    """
-    held_key, held = None, None
     for batch in filter(len, batches):
-        cell = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        user, fold, side = cell["user_id"], cell["fold"], cell["is_test"].astype(int)
-        opens = np.r_[True, (user[1:] != user[:-1]) | (fold[1:] != fold[:-1])]
-        starts = np.flatnonzero(opens | np.r_[True, side[1:] != side[:-1]])
-        w = 1 / (cell["n"] + penalties[:, None])
-        values = [cell["rows"], cell["dd"], cell["d"] - cell["s"] * w, cell["dd"] + w * (cell["ss"] * w - 2 * cell["ds"])]
-        runs = np.add.reduceat(np.vstack(values), starts, axis=1)
-        sums = np.zeros((2, len(runs), opens.sum()))
-        sums[side[starts], :, np.cumsum(opens)[starts] - 1] = runs.T
-        if held_key == (user[0], fold[0]):
-            sums[..., :1] += held
-        elif held_key is not None:
-            yield np.array(held_key[1:]), *held
-        yield fold[opens][:-1], *sums[..., :-1]
-        held_key, held = (user[-1], fold[-1]), sums[..., -1:]
-    if held_key is not None:
-        yield np.array(held_key[1:]), *held
+        users, user = np.unique(batch["user_id"].to_numpy(), return_inverse=True)
+        is_open = np.bincount(user, batch["_salt"].to_numpy()) > 0
+        is_open[[0, -1]] = True
+        for fold, mu in enumerate(means):
+            if mu is None:
+                continue
+            sums = _user_sums(batch, user, fold, mu, grid[:, 0])
+            yield from (record(users[i], fold, *(values[i] for values in sums)) for i in np.flatnonzero(is_open))
+            is_scored = ~is_open & (sums[0] * sums[2] > 0).ravel()
+            n_train, train_sum, n_test, test_sum, test_squares = (values[is_scored] for values in sums)
+            effect = train_sum / (n_train + grid[:, 1])
+            error = test_squares + effect * (n_test * effect - 2 * test_sum)
+            yield record(None, fold, 1, 0, n_test.sum(), 0, (error * (error > _NOISE * test_squares)).sum(axis=0))
+
+
+def _user_sums(
+    batch: pa.RecordBatch, user: np.ndarray, fold: int, mu: float, penalties: np.ndarray
+) -> list[np.ndarray]:
+    """The five `_SUMS`, each with a row per user of the sorted batch and, unless a count, a column per penalty."""
+    rating, n, total = (batch[name].to_numpy() for name in ("rating", f"n_{fold}", f"sum_{fold}"))
+    in_fold = batch["fold"].to_numpy() == fold
+    train, test = np.flatnonzero(~in_fold), np.flatnonzero(in_fold & (n > 0))
+    n_users = user[-1] + 1
+    distinct, column = np.unique(penalties, return_inverse=True)
+
+    def add_up(rows: np.ndarray, *powers: int) -> np.ndarray:
+        sums = np.zeros((len(powers), n_users, len(distinct)))
+        for start in range(0, len(rows), _ROWS_PER_STEP):
+            part = rows[start : start + _ROWS_PER_STEP, None]
+            left = rating[part] - mu - (total[part] - n[part] * mu) / (n[part] + distinct)
+            present, firsts = np.unique(user[part], return_index=True)
+            for index, power in enumerate(powers):
+                sums[index, present] += np.add.reduceat(left**power, firsts)
+        return sums[..., column]
+
+    n_train, n_test = (np.bincount(user[rows], minlength=n_users)[:, None] for rows in (train, test))
+    return [n_train, *add_up(train, 1), n_test, *add_up(test, 1, 2)]

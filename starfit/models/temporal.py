@@ -11,9 +11,10 @@ from starfit.models.additive import AdditiveModel
 from starfit.models.fitting import fit_model
 from starfit.models.recipes import DEFAULT_PENALTY, check_penalty, sequential
 from starfit.operators.lookup import Lookup, attach
-from starfit.operators.ratings import rating_totals, usable
+from starfit.operators.ratings import rating_totals, roll_up, usable
 from starfit.operators.smoothing import local_line
 from starfit.session import together
+from starfit.sources.scratch import checkpoint
 
 
 def week_effects(train: DataFrame, test: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
@@ -26,7 +27,12 @@ def week_effects(train: DataFrame, test: DataFrame, penalty: float = DEFAULT_PEN
         F.expr(f"{rmse('prediction')} AS rmse_with"),
     )
     return attach(model.effects["week"].table, Lookup.of(errors, "week_index").one_to_one()).selectExpr(
-        "week_index", "week_n AS n_ratings", "week_effect", "coalesce(n_scored, 0) AS n_scored", "rmse_without", "rmse_with"
+        "week_index",
+        "week_n AS n_ratings",
+        "week_effect",
+        "coalesce(n_scored, 0) AS n_scored",
+        "rmse_without",
+        "rmse_with",
     )
 
 
@@ -52,39 +58,55 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
     check_penalty(penalty)
     rows = usable(ratings).where(in_calendar("rated_at"))
     rows = rows.select("user_id", "movie_id", "rating", F.year(utc_date("rated_at")).alias("year"))
-    by_year, active = together(
-        ratings.sparkSession,
-        lambda: sorted(rating_totals(rows, "year").collect()),
-        lambda: Lookup.of(rows.groupBy("user_id", F.expr("year AS test_year")).count(), "user_id").expecting("count"),
+    activity = rating_totals(rows, "user_id", "year").groupBy("user_id").agg(
+        F.expr("collect_list(year) AS active_years"), F.expr("sum(n_ratings) AS n")
     )
-    means, n_before, sum_before = [], 0, 0.0
-    for year, n_ratings, rating_sum in by_year:
-        means.append(f"struct({year} AS test_year, {double(sum_before / n_before if n_before else None)} AS mu)")
-        n_before, sum_before = n_before + n_ratings, sum_before + rating_sum
-    years = f"CAST(array({', '.join(means)}) AS ARRAY<STRUCT<test_year INT, mu DOUBLE>>)"
-
-    history = "OVER (PARTITION BY movie_id ORDER BY year)"
-    movie_effects = (
-        rating_totals(rows, "movie_id", "year")
-        .selectExpr("*", f"sum(n_ratings) {history} AS n", f"sum(rating_sum) {history} AS total", f"lead(year) {history} AS next")
-        .selectExpr("*", f"inline({years})")
-        .where("test_year > year AND (test_year <= next OR next IS NULL)")
-        .selectExpr("movie_id", "test_year", f"mu + (total - n * mu) / (n + {double(penalty)}) AS expected")
+    users, movies = together(
+        ratings.sparkSession,
+        lambda: Lookup.of(activity, "user_id").expecting("n").select("active_years"),
+        lambda: _expected_by_year(rows, penalty),
     )
-    uses = attach(rows, active.select("test_year"), how="inner").where("test_year >= year")
-    residuals = attach(uses, Lookup.of(movie_effects, "movie_id", "test_year")).selectExpr(
-        "user_id", "test_year", "year = test_year AS is_test", "rating - expected AS residual"
+    residuals = (
+        attach(rows, users, movies)
+        .selectExpr("*", "explode(active_years) AS test_year")
+        .where("test_year >= year")
+        .selectExpr("*", "year = test_year AS is_test", "rating - expected[array_position(years, test_year) - 1] AS r")
     )
-    users = residuals.groupBy("user_id", "test_year").agg(
-        F.expr(f"try_divide(sum(IF(is_test, NULL, residual)), count_if(NOT is_test) + {double(penalty)}) AS effect"),
+    by_user = residuals.groupBy("user_id", "test_year").agg(
+        F.expr(f"try_divide(sum(IF(is_test, NULL, r)), count_if(NOT is_test) + {double(penalty)}) AS effect"),
         F.expr("count_if(is_test) AS n_total"),
-        F.expr("count(IF(is_test, residual, NULL)) AS n"),
-        F.expr("avg(IF(is_test, residual, NULL)) AS centre"),
-        F.expr("var_pop(IF(is_test, residual, NULL)) AS variance"),
+        F.expr("count(IF(is_test, r, NULL)) AS n"),
+        F.expr("avg(IF(is_test, r, NULL)) AS centre"),
+        F.expr("var_pop(IF(is_test, r, NULL)) AS variance"),
     )
     n_scored = "sum(nvl2(effect, n, 0))"
-    return users.groupBy("test_year").agg(
+    return by_user.groupBy("test_year").agg(
         F.expr("sum(n_total) AS n_total"),
         F.expr(f"{n_scored} AS n_scored"),
         F.expr(f"sqrt(try_divide(sum(n * (variance + pow(centre - effect, 2))), {n_scored})) AS rmse"),
     )
+
+
+def _expected_by_year(rows: DataFrame, penalty: float) -> Lookup:
+    """By movie: the `years` from its first rating on, and mu plus its effect as `expected` before each began.
+
+    The calendar has 8,030 years, which bounds the yearly totals, the window and the arrays.
+    """
+    totals = checkpoint(rating_totals(rows, "movie_id", "year"))
+    means, n_before, sum_before = [], 0, 0.0
+    for year, n_ratings, rating_sum in sorted(roll_up(totals, "year").collect()):
+        means.append(f"struct({year}, {double(sum_before / n_before if n_before else None)})")
+        n_before, sum_before = n_before + n_ratings, sum_before + rating_sum
+    so_far = "OVER (PARTITION BY movie_id ORDER BY year)"
+    yearly = (
+        totals.selectExpr("*", f"sum(n_ratings) {so_far} AS n", f"sum(rating_sum) {so_far} AS total")
+        .selectExpr("*", f"lead(year, 1, 10000) {so_far} AS next_year")
+        .selectExpr("*", f"inline(CAST(array({', '.join(means)}) AS ARRAY<STRUCT<test_year INT, mu DOUBLE>>))")
+        .where("(test_year > year AND test_year <= next_year) OR (test_year = year AND n = n_ratings)")
+        .selectExpr("*", f"IF(test_year > year, mu + (total - n * mu) / (n + {double(penalty)}), NULL) AS value")
+    )
+    packed = yearly.groupBy("movie_id").agg(
+        F.expr("collect_list(struct(test_year, value)) AS list"), F.expr("max(n) AS n")
+    )
+    table = packed.selectExpr("movie_id", "n", "list.test_year AS years", "list.value AS expected")
+    return Lookup.of(table, "movie_id").expecting("n").select("years", "expected")

@@ -58,7 +58,9 @@ def component_labels(edges: DataFrame) -> Lookup:
     labels = Lookup.of(edges.coalesce(1).mapInArrow(_union_find, "node BIGINT, label BIGINT"), "node")
     for merge in reversed(merges):
         followed = attach(merge.table.selectExpr("node AS origin", "label AS node"), labels)
-        labels = Lookup.of(followed.selectExpr("origin AS node", "coalesce(label, node) AS label"), "node", columnar=True)
+        labels = Lookup.of(
+            followed.selectExpr("origin AS node", "coalesce(label, node) AS label"), "node", columnar=True
+        )
     return labels
 
 

@@ -44,7 +44,9 @@ def count_pairs(rows: DataFrame, scores: Lookup) -> DataFrame:
         cells.repartition("user_id", *([] if even else ["band"]))
         .selectExpr("*", f"explode(sequence(0, {depth - 1})) AS level")
         .groupBy("user_id", "band", F.expr(f"shiftright(leaf + {2**depth}L, level + 1) AS node"), "score", "movie_id")
-        .agg(F.expr("sum(count * (1 - getbit(leaf, level))) AS low"), F.expr("sum(count * getbit(leaf, level)) AS high"))
+        .agg(
+            F.expr("sum(count * (1 - getbit(leaf, level))) AS low"), F.expr("sum(count * getbit(leaf, level)) AS high")
+        )
     )
     by_score = at_nodes.groupBy("user_id", "band", "node", "score").agg(
         F.expr("sum(low) AS low"),

@@ -16,7 +16,8 @@ def repeat_rows(rows: DataFrame, copies: str, name: str = "copy") -> DataFrame:
     """
     per_task = task_rows(rows.sparkSession)
     columns = [column for column in rows.columns if column != copies]
-    rows, totals = checkpoint_with_totals(rows, crowded=f"coalesce(sum(IF({copies} > {per_task}, {copies}, 0)), 0)")
+    crowded = f"coalesce(sum(IF({copies} > {per_task}, {copies}, 0)), 0)"
+    rows, totals = checkpoint_with_totals(rows, columnar=True, crowded=crowded)
     few = rows.where(f"{copies} <= {per_task}").selectExpr(*columns, f"explode(sequence(1L, {copies})) AS {name}")
     if not totals["crowded"]:
         return few

@@ -109,21 +109,29 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], load: str = "1") -> DataF
     )
 
 
+def with_salt(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """Add `_salt`: 0 for ordinary keys, and from 1 to its `_ways` for a key in `crowded`.
+
+    It comes from the partition number, which parts even identical rows and, unlike a random number, is the
+    same when a lost task is run again.
+    """
+    return _salted(rows, keys, crowded, "coalesce(spark_partition_id() % _ways + 1, 0)")
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], crowded: DataFrame, salt: str) -> DataFrame:
+    marked = rows.join(F.broadcast(crowded), F.expr(f"xxhash64({', '.join(keys)}) = _crowd"), "left")
+    return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
+
+
 def _salted_joins(rows: DataFrame, lookups: list[Lookup], counted: DataFrame, how: str) -> DataFrame:
-    keys = lookups[0].keys
-    types = dict(lookups[0].table.dtypes)
+    keys, types = lookups[0].keys, dict(lookups[0].table.dtypes)
+    # Equal numbers of different types hash differently.
     typed = [f"try_cast({key} AS {types[key]})" for key in keys]
     known = [lookup.crowded for lookup in lookups if lookup.crowded is not None]
-    crowded = F.broadcast(known[0] if known else crowded_keys(counted, typed))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(crowded, F.expr(f"xxhash64({', '.join(typed)}) = _crowd"), "left")
-        return marked.selectExpr(*side.columns, f"{salt} AS _salt")
-
-    # The partition number parts even identical rows and, unlike a random number, is the same on a retry.
-    rows = salted(rows, "pmod(spark_partition_id(), coalesce(_ways, 1))")
+    crowded = known[0] if known else crowded_keys(counted, typed)
+    rows = with_salt(rows, typed, crowded)
     for lookup in lookups:
-        copies = salted(lookup.table, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+        copies = _salted(lookup.table, typed, crowded, "explode(coalesce(sequence(1, _ways), array(0)))")
         rows = _join(rows, copies.hint("merge"), (*keys, "_salt"), lookup, how)
     return rows.drop("_salt")
 

@@ -38,7 +38,7 @@ def cosine_pairs(cells: DataFrame, min_common: int) -> DataFrame:
     non-zero value on both sides.
     """
     spark = cells.sparkSession
-    cells = checkpoint(cells)
+    cells = checkpoint(cells, columnar=True)
     degrees = cells.groupBy("user_id").agg(F.expr("count(*) AS degree"))
     users = Lookup.of(degrees, "user_id", work="coalesce(sum(pow(degree, 2)), 0)").expecting("degree")
     deferred = _dominant_users(users, min_common - 1)
@@ -57,7 +57,7 @@ def cosine_pairs(cells: DataFrame, min_common: int) -> DataFrame:
     entries = attach(cells.where(in_product), movies.select("rank", "work"), how="inner")
     tile_work = task_rows(spark) * _PRODUCTS_PER_ROW
     n_tiles = max(int(movies.totals["work"] // tile_work) + 1, spark.sparkContext.defaultParallelism)
-    tiles = _tiles(checkpoint(entries.drop("movie_id")), n_tiles, tile_work)
+    tiles = _tiles(checkpoint(entries.drop("movie_id"), columnar=True), n_tiles, tile_work)
     needed = min_common - len(deferred)
     sums = tiles.groupBy("tile").applyInArrow(lambda tile: _multiply(tile, needed), _TILE_SUMS)
     pairs = sums.groupBy("a", "b").agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
@@ -83,7 +83,8 @@ def _tiles(entries: DataFrame, n_tiles: int, tile_work: int) -> DataFrame:
     )
     partners = Lookup.of(partners, *keys).expecting(f"least(degree, {n_tiles}) * size(ranks) DIV {_PRODUCTS_PER_ROW}")
     anchors = (
-        entries.selectExpr("*", f"explode(sequence(0, {segments} - 1)) AS segment", f"floor(work / {tile_work}) + 1 AS ways")
+        entries.selectExpr("*", f"explode(sequence(0, {segments} - 1)) AS segment")
+        .selectExpr("*", f"floor(work / {tile_work}) + 1 AS ways")
         .groupBy(*keys, F.expr(f"pmod(xxhash64(rank, pmod(xxhash64(user_id, segment), ways)), {n_tiles}) AS tile"))
         .agg(F.expr("collect_list(struct(rank, value, ways > 1 AS spread)) AS anchors"), F.expr("max(rank) AS last"))
     )
@@ -138,6 +139,8 @@ def _finish(pairs: DataFrame, movies: Lookup, n_deferred: int, min_common: int)
         .selectExpr("a_id", "b_id", *totals)
         .where(f"n_common >= {min_common} AND least(xx, yy) > {_ZERO}")
         .selectExpr(
-            "stack(2, a_id, b_id, b_id, a_id) AS (movie_id, other_movie_id)", "n_common", "xy / sqrt(xx * yy) AS similarity"
+            "stack(2, a_id, b_id, b_id, a_id) AS (movie_id, other_movie_id)",
+            "n_common",
+            "xy / sqrt(xx * yy) AS similarity",
         )
     )

@@ -80,7 +80,8 @@ def _fit_spline(points: pd.DataFrame, n_knots: int) -> pd.DataFrame:
 
     variance = deviance[best] / freedom if freedom > 0 else np.nan
     return points[["x", "n", "y"]].assign(
-        fitted=design @ (kept[best] * projected) / np.sqrt(n), std_error=np.sqrt(variance * (design**2 @ kept[best]) / n)
+        fitted=design @ (kept[best] * projected) / np.sqrt(n),
+        std_error=np.sqrt(variance * (design**2 @ kept[best]) / n),
     )
 
 

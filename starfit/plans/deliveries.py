@@ -44,7 +44,8 @@ class CurrentRatings:
             self._table.upsert(latest_ratings(delivery))
             return self.read().selectExpr("*", "'inserted' AS outcome")
         incoming = Lookup.of(latest_ratings(delivery), *_PAIR).one_to_one()
-        held = attach(self.read(), incoming.select(), how="left_semi").selectExpr(*_PAIR, "struct(rated_at, rating) AS held")
+        held = attach(self.read(), incoming.select(), how="left_semi")
+        held = held.selectExpr(*_PAIR, "struct(rated_at, rating) AS held")
         newer = incoming.table.join(held, list(_PAIR), "left").where("held IS NULL OR struct(rated_at, rating) > held")
         changes = Lookup.of(newer.selectExpr("* EXCEPT (held)", "nvl2(held, 'updated', 'inserted') AS outcome"), *_PAIR)
         if changes.n_rows:
@@ -56,7 +57,9 @@ class CurrentRatings:
         return self.read().join(changes.select(*_PAIR, "outcome"), list(_PAIR), "left").fillna("kept", ["outcome"])
 
 
-def refresh_model(delivery: DataFrame, delivery_id: str, folder: str, penalty: float = DEFAULT_PENALTY) -> AdditiveModel:
+def refresh_model(
+    delivery: DataFrame, delivery_id: str, folder: str, penalty: float = DEFAULT_PENALTY
+) -> AdditiveModel:
     """Add a delivery to the movie and user model in `folder`, or start one. A known `delivery_id` is skipped.
 
     The result equals a fit from scratch on all deliveries. Movie totals are just added to. User effects
@@ -93,7 +96,9 @@ def effect_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _from_movie_totals(ratings: DataFrame, totals: Lookup, penalty: float) -> AdditiveModel:
     mean = Mean(totals.totals["mu"], totals.totals["n"])
-    movies = totals.select("n_ratings AS movie_n", f"{shrunken_mean('rating_sum', 'n_ratings', penalty, mean.mu)} AS movie_effect")
+    movies = totals.select(
+        "n_ratings AS movie_n", f"{shrunken_mean('rating_sum', 'n_ratings', penalty, mean.mu)} AS movie_effect"
+    )
     users = attach(ratings, movies.expecting("movie_n")).groupBy("user_id").agg(
         F.expr("count(*) AS user_n"),
         F.expr(f"{shrunken_mean('sum(rating - movie_effect)', 'count(*)', penalty, mean.mu)} AS user_effect"),

@@ -90,7 +90,9 @@ def assign_sets(joined: DataFrame, split: Split) -> tuple[DataFrame, str]:
     back, and the second draw takes the test set from everything outside the hold-out.
     """
     seeds = {"_holdout_ticket": split.holdout_seed, "_test_ticket": split.test_seed}
-    tickets = (f"bigint(conv(left({_row_digest(seed)}, {TICKET_BITS // 4}), 16, 10)) AS {n}" for n, seed in seeds.items())
+    tickets = (
+        f"bigint(conv(left({_row_digest(seed)}, {TICKET_BITS // 4}), 16, 10)) AS {n}" for n, seed in seeds.items()
+    )
     rows, totals = checkpoint_with_totals(
         joined.selectExpr(*_COLUMNS, *tickets), columnar=True, digest=multiset_digest(_COLUMNS)
     )

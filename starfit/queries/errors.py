@@ -22,6 +22,16 @@ def cold_start_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diagnostics.cold_starts(data.ratings, data.probe_ratings, data.movies)
 
 
+def cold_start_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well new users and movies are predicted from the effects that they do have.
+
+    Genres and year are fitted first here, so that they carry what can be known of a movie without ratings.
+    """
+    data = Dataset(spark, sf_dir)
+    model = fit_model(data.ratings, sequential(["genres", "year", "movie", "user"]), data.movies)
+    return diagnostics.fallback_errors(model, data.probe_ratings)
+
+
 def prediction_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted against actual ratings by quarter star, and what clipping to the scale would gain."""
     data = Dataset(spark, sf_dir)

@@ -7,11 +7,12 @@ _SEGMENTS = {
     "movie_support": "pow(2, floor(log2(movie_n)))::BIGINT::VARCHAR",
     "user_support": "pow(2, floor(log2(user_n)))::BIGINT::VARCHAR",
 }
+_SEGMENTED = [f"SELECT '{name}' AS dimension, {sql} AS segment, error FROM scored" for name, sql in _SEGMENTS.items()]
 
 ERROR_BY_SEGMENT = f"""
 WITH scored AS (SELECT *, prediction - rating AS error FROM {SCORED_PROBE} LEFT JOIN movies USING (movie_id))
 SELECT dimension, segment, count(*) AS n_scored, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
-FROM ({union([f"SELECT '{name}' AS dimension, {sql} AS segment, error FROM scored" for name, sql in _SEGMENTS.items()])})
+FROM ({union(_SEGMENTED)})
 GROUP BY ALL"""
 
 _SEEN = ", ".join(
@@ -25,6 +26,13 @@ SELECT movie_seen, user_seen, genres_seen, year_seen, count(*) AS n_ratings,
        count(*) / (SELECT count(*) FROM flagged) AS row_share, avg(rating) AS mean_rating
 FROM flagged GROUP BY movie_seen, user_seen, genres_seen, year_seen"""
 
+COLD_START_ERRORS = f"""
+SELECT movie_n IS NOT NULL AS movie_seen, user_n IS NOT NULL AS user_seen, count(*) AS n_ratings,
+       sqrt(avg(pow(rating - mu, 2))) AS mean_only_rmse,
+       sqrt(avg(pow(rating - mu - list_sum([0, genres_effect, year_effect, movie_effect, user_effect]), 2)))
+       AS fallback_rmse
+FROM {predicted(RICH_TRAIN, RICH_PROBE, ["genres", "year", "movie", "user"])} GROUP BY ALL"""
+
 PREDICTION_CALIBRATION = f"""
 SELECT floor(4 * round(prediction, 9))::BIGINT AS bin_index, count(*) AS n_scored, avg(prediction) AS mean_prediction,
        avg(rating) AS mean_rating, sqrt(avg(pow(rating - prediction, 2))) AS rmse,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfit.analysis import profiles, sketches, trends
 from starfit.operators import components
+from starfit.operators.ratings import with_mean
 from starfit.sources.dataset import Dataset
 
 
@@ -26,6 +27,12 @@ def genre_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiles.genre_ranking(data.ratings, data.movies)
 
 
+def release_year_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and mean rating for every release year, with the busiest year marked instead of left out."""
+    data = Dataset(spark, sf_dir)
+    return profiles.mark_busiest_year(with_mean(profiles.year_totals(data.ratings, data.movies)))
+
+
 def year_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ratings per release year, without the busiest year."""
     data = Dataset(spark, sf_dir)

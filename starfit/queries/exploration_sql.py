@@ -17,6 +17,11 @@ SELECT genres, count(*) AS n_ratings, avg(rating) AS mean_rating,
        row_number() OVER (ORDER BY mean_rating DESC, genres) AS place
 FROM {RICH_TRAIN} GROUP BY genres"""
 
+RELEASE_YEAR_PROFILE = f"""
+SELECT release_year, count(*) AS n_ratings, avg(rating) AS mean_rating,
+       row_number() OVER (ORDER BY n_ratings DESC, release_year) = 1 AS is_busiest
+FROM {RICH_TRAIN} GROUP BY release_year"""
+
 YEAR_VOLUME = f"""
 SELECT release_year, count(*) AS n_ratings FROM {RICH_TRAIN} GROUP BY release_year
 ORDER BY n_ratings DESC, release_year OFFSET 1"""
@@ -26,7 +31,8 @@ WITH years AS (
     SELECT release_year, count(*) AS n_ratings, avg(rating) AS mean_rating
     FROM {RICH_TRAIN} WHERE release_year IS NOT NULL GROUP BY ALL),
 near AS (
-    SELECT a.*, b.release_year - a.release_year AS d, b.mean_rating AS y, b.n_ratings * pow(1 - pow(abs(d) / 10, 3), 3) AS w
+    SELECT a.*, b.release_year - a.release_year AS d, b.mean_rating AS y,
+           b.n_ratings * pow(1 - pow(abs(d) / 10, 3), 3) AS w
     FROM years a JOIN years b ON abs(b.release_year - a.release_year) < 10)
 SELECT release_year, n_ratings, mean_rating,
        if(count(*) = 1, mean_rating, (sum(w * d * d) * sum(w * y) - sum(w * d) * sum(w * d * y))

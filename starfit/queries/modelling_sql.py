@@ -35,6 +35,10 @@ PREDICT_RATINGS = f"""
 SELECT user_id, movie_id, rating, rated_at, prediction
 FROM {predicted(RICH_TRAIN, enriched("probe_ratings", where="true"), FOUR, final=True)}"""
 
+EXPLAIN_PREDICTIONS = f"""
+SELECT user_id, movie_id, rating, rated_at, movie_effect, user_effect, genres_effect, year_effect, prediction
+FROM {predicted(RICH_TRAIN, enriched("probe_ratings", where="true"), FOUR, final=True)}"""
+
 _WEEKLY_TRAIN, _WEEKLY_PROBE = (f"(SELECT *, {period(604800)} AS week_index FROM {rows})" for rows in (TRAIN, PROBE))
 
 TIME_EFFECT_MODEL = f"""

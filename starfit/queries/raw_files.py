@@ -32,7 +32,8 @@ def prepare_rating_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def profile_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exploration tables: movie, user, genre and year profiles, title searches and the null count."""
     patterns = Dataset(spark, sf_dir).title_patterns
-    return report.profiles_of(report.write_report(spark, *_raw_paths(spark, sf_dir), patterns, new_folder(spark, "report")))
+    stored = report.write_report(spark, *_raw_paths(spark, sf_dir), patterns, new_folder(spark, "report"))
+    return report.profiles_of(stored)
 
 
 def tuning_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def tuning_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole study: from the raw files to seven models compared by error."""
     ledger = study.run_study(spark, *_raw_paths(spark, sf_dir), new_folder(spark, "study"))
-    return ledger.drop("penalty_tuned_on").coalesce(1).orderBy("step")
+    return ledger.drop("penalty_tuned_on").orderBy("step")
 
 
 def publish_final_model(spark: SparkSession, sf_dir: str) -> DataFrame:

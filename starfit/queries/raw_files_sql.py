@@ -26,9 +26,9 @@ def _whole(field: int) -> str:
 
 
 def _draw(source: str, seed: int, one_in: int) -> str:
-    order = f"md5(concat_ws('|', {seed}, user_id, movie_id, trunc(2 * rating)::BIGINT, rated_at)), rating, title, genres"
+    digest = f"md5(concat_ws('|', {seed}, user_id, movie_id, trunc(2 * rating)::BIGINT, rated_at))"
     return f"""
-        SELECT * EXCLUDE (stratum), row_number() OVER (PARTITION BY stratum ORDER BY {order})
+        SELECT * EXCLUDE (stratum), row_number() OVER (PARTITION BY stratum ORDER BY {digest}, rating, title, genres)
                                     <= ceil(count(*) OVER (PARTITION BY stratum) / {one_in}) AS drawn
         FROM (SELECT s.*, len(list_filter(list_distinct(quartiles), lambda q: q > lowest AND q < rating)) AS stratum
               FROM {source} s, (SELECT quantile_cont(rating, [0.25, 0.5, 0.75]) AS quartiles, min(rating) AS lowest
@@ -73,7 +73,8 @@ FROM development GROUP BY ALL
 UNION ALL SELECT 'user', user_id::VARCHAR, count(*), avg(rating) FROM development GROUP BY ALL
 UNION ALL SELECT 'genres', genres, count(*), avg(rating) FROM train GROUP BY ALL
 UNION ALL SELECT 'year', release_year::VARCHAR, count(*), avg(rating) FROM train GROUP BY ALL
-UNION ALL SELECT 'pattern', pattern_text, coalesce(sum(n * len(regexp_extract_all(title, pattern_text))), 0)::BIGINT, NULL
+UNION ALL SELECT 'pattern', pattern_text,
+                 coalesce(sum(n * len(regexp_extract_all(title, pattern_text))), 0)::BIGINT, NULL
           FROM title_patterns LEFT JOIN (SELECT title, count(*) AS n FROM development GROUP BY ALL) ON true GROUP BY 2
 UNION ALL SELECT 'missing_cells', NULL, 6 * count(*) - count(user_id) - count(movie_id) - count(rating)
                  - count(rated_at) - count(title) - count(genres), NULL FROM development"""
@@ -111,13 +112,14 @@ _LEDGER_ROWS = [
 MODEL_LEADERBOARD = f"WITH {_SETS}, curves AS MATERIALIZED ({_CURVES}) {union(_LEDGER_ROWS)}"
 
 _CHOSEN = f"chosen AS MATERIALIZED {fixed(f'coalesce((SELECT penalty FROM {_HOLDOUT_SEARCH} WHERE is_best), 0)')}"
+_TUNED_EFFECTS = [f"SELECT '{term}', key::VARCHAR, n, penalty, effect FROM {term}_effects, chosen" for term in THREE]
 
 PUBLISH_FINAL_MODEL = f"""
 WITH {_SETS}, {_CHOSEN}, {fitted("development", FOUR, "chosen", mu_of="train", final=True)}
 SELECT 'mu' AS term, NULL::VARCHAR AS group_key, count(*) AS n_ratings, NULL::DOUBLE AS penalty, avg(rating) AS effect
 FROM train
 UNION ALL SELECT 'year', key::VARCHAR, n, 14, effect FROM year_effects
-UNION ALL {union([f"SELECT '{term}', key::VARCHAR, n, penalty, effect FROM {term}_effects, chosen" for term in THREE])}"""
+UNION ALL {union(_TUNED_EFFECTS)}"""
 
 SCORE_FINAL_HOLDOUT = f"""
 WITH {_SETS}, {_CHOSEN}

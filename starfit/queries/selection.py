@@ -77,6 +77,11 @@ def refine_penalty(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search.refine_penalty(data.ratings, data.probe_ratings)
 
 
+def estimate_penalties(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Movie and user penalties estimated from variance components, which needs neither a grid nor a test set."""
+    return search.estimate_penalties(Dataset(spark, sf_dir).ratings)
+
+
 def clean_holdout_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A true out-of-sample error: tune on the test table, refit, and score the untouched hold-out once."""
     data = Dataset(spark, sf_dir)

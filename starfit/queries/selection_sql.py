@@ -24,12 +24,14 @@ from starfit.queries.shared_sql import (
 
 _TABLES = f"""
 train AS MATERIALIZED {RICH_TRAIN}, test AS MATERIALIZED {RICH_PROBE},
-common AS (SELECT * FROM test WHERE user_id IN (SELECT user_id FROM train) AND movie_id IN (SELECT movie_id FROM train))"""
+common AS (
+    SELECT * FROM test WHERE user_id IN (SELECT user_id FROM train) AND movie_id IN (SELECT movie_id FROM train))"""
 _ALL_TABLES = f"{_TABLES}, development AS (FROM train UNION ALL FROM test), holdout AS MATERIALIZED {RICH_NEW}"
 
 BASELINE_MODELS = union(
     [
-        f"SELECT {n + 1} AS step, '{model}' AS model, rmse, n_scored, n_total FROM {curve(TRAIN, PROBE, TWO[:n], fixed(0))}"
+        f"SELECT {n + 1} AS step, '{model}' AS model, rmse, n_scored, n_total"
+        f" FROM {curve(TRAIN, PROBE, TWO[:n], fixed(0))}"
         for n, model in enumerate(("mu", "mu + movie", "mu + movie + user"))
     ]
 )
@@ -65,7 +67,8 @@ _GROWING_MODELS = [
 COMMON_ROWS_COMPARISON = f"WITH {_TABLES} {union(_GROWING_MODELS)}"
 
 _ABLATIONS = [
-    f"SELECT '{left_out}' AS left_out, n_scored, rmse FROM {curve('train', 'common', [t for t in FOUR if t != left_out])}"
+    f"SELECT '{left_out}' AS left_out, n_scored, rmse"
+    f" FROM {curve('train', 'common', [t for t in FOUR if t != left_out])}"
     for left_out in ("none", *FOUR)
 ]
 
@@ -92,7 +95,8 @@ SEPARATE_PENALTY_SEARCH = f"""
 WITH {fitted(TRAIN, TWO[:1], grid(11))},
 points AS (SELECT grid_index AS movie_penalty, range::INT AS user_penalty FROM setting, range(11)),
 users AS (
-    SELECT movie_penalty, user_penalty, user_id, mu + sum(rating - mu - movie_effect) / (count(*) + user_penalty) AS level
+    SELECT movie_penalty, user_penalty, user_id,
+           mu + sum(rating - mu - movie_effect) / (count(*) + user_penalty) AS level
     FROM stage_1 JOIN points ON grid_index = movie_penalty GROUP BY movie_penalty, user_penalty, user_id, mu),
 errors AS (
     SELECT movie_penalty, user_penalty, rating - level - effect AS error
@@ -113,6 +117,20 @@ SELECT *, {is_best("pooled_rmse", "penalty")} AS is_best FROM (
     SELECT *, sqrt(sum(n_scored * rmse * rmse) OVER same / sum(n_scored) OVER same) AS pooled_rmse
     FROM ({union(_FOLDS)}) WINDOW same AS (PARTITION BY penalty))"""
 
+ESTIMATE_PENALTIES = f"""
+WITH observed AS (
+    SELECT 'movie' AS term, movie_id AS id, rating AS x FROM {TRAIN}
+    UNION ALL SELECT 'user', user_id, rating - avg(rating) OVER (PARTITION BY movie_id) FROM {TRAIN}),
+centred AS (
+    SELECT *, count(*) OVER own AS size, avg(x) OVER own AS own_mean, avg(x) OVER (PARTITION BY term) AS grand_mean
+    FROM observed WINDOW own AS (PARTITION BY term, id))
+SELECT term, count(DISTINCT id) AS n_groups,
+       sum(pow(x - own_mean, 2)) / nullif(count(*) - n_groups, 0) AS within_variance,
+       (sum(pow(own_mean - grand_mean, 2)) - (n_groups - 1) * within_variance) / nullif(count(*) - avg(size), 0)
+       AS between_variance,
+       if(between_variance > 0, within_variance / between_variance, NULL) AS penalty
+FROM centred GROUP BY term"""
+
 CLEAN_HOLDOUT_EVALUATION = f"""
 WITH {_ALL_TABLES},
 tuned AS MATERIALIZED (SELECT * FROM {curve("train", "test", FOUR, grid(11))} WHERE is_best),

@@ -55,7 +55,8 @@ def fitted(
         residual = " - ".join(["rating - mu", *(f"{name}_effect" for name in earlier)])
         ctes += [
             f"""{term}_effects AS (
-                SELECT grid_index, {KEYS[term]} AS key, count(*) AS n, sum({residual}) / (count(*) + {penalty}) AS effect
+                SELECT grid_index, {KEYS[term]} AS key, count(*) AS n,
+                       sum({residual}) / (count(*) + {penalty}) AS effect
                 FROM stage_{index} GROUP BY grid_index, penalty, key)""",
             f"""stage_{index + 1} AS (
                 SELECT s.*, e.effect AS {term}_effect FROM stage_{index} s JOIN {term}_effects e

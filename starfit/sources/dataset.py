@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit.sources import schemas
 from starfit.sources.scratch import new_folder, spread
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -49,7 +51,10 @@ class Dataset:
     def unpack(self, name: str) -> str:
         """Restore a text dump that is archived as a table of lines, and return the folder of its files."""
         folder = new_folder(self.spark, name)
-        spread(self._read(name, schemas.LINES)).write.text(folder)
+        # Readers drop a byte order mark at the start of a file, so a first line that begins with one needs two.
+        opens_file = f"monotonically_increasing_id() % {2**33} = 0 AND startswith(raw_line, '{_BYTE_ORDER_MARK}')"
+        lines = spread(self._read(name, schemas.LINES))
+        lines.selectExpr(f"IF({opens_file}, '{_BYTE_ORDER_MARK}' || raw_line, raw_line)").write.text(folder)
         return folder
 
     def _read(self, name: str, schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.functions.formulas import literal
 from starfit.functions.numbers import parse_real, parse_whole
 from starfit.functions.titles import release_year
 from starfit.sources import schemas
@@ -23,9 +24,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def split_fields(lines: DataFrame, names: Sequence[str], delimiter: str = DELIMITER) -> DataFrame:
     """Name the leading fields of `raw_line` by position. Missing fields are empty; further ones are ignored."""
-    literal = "".join(rf"\x{{{ord(character):x}}}" for character in delimiter)
-    fields = lines.withColumn("_fields", F.split("raw_line", literal, len(names) + 1))
-    return fields.selectExpr("raw_line", *(f"coalesce(get(_fields, {i}), '') AS {n}" for i, n in enumerate(names)))
+    # `split` would compile a regular expression for every line.
+    fields = lines.selectExpr("raw_line", "raw_line AS _rest")
+    for name in names:
+        fields = fields.selectExpr("*", f"substring_index(_rest, {literal(delimiter)}, 1) AS {name}")
+        fields = fields.withColumn("_rest", F.expr(f"substr(_rest, length({name}) + {len(delimiter) + 1})"))
+    return fields.drop("_rest")
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ _CHARTS = "week_index BIGINT, place INT, movie_id BIGINT, title STRING, n_rating
 _CHART_ORDER = "n_ratings DESC, movie_id"
 
 
-def start_weekly_charts(movies: DataFrame, arrivals: str, output: str, pace: Pace = Pace(), k: int = 10) -> StreamingQuery:
+def start_weekly_charts(
+    movies: DataFrame, arrivals: str, output: str, pace: Pace = Pace(), k: int = 10
+) -> StreamingQuery:
     """Keep the `k` most rated movies of every week. There is no watermark: late rows correct past weeks.
 
     Counts only grow, so a week's new chart lies within its old chart and the best of the movies that the

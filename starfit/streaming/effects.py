@@ -35,7 +35,9 @@ def current_movie_effects(spark: SparkSession, output: str, penalty: float = DEF
     totals = _movie_table(spark, output).read()
     (mu,) = totals.selectExpr("sum(rating_sum) / sum(n_ratings)").first()
     effect = shrunken_mean("rating_sum", "n_ratings", penalty, mu)
-    return totals.selectExpr("movie_id", "n_ratings", "rating_sum / n_ratings AS mean_rating", "last_rated_at", f"{effect} AS effect")
+    return totals.selectExpr(
+        "movie_id", "n_ratings", "rating_sum / n_ratings AS mean_rating", "last_rated_at", f"{effect} AS effect"
+    )
 
 
 def start_user_effects(model: AdditiveModel, arrivals: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -52,7 +54,8 @@ def start_user_effects(model: AdditiveModel, arrivals: str, output: str, pace: P
 
     def changes(batch: DataFrame) -> DataFrame:
         added = attach(usable(batch), model.effects["movie"], how="inner").groupBy("user_id").agg(
-            F.expr("count(*) AS n_streamed"), F.expr(f"sum(rating - {double(model.mean.mu)} - movie_effect) AS streamed_sum")
+            F.expr("count(*) AS n_streamed"),
+            F.expr(f"sum(rating - {double(model.mean.mu)} - movie_effect) AS streamed_sum"),
         )
         touched = Lookup.of(added, "user_id").one_to_one()
         earlier = history.unionByName(table.read().select(*added.columns), allowMissingColumns=True)

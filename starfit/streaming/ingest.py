@@ -14,7 +14,8 @@ from starfit.streaming.runner import Pace, arriving_lines, start
 def start_ingest(spark: SparkSession, arrivals: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append each line of the text files in `arrivals`, exactly once, to the typed table or the quarantine."""
     routed = _routed(arriving_lines(spark, arrivals, pace))
-    return start(routed.writeStream.format("parquet").partitionBy(DESTINATION).option("path", f"{output}/lines"), output, pace)
+    writer = routed.writeStream.format("parquet").partitionBy(DESTINATION).option("path", f"{output}/lines")
+    return start(writer, output, pace)
 
 
 def ingested_lines(spark: SparkSession, output: str) -> RoutedLines:

@@ -62,7 +62,9 @@ def once_per_batch(stream: DataFrame, store: Store, commit: Callable[[DataFrame,
 
 def upsert_batches(stream: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
     """Upsert the `changes` of each batch. The batches of an aggregated stream hold its updated groups."""
-    writer = once_per_batch(stream, table.store, lambda batch, batch_id: table.upsert(changes(batch), batch_id=batch_id))
+    writer = once_per_batch(
+        stream, table.store, lambda batch, batch_id: table.upsert(changes(batch), batch_id=batch_id)
+    )
     return writer.outputMode("update")
 
 

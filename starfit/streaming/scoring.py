@@ -18,7 +18,9 @@ from starfit.streaming.runner import Pace, arriving_ratings, once_per_batch, sta
 _DAILY_SUMS = "day_index BIGINT, n_total BIGINT, n_scored BIGINT, error_sum DOUBLE, squared_sum DOUBLE"
 
 
-def start_scoring(spark: SparkSession, model_folder: str, arrivals: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_scoring(
+    spark: SparkSession, model_folder: str, arrivals: str, output: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Append every arriving row with its prediction from the model that is stored when the stream starts."""
     model, store = AdditiveModel.load(spark, model_folder), Store(spark, f"{output}/predictions")
 
@@ -31,7 +33,9 @@ def start_scoring(spark: SparkSession, model_folder: str, arrivals: str, output:
 
 def scored_ratings(spark: SparkSession, output: str) -> DataFrame:
     store = Store(spark, f"{output}/predictions")
-    return store.read_all("rows") if store.latest() else literal_table(spark, [], f"{schemas.RATINGS}, prediction DOUBLE")
+    if store.latest() is None:
+        return literal_table(spark, [], f"{schemas.RATINGS}, prediction DOUBLE")
+    return store.read_all("rows")
 
 
 def start_error_monitor(model: AdditiveModel, arrivals: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -48,7 +52,8 @@ def start_error_monitor(model: AdditiveModel, arrivals: str, output: str, pace:
         )
         parts = added.selectExpr("*", "true AS touched").unionByName(table.read().selectExpr("*", "false AS touched"))
         sums = (F.expr(f"sum({name}) AS {name}") for name in added.columns[1:])
-        return parts.groupBy("day_index").agg(*sums, F.expr("bool_or(touched) AS touched")).where("touched").drop("touched")
+        days = parts.groupBy("day_index").agg(*sums, F.expr("bool_or(touched) AS touched"))
+        return days.where("touched").drop("touched")
 
     return start(upsert_batches(arriving_ratings(model.spark, arrivals, pace), table, changes), output, pace)
 

@@ -22,11 +22,15 @@ LONG_MAX = 2**63 - 1
 HOT_USER, HOT_MOVIE = 3, 7
 
 # A case small enough to work out in fractions. User 5 and movie 40 are unseen in training.
-TINY_MOVIES = [(10, "Alpha (1995)", "A|B"), (20, "Beta (2001)", "A|B"), (30, "Gamma (1995)", "C"), (40, "Delta (2001)", "C")]
+TINY_MOVIES = [
+    (10, "Alpha (1995)", "A|B"), (20, "Beta (2001)", "A|B"), (30, "Gamma (1995)", "C"), (40, "Delta (2001)", "C")
+]
 TINY_TRAIN = [(1, 10, 5), (1, 20, 4), (2, 10, 4), (2, 30, 2), (3, 10, 4.5), (3, 20, 3), (3, 30, 1.5), (4, 20, 4)]
 TINY_TEST = [(1, 30, 3), (2, 20, 3.5), (4, 10, 4.5), (5, 10, 4), (1, 40, 2)]
 
-_ODD_TITLES = [None, "", "3170", "Kiln (1995) ", '"Great" Cats, The (1998)', "Fern\\Gully: 🎬 (2003)", "Ba 1 9)", "x(-12 )"]
+_ODD_TITLES = [
+    None, "", "3170", "Kiln (1995) ", '"Great" Cats, The (1998)', "Fern\\Gully: 🎬 (2003)", "Ba 1 9)", "x(-12 )"
+]
 _GENRES = [None, "", "A|B", "B|A", "a|b", "A|B ", "Drama", "Émigré", "🎬", "～"]
 _ODD_TIMES = [None, 0, -1, -604_801, 4_102_444_800, 253_402_300_799, 253_402_300_800, 1_356_998_399, 1_356_998_400]
 _ODD_RATING_LINES = [
@@ -44,7 +48,9 @@ _ODD_RATING_LINES = [
     "5::99999999999999999999::3::1",
     "::::::",
 ]
-_ODD_MOVIE_LINES = ["", "movie::title::genres", " 2 ::Twice (1990)::Drama", "4.0::Again", "5::A::B (1999)::C", "::x::y", "6"]
+_ODD_MOVIE_LINES = [
+    "", "movie::title::genres", " 2 ::Twice (1990)::Drama", "4.0::Again", "5::A::B (1999)::C", "::x::y", "6"
+]
 
 
 def odd_ratings(generator, n, users, movies):
@@ -54,7 +60,7 @@ def odd_ratings(generator, n, users, movies):
         user = HOT_USER if generator.random() < 0.2 else generator.choice(users)
         movie = HOT_MOVIE if generator.random() < 0.3 else generator.choice(movies)
         rating = min(max(round(generator.gauss(5 + movie % 3 + user % 2, 1.5)), 1), 10) / 2
-        time = generator.choice(_ODD_TIMES) if generator.random() < 0.05 else generator.randrange(13 * 10**8, 14 * 10**8)
+        time = generator.choice(_ODD_TIMES if generator.random() < 0.05 else range(13 * 10**8, 14 * 10**8))
         row = [user, movie, generator.choice([-1.0, 0.0, 3.25, 10.0]) if generator.random() < 0.02 else rating, time]
         if generator.random() < 0.06:
             row[generator.randrange(4)] = None
@@ -68,7 +74,8 @@ def odd_tables(seed=1):
     users, movie_ids = [-4, 2**33, LONG_MAX, *range(45)], [-9, 0, 2**40, LONG_MAX, *range(1, 36)]
     titles = [*_ODD_TITLES, *(f"Banana Lantern {i % 7} ({1985 + i * 7 % 23})" for i in range(30))]
     movies = [(movie, title, generator.choice(_GENRES)) for movie, title in zip([*movie_ids[:-3], 900], titles)]
-    ratings = odd_ratings(generator, 700, users, movie_ids) + [(500 + i // 2, 600 + (i + 1) // 2, 3.0, 1) for i in range(9)]
+    island = [(500 + i // 2, 600 + (i + 1) // 2, 3.0, 1) for i in range(9)]
+    ratings = odd_ratings(generator, 700, users, movie_ids) + island
     resent = ratings[:25] + [(user, movie, 2.5, time and time + 5) for user, movie, _, time in ratings[25:60]]
 
     def line(fields):

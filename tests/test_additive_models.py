@@ -41,7 +41,9 @@ def test_effects_and_errors_by_hand(tiny, recipe, last_effects, rmse, n_scored):
     train, test, movies = tiny
     model = fit_model(train, recipe, movies)
     assert model.mean.mu == 3.5
-    assert effects_of(model, recipe[-1].term) == pytest.approx([float(Fraction(e)) for e in last_effects.split()], abs=1e-12)
+    assert effects_of(model, recipe[-1].term) == pytest.approx(
+        [float(Fraction(e)) for e in last_effects.split()], abs=1e-12
+    )
     assert_same_rows(compare(train, test, [({}, recipe)], movies).collect(), [(rmse, n_scored, 5)])
 
 
@@ -52,7 +54,8 @@ def test_order_penalties_and_mu_are_parameters(tiny):
 
 
 @pytest.mark.parametrize(
-    ("terms", "penalty"), [(["movie"], -1), (["movie"], float("nan")), (["director"], 1), (["user", "movie", "user"], 1)]
+    ("terms", "penalty"),
+    [(["movie"], -1), (["movie"], float("nan")), (["director"], 1), (["user", "movie", "user"], 1)],
 )
 def test_impossible_recipes_are_refused(terms, penalty):
     with pytest.raises(ValueError):
@@ -85,7 +88,9 @@ def test_a_sweep_equals_separate_fits(tiny, any_limits):
     train, test, _ = tiny
     curve = search_movie_user(train, test, penalty_grid(0, 10, 0.1)).collect()
     assert_same_rows([row for row in curve if row.is_best], [(15, 1.5, 0.142176509, 3, True)])
-    fits = compare(train, test, [({"penalty": row.penalty}, sequential(MOVIE_USER, row.penalty)) for row in curve[::20]])
+    fits = compare(
+        train, test, [({"penalty": row.penalty}, sequential(MOVIE_USER, row.penalty)) for row in curve[::20]]
+    )
     assert_same_rows([(row.penalty, row.rmse) for row in curve[::20]], fits.select("penalty", "rmse").collect())
 
 
@@ -97,7 +102,9 @@ def test_a_perfect_fit_has_no_error_and_a_flat_curve_picks_its_start(spark):
 
 
 def test_the_best_is_the_first_lowest_and_never_null(spark):
-    curves = literal_table(spark, [(0, 0, None), (0, 1, 1.0), (0, 2, 1.0), (1, 0, None)], "curve INT, i INT, rmse DOUBLE")
+    curves = literal_table(
+        spark, [(0, 0, None), (0, 1, 1.0), (0, 2, 1.0), (1, 0, None)], "curve INT, i INT, rmse DOUBLE"
+    )
     assert rows_of(mark_best(curves, "i", within="curve").where("is_best").select("curve", "i")) == [(0, 1)]
 
 
@@ -138,7 +145,9 @@ def test_the_refined_penalty_beats_any_grid(spark, request, dataset):
 def test_the_refined_penalty_can_be_an_end_or_missing(spark, tiny, empty_dir):
     train = tiny[0]
     assert refine_penalty(train, train.selectExpr("user_id", "movie_id", "7 - rating AS rating")).first().penalty == 15
-    assert refine_penalty(train, train.selectExpr("user_id", "movie_id", "3 * rating - 7 AS rating")).first().penalty == 0
+    assert refine_penalty(
+        train, train.selectExpr("user_id", "movie_id", "3 * rating - 7 AS rating")
+    ).first().penalty == 0
     constant = ratings_table(spark, [(1, 1, 3.0)])
     assert rows_of(refine_penalty(constant, constant)) == [(0, 0, 1)]
     assert rows_of(selection.refine_penalty(spark, empty_dir)) == [(None, None, 0)]
@@ -156,7 +165,9 @@ def assert_least_squares(result, observations):
 def test_blending_is_least_squares(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     rows = shared_sql.predicted(shared_sql.RICH_TRAIN, shared_sql.RICH_PROBE, FOUR_TERMS)
-    observations = duck(folder).sql(f"SELECT COLUMNS('_effect'), rating FROM {rows} WHERE prediction IS NOT NULL").fetchall()
+    observations = duck(folder).sql(
+        f"SELECT COLUMNS('_effect'), rating FROM {rows} WHERE prediction IS NOT NULL"
+    ).fetchall()
     assert_least_squares(modelling.blend_effects(spark, folder), observations)
 
 

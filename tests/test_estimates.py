@@ -45,8 +45,8 @@ def test_error_quantiles(spark, folder):
 def test_the_bootstrap_spreads_as_theory_predicts(spark, folder):
     def squared_errors(penalty):
         rows = shared_sql.predicted(shared_sql.TRAIN, shared_sql.PROBE, shared_sql.TWO, shared_sql.fixed(penalty))
-        sql = f"SELECT pow(rating - prediction, 2) AS e FROM {rows} WHERE e IS NOT NULL ORDER BY user_id, movie_id, rating"
-        return np.ravel(duck(folder).sql(sql).fetchall())
+        sql = f"SELECT pow(rating - prediction, 2) AS e FROM {rows} WHERE e IS NOT NULL"
+        return np.ravel(duck(folder).sql(f"{sql} ORDER BY user_id, movie_id, rating").fetchall())
 
     plain, shrunken = squared_errors(0), squared_errors(5)
     a, b = np.sqrt(plain.mean()), np.sqrt(shrunken.mean())

@@ -68,7 +68,9 @@ def test_ingest_reports_repeated_movie_ids(spark, tmp_path):
 
 def test_sets_ignore_file_layout_but_follow_their_settings(spark, raw, workspace, tmp_path):
     lines = [line for (line,) in odd_tables()["rating_lines"]]
-    shuffled, output = write_lines(tmp_path / "in", random.Random(1).sample(lines, len(lines)), 5), str(tmp_path / "out")
+    shuffled, output = write_lines(
+        tmp_path / "in", random.Random(1).sample(lines, len(lines)), 5
+    ), str(tmp_path / "out")
     original = prepare.PreparedSets.load(spark, workspace).rows.collect()
     assert_same_rows(prepare.prepare_sets(spark, shuffled, raw[1], output).rows.collect(), original)
     halves = prepare.prepare_sets(spark, shuffled, raw[1], output, prepare.Split(holdout_share=0, test_share=0.5)).sets
@@ -86,7 +88,10 @@ def test_each_set_can_be_read_alone(spark, workspace):
     ("damage", "complaint"),
     [
         (lambda rows: rows.distinct(), "differ"),
-        (lambda rows: rows.selectExpr("* EXCEPT (set_name)", "IF(user_id = 3, 'holdout', set_name) AS set_name"), "nowhere else"),
+        (
+            lambda rows: rows.selectExpr("* EXCEPT (set_name)", "IF(user_id = 3, 'holdout', set_name) AS set_name"),
+            "nowhere else",
+        ),
     ],
 )
 def test_damaged_sets_are_never_published(spark, raw, tmp_path, monkeypatch, damage, complaint):
@@ -153,14 +158,18 @@ def test_baselines_replace_their_own_ledger_rows_only(spark, tmp_path):
     ledger = study.Ledger(spark, str(tmp_path))
     ledger.record(literal_table(spark, [(9, "other", 1.0, 0.5, 1, 1, None)], study.LEDGER_SCHEMA), ["other"])
     for test in (TINY_TRAIN, TINY_TEST):
-        assert study.record_baselines(ratings_table(spark, TINY_TRAIN), ratings_table(spark, test), str(tmp_path)).count() == 3
+        assert study.record_baselines(
+            ratings_table(spark, TINY_TRAIN), ratings_table(spark, test), str(tmp_path)
+        ).count() == 3
     assert sorted(rows_of(ledger.read().select("step", "n_scored"))) == [(1, 5), (2, 4), (3, 3), (9, 1)]
 
 
 def test_merging_is_atomic_and_repeatable(spark, tmp_path, any_limits):
     table = deliveries.CurrentRatings(spark, str(tmp_path))
     history = [(1, 1, 3.0, 10), (1, 2, 3.0, 10), (1, 3, 3.0, None), (1, 4, 3.0, 10)]
-    delivery = ratings_table(spark, [(1, 1, 5.0, 9), (1, 1, 5.0, None), (1, 2, 4.0, 10), (1, 3, 1.0, -5), (2, 1, 2.0, None)])
+    delivery = ratings_table(
+        spark, [(1, 1, 5.0, 9), (1, 1, 5.0, None), (1, 2, 4.0, 10), (1, 3, 1.0, -5), (2, 1, 2.0, None)]
+    )
     table.merge(ratings_table(spark, history))
     with failing_commits(), pytest.raises(InterruptedError):
         table.merge(delivery)

@@ -49,7 +49,9 @@ def test_a_crowded_key_of_identical_rows_is_spread_over_tasks(spark, tight_limit
 
 def test_long_texts_count_toward_the_broadcast_limit(spark):
     with settings(spark, {BROADCAST_BYTES: 10_000}):
-        short, long = (Lookup.of(spark.range(10).selectExpr("id", f"repeat('x', {n}) AS text"), "id") for n in (5, 5000))
+        short, long = (
+            Lookup.of(spark.range(10).selectExpr("id", f"repeat('x', {n}) AS text"), "id") for n in (5, 5000)
+        )
         assert short.is_small and not long.is_small
         assert "SortMergeJoin" not in plan_of(attach(spark.range(5), short))
         assert "SortMergeJoin" in plan_of(attach(spark.range(5), long))

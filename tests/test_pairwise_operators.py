@@ -37,7 +37,9 @@ def test_components_of_odd_rows(spark, odd_dir, any_limits):
 
 def test_components_of_long_chains_and_loners(spark, tight_limits):
     ids = random.Random(2).sample(range(1000), 400)
-    links = [(ids[i], ids[i + step]) for i in range(399) for step in (0, 1) if step == 0 or i not in (250, 390, 391, 393)]
+    links = [
+        (ids[i], ids[i + step]) for i in range(399) for step in (0, 1) if step == 0 or i not in (250, 390, 391, 393)
+    ]
     components = rating_components(ratings_table(spark, [(*link, 3.0) for link in links]))
     assert_same_rows(components.collect(), components_by_merging(links))
 
@@ -50,7 +52,10 @@ def test_no_ratings_have_no_components(spark, empty_dir):
 def test_pair_counts_with_tied_scores_and_any_scale(spark, any_limits, n_values):
     generator = random.Random(n_values)
     scores = {movie: generator.choice([-0.0, 0.0, 0.25, generator.random()]) for movie in range(30)}
-    rows = [(generator.choice([1, 1, 1, 2, 3, 4]), generator.randrange(32), generator.randrange(n_values) / 7) for _ in range(300)]
+    rows = [
+        (generator.choice([1, 1, 1, 2, 3, 4]), generator.randrange(32), generator.randrange(n_values) / 7)
+        for _ in range(300)
+    ]
     expected = defaultdict(lambda: np.zeros(3, int))
     for low, high in combinations(sorted((row for row in rows if row[1] in scores), key=lambda row: row[2]), 2):
         if low[0] == high[0] and low[1] != high[1] and low[2] != high[2]:
@@ -70,7 +75,10 @@ def test_cosines_with_users_who_rate_everything(spark, any_limits, n_raters_of_e
             columns[movie][user] = 0.0 if movie == 5 else generator.gauss(0, 1)
     expected = []
     for a, b in permutations(columns, 2):
-        x, y = (np.array([columns[movie][user] for user in sorted(columns[a].keys() & columns[b].keys())]) for movie in (a, b))
+        x, y = (
+            np.array([columns[movie][user] for user in sorted(columns[a].keys() & columns[b].keys())])
+            for movie in (a, b)
+        )
         if len(x) >= 3 and x.any() and y.any():
             expected.append((a, b, len(x), x @ y / np.sqrt((x @ x) * (y @ y))))
     cells = [(user, movie, value) for movie, column in columns.items() for user, value in column.items()]
@@ -93,7 +101,9 @@ def test_best_matches_are_exact_for_any_page_size(spark, any_limits, page_size):
     ]
     found = best_matches(
         literal_table(spark, enumerate(tastes.tolist()), "user_id BIGINT, factors ARRAY<DOUBLE>"),
-        literal_table(spark, zip(range(90), biases, traits.tolist()), "movie_id BIGINT, bias DOUBLE, factors ARRAY<DOUBLE>"),
+        literal_table(
+            spark, zip(range(90), biases, traits.tolist()), "movie_id BIGINT, bias DOUBLE, factors ARRAY<DOUBLE>"
+        ),
         literal_table(spark, np.argwhere(rated).tolist() * 2, "user_id BIGINT, movie_id BIGINT"),
         k=5,
         page_size=page_size,

@@ -47,8 +47,29 @@ def test_whole_numbers(spark):
 
 @pytest.mark.parametrize("parse", [parse_whole, parse_real])
 def test_what_is_not_a_number(spark, parse):
-    junk = ["", " ", ".", "-", "e5", "1e", "NA", "NaN", "Inf", "3,5", "0x1F", "1d", "1f", "1_0", "1 2", "٣", " 3", "1e999"]
-    assert set(rows_of(texts(spark, [*junk, "9" * 50_000 + "x", "3\x00", "3 ", None]).select(parse("text")))) == {(None,)}
+    junk = [
+        "",
+        " ",
+        ".",
+        "-",
+        "e5",
+        "1e",
+        "NA",
+        "NaN",
+        "Inf",
+        "3,5",
+        "0x1F",
+        "1d",
+        "1f",
+        "1_0",
+        "1 2",
+        "٣",
+        "\u00a03",
+        "1e999",
+    ]
+    assert set(
+        rows_of(texts(spark, [*junk, "9" * 50_000 + "x", "3\x00", "3\u2028", None]).select(parse("text")))
+    ) == {(None,)}
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -108,7 +129,9 @@ def test_movie_lines_keep_quotes_colons_and_blanks(spark):
 def test_a_pattern_as_expression_and_as_text(spark):
     title = texts(spark, ["Kiln (1993) banana"])
     for pattern, expected in {"Kiln (1993)": (0, 1), "ana": (1, 1), r"\d": (4, 0), "kiln": (0, 0)}.items():
-        assert rows_of(title.selectExpr(count_matches("text", pattern), count_occurrences("text", pattern))) == [expected]
+        assert rows_of(
+            title.selectExpr(count_matches("text", pattern), count_occurrences("text", pattern))
+        ) == [expected]
 
 
 def test_literals_survive_the_trip_through_sql(spark):

@@ -1,11 +1,12 @@
 """Every query that SQL can state is compared with that SQL, run by DuckDB on the same tables."""
 
+import re
 from importlib import import_module
 
 import pytest
 
 from starfit.queries import all_queries
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, duck, plan_of
 
 QUERIES = all_queries()
 SQL = {name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
@@ -18,6 +19,7 @@ def check(spark, folder, name):
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result.collect(), expected.fetchall())
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -22,7 +22,9 @@ def test_a_straight_line_stays_and_a_lone_point_keeps_its_mean(spark):
 
 def test_local_lines_are_weighted_least_squares(spark):
     generator = np.random.default_rng(1)
-    x, n, y = generator.choice(np.arange(-40, 40), 50, replace=False), generator.integers(1, 500, 50), generator.normal(size=50)
+    x, n, y = generator.choice(
+        np.arange(-40, 40), 50, replace=False
+    ), generator.integers(1, 500, 50), generator.normal(size=50)
     fitted = lines_at(spark, zip(x.tolist(), n.tolist(), y), range(-35, 35), 10)
     assert len(fitted) == 70
     for target, value in fitted.items():
@@ -81,12 +83,16 @@ def test_the_spline_keeps_a_straight_line(spark, x):
 
 
 def test_one_observation_has_no_band(spark):
-    assert spline_of(spark, np.array([1995]), np.array([4.0]))[["fitted", "lower"]].fillna(-1).values.tolist() == [[4, -1]]
+    assert spline_of(
+        spark, np.array([1995]), np.array([4.0])
+    )[["fitted", "lower"]].fillna(-1).values.tolist() == [[4, -1]]
 
 
 def test_the_year_band_covers_every_rated_year(spark, odd_dir, empty_dir):
     rows = exploration.year_trend_band(spark, odd_dir).collect()
-    assert_same_rows([row[:3] for row in rows], [row[:3] for row in duck(odd_dir).sql(exploration_sql.YEAR_TREND).fetchall()])
+    assert_same_rows(
+        [row[:3] for row in rows], [row[:3] for row in duck(odd_dir).sql(exploration_sql.YEAR_TREND).fetchall()]
+    )
     assert all(row.lower_bound < row.fitted_rating < row.upper_bound for row in rows)
     assert sum(row.n_ratings * (row.mean_rating - row.fitted_rating) for row in rows) == pytest.approx(0, abs=1e-6)
     assert exploration.year_trend_band(spark, empty_dir).count() == 0

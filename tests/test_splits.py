@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 
 from starfit.operators.ratings import usable
-from starfit.operators.splits import TICKET_BITS, covered_holdout, stable_split, strata, stratified_draw, stratified_split
+from starfit.operators.splits import (
+    TICKET_BITS,
+    covered_holdout,
+    stable_split,
+    strata,
+    stratified_draw,
+    stratified_split,
+)
 from starfit.queries import preparation
 from starfit.sources.dataset import Dataset
 from starfit.sources.scratch import literal_table
@@ -40,7 +47,9 @@ def test_a_draw_takes_the_first_rows_of_each_stratum(spark, any_limits, share):
 
 
 def test_the_stratified_split_is_exact_and_loses_nothing(spark, odd_dir, any_limits):
-    rows, given = preparation.stratified_split(spark, odd_dir).collect(), usable(Dataset(spark, odd_dir).ratings).collect()
+    rows, given = preparation.stratified_split(spark, odd_dir).collect(), usable(
+        Dataset(spark, odd_dir).ratings
+    ).collect()
     assert_same_rows([row[:4] for row in rows], given)
     stratum = stratum_function([row.rating for row in given])
     assert all(row.stratum == stratum(row.rating) for row in rows)
@@ -105,4 +114,6 @@ def test_coverage_is_per_key_and_judged_once(spark):
     train = ratings_table(spark, [(1, 10, 1.0), (2, 20, 1.0), (None, 30, 1.0)])
     candidates = ratings_table(spark, [(1, 20, 2.0), (None, 10, 2.0), (1, None, 2.0), (3, 10, 2.0), (3, 20, 2.0)])
     judged = covered_holdout(train, candidates, PAIR).where("rating = 2").select(*PAIR, "moved")
-    assert_same_rows(judged.collect(), [(1, 20, False), (None, 10, False), (1, None, True), (3, 10, True), (3, 20, True)])
+    assert_same_rows(
+        judged.collect(), [(1, 20, False), (None, 10, False), (1, None, True), (3, 10, True), (3, 20, True)]
+    )

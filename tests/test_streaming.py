@@ -102,5 +102,7 @@ def test_tables_are_empty_before_anything_arrives(spark, tmp_path):
     arrivals.mkdir()
     ingest.start_ingest(spark, str(arrivals), output).awaitTermination()
     assert ingest.ingested_lines(spark, output).typed.count() == 0
-    for read in (effects.current_movie_effects, effects.current_user_effects, scoring.scored_ratings, charts.weekly_charts):
+    for read in (
+        effects.current_movie_effects, effects.current_user_effects, scoring.scored_ratings, charts.weekly_charts
+    ):
         assert read(spark, output).count() == 0
