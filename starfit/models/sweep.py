@@ -133,7 +133,7 @@ def _user_sums(
             present, firsts = np.unique(user[part], return_index=True)
             for index, power in enumerate(powers):
                 sums[index, present] += np.add.reduceat(left**power, firsts)
-        return sums[..., column]
+        return sums.take(column, axis=-1)
 
     n_train, n_test = (np.bincount(user[rows], minlength=n_users)[:, None] for rows in (train, test))
     return [n_train, *add_up(train, 1), n_test, *add_up(test, 1, 2)]

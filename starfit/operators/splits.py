@@ -8,6 +8,7 @@ from fractions import Fraction
 from functools import partial
 from itertools import accumulate
 from math import ceil, isclose
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,19 +66,21 @@ def stratified_draw(
     sorted to find them. Counts per range of tickets show in which range each quota runs out, and only that
     range is searched for the last ticket drawn. `rows` is scanned several times, so it should be stored.
     """
-    breaks = quartile_breaks(Histogram(rows, target))
-    rows = rows.selectExpr("*", f"{stratum_of(target, breaks)} AS stratum")
-    cuts = _last_tickets(rows, exact_share(share), ticket)
-    last_ticket = _by_stratum({stratum: last for stratum, (last, _, _) in cuts.items()})
+    fraction = exact_share(share)
+    histogram = Histogram(rows.selectExpr(target, f"{_bucket_of(ticket)} AS bucket"), target, "bucket")
+    with_stratum = ("*", f"{stratum_of(target, quartile_breaks(histogram))} AS stratum")
+    rows = rows.selectExpr(*with_stratum)
+    cuts = _find_cuts(rows, histogram.counts.selectExpr(*with_stratum), fraction, ticket)
+    last_ticket = _by_stratum({stratum: cut.ticket for stratum, cut in cuts.items()})
     settled = rows.selectExpr("*", f"{ticket} <= {last_ticket} AS drawn")
 
     # Rows that share the last ticket may be more than the quota has room for; only they need numbering.
-    contested = {stratum: cut for stratum, cut in sorted(cuts.items()) if cut[1] < cut[2]}
+    contested = {stratum: cut for stratum, cut in sorted(cuts.items()) if cut.n_drawn < cut.n_holders}
     if not contested:
         return settled
-    is_tied = f"{ticket} = {_by_stratum({stratum: last for stratum, (last, _, _) in contested.items()})}"
-    starts = accumulate((holders for _, _, holders in contested.values()), initial=0)
-    last_place = {stratum: start + room for start, (stratum, (_, room, _)) in zip(starts, contested.items())}
+    is_tied = f"{ticket} = {_by_stratum({stratum: cut.ticket for stratum, cut in contested.items()})}"
+    starts = accumulate((cut.n_holders for cut in contested.values()), initial=0)
+    last_place = {stratum: start + cut.n_drawn for start, (stratum, cut) in zip(starts, contested.items())}
     tied = number_rows(rows.where(is_tied), ["stratum", *map(F.expr, tie_breaks)], "_place")
     decided = tied.selectExpr(*rows.columns, f"_place <= {_by_stratum(last_place)} AS drawn")
     return settled.where(f"NOT ({is_tied})").unionByName(decided)
@@ -132,11 +135,18 @@ def covered_holdout(training: DataFrame, candidates: DataFrame, keys: Sequence[s
     return training.selectExpr("*", "'train' AS set_name", "false AS moved").unionByName(judged)
 
 
-def _last_tickets(rows: DataFrame, share: Fraction, ticket: str) -> dict[int, tuple[int, int, int]]:
-    """Per stratum that draws at all: its last ticket, how many rows with it are drawn, and how many hold it."""
-    bucket = f"shiftright({ticket}, {TICKET_BITS - _BUCKET_BITS})"
+class _Cut(NamedTuple):
+    """The last ticket that a stratum draws, how many rows hold it, and how many of those are drawn."""
+
+    ticket: int
+    n_holders: int
+    n_drawn: int
+
+
+def _find_cuts(rows: DataFrame, bucket_counts: DataFrame, share: Fraction, ticket: str) -> dict[int, _Cut]:
+    """The cut of each stratum that draws any rows."""
     sizes: dict[int, list[int]] = defaultdict(lambda: [0] * 2**_BUCKET_BITS)
-    for stratum, index, size in rows.groupBy("stratum", F.expr(bucket)).count().collect():
+    for stratum, index, size in bucket_counts.groupBy("stratum", "bucket").sum("n").collect():
         sizes[stratum][index] = size
 
     last_buckets, ranks, searched = {}, {}, 0
@@ -148,9 +158,13 @@ def _last_tickets(rows: DataFrame, share: Fraction, ticket: str) -> dict[int, tu
             ranks[stratum] = searched + quota - sum(counts[:index])
             searched += counts[index]
 
-    in_last_bucket = rows.where(f"{bucket} = {_by_stratum(last_buckets)}")
+    in_last_bucket = rows.where(f"{_bucket_of(ticket)} = {_by_stratum(last_buckets)}")
     found = Histogram(in_last_bucket, "stratum", ticket).at_ranks(ranks.values())
-    return {cut.stratum: (cut[ticket], cut.n - (cut.last_rank - rank), cut.n) for rank, cut in found.items()}
+    return {at.stratum: _Cut(at[ticket], at.n, at.n - (at.last_rank - rank)) for rank, at in found.items()}
+
+
+def _bucket_of(ticket: str) -> str:
+    return f"shiftright({ticket}, {TICKET_BITS - _BUCKET_BITS})"
 
 
 def _by_stratum(values: Mapping[int, int]) -> str:

@@ -21,7 +21,9 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Jobs here run many short queries in one session; these two keep their generated code reusable.
         .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

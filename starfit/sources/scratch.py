@@ -67,6 +67,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a plain file scan one partition per core if it has fewer. Large inputs are left as they are."""
+    """Rebalance a plain file scan that would leave most cores idle. Large inputs are left as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.hint("rebalance") if scan.rdd.getNumPartitions() * 2 <= cores else scan

@@ -86,8 +86,8 @@ def test_cosines_with_users_who_rate_everything(spark, any_limits, n_raters_of_e
     assert_same_rows(cosine_pairs(table, min_common=3).collect(), expected)
 
 
-@pytest.mark.parametrize("page_size", [2, 16, 500])
-def test_best_matches_are_exact_for_any_page_size(spark, any_limits, page_size):
+@pytest.mark.parametrize("shortlist", [2, 16, 500])
+def test_best_matches_are_exact_for_any_shortlist(spark, any_limits, shortlist):
     generator = np.random.default_rng(5)
     tastes = generator.normal(size=(40, 3)) * generator.exponential(size=(40, 1)) * (np.arange(40) != 9)[:, None]
     traits, biases = generator.normal(size=(90, 3)) * generator.exponential(size=(90, 1)), generator.normal(size=90)
@@ -106,11 +106,26 @@ def test_best_matches_are_exact_for_any_page_size(spark, any_limits, page_size):
         ),
         literal_table(spark, np.argwhere(rated).tolist() * 2, "user_id BIGINT, movie_id BIGINT"),
         k=5,
-        page_size=page_size,
+        shortlist=shortlist,
     )
     assert_same_rows(found.collect(), expected)
 
 
+def test_best_matches_for_more_users_than_one_block(spark):
+    generator = np.random.default_rng(6)
+    tastes, traits = generator.normal(size=(5000, 2)), generator.normal(size=(700, 2))
+    order = np.argsort(-tastes @ traits.T, axis=1)
+    movies = literal_table(spark, enumerate(traits.tolist()), "movie_id BIGINT, factors ARRAY<DOUBLE>")
+    found = best_matches(
+        literal_table(spark, enumerate(tastes.tolist()), "user_id BIGINT, factors ARRAY<DOUBLE>"),
+        movies.selectExpr("*", "0D AS bias"),
+        literal_table(spark, enumerate(order[:, 0].tolist()), "user_id BIGINT, movie_id BIGINT"),
+        k=1,
+        shortlist=200,
+    )
+    assert sorted(found.select("user_id", "movie_id").collect()) == list(enumerate(order[:, 1]))
+
+
 @pytest.mark.parametrize("spare", [0, 6])
 def test_users_who_rated_the_top_movies_get_lists_from_further_down(spark, odd_dir, any_limits, spare):
     data = Dataset(spark, odd_dir)
