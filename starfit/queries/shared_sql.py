@@ -21,7 +21,7 @@ RELEASE_YEAR = f"try_cast(regexp_extract({_YEAR_TEXT}, '^{BLANKS}([+-]?[0-9]+){B
 
 
 def period(length: int) -> str:
-    return f"((rated_at - (rated_at % {length} + {length}) % {length}) // {length})"
+    return f"((rated_at::HUGEINT - (rated_at % {length} + {length}) % {length}) // {length})::BIGINT"
 
 
 def enriched(table: str, where: str = USABLE) -> str:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,11 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
     with _setup:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_DIR, None)
-            if not folder and not context.master.startswith("local"):
+        named, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir() or ""
+        if named and f"{posixpath.normpath(urlsplit(named).path)}/" not in in_use:
+            context.setCheckpointDir(named)
+        elif not in_use:
+            if not context.master.startswith("local"):
                 raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="starfit-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="starfit-"))
         return context.getCheckpointDir()
 
 

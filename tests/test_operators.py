@@ -12,7 +12,9 @@ from starfit.operators.copies import multiset_digest, number_copies, rows_not_in
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.quantiles import Histogram
 from starfit.operators.ranking import number_rows, running_total, top_per_group
+from starfit.operators.ratings import catalogue_of, usable
 from starfit.session import BROADCAST_BYTES, together
+from starfit.sources.dataset import Dataset
 from starfit.sources.scratch import literal_table
 from tests.helpers import assert_same_rows, plan_of, rows_of, settings
 
@@ -47,6 +49,15 @@ def test_a_crowded_key_of_identical_rows_is_spread_over_tasks(spark, tight_limit
         assert largest_partition(joined) <= 800
 
 
+def test_salted_joins_on_one_key_share_a_shuffle_and_still_prune_the_scan(spark, odd_dir, tight_limits):
+    data = Dataset(spark, odd_dir)
+    titles, genres = (catalogue_of(data.movies, attribute) for attribute in ("title", "genres"))
+    plan = plan_of(attach(usable(data.ratings), titles, genres).select("rating", "title", "genres"))
+    assert plan.count("SortMergeJoin") == 2
+    assert plan.count("Exchange hashpartitioning(movie_id") == 1
+    assert "IsNotNull(rating)" in plan and "rated_at" not in plan
+
+
 def test_long_texts_count_toward_the_broadcast_limit(spark):
     with settings(spark, {BROADCAST_BYTES: 10_000}):
         short, long = (

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starfit.analysis.audit import pattern_counts
 from starfit.functions.formulas import double, literal
 from starfit.functions.numbers import parse_real, parse_whole
 from starfit.functions.times import DAY, period_index, utc_date
@@ -134,6 +135,12 @@ def test_a_pattern_as_expression_and_as_text(spark):
         ) == [expected]
 
 
+def test_more_patterns_than_one_pass_takes(spark):
+    titles = literal_table(spark, [("a" * 50, 2), (None, 7)], "title STRING, n BIGINT")
+    counts = pattern_counts(titles, texts(spark, ["a" * n for n in range(1, 60)], "pattern_text"))
+    assert sorted(rows_of(counts)) == [("a" * n, 2 * (50 // n), 2 * (50 // n)) for n in range(1, 60)]
+
+
 def test_literals_survive_the_trip_through_sql(spark):
     values = ["it's", "a\\b\\u0041\\%", "${spark.master}", "🎬\n", 2**40, -3, 0.1, -1e-300, 5e-324, math.inf, None]
     assert rows_of(spark.range(1).selectExpr(*map(literal, values), double(5))) == [(*values, 5.0)]
