@@ -14,7 +14,7 @@ from starfit.models.additive import AdditiveModel, attach_terms
 from starfit.models.recipes import FOUR_TERMS, MOVIE_USER, TERM_KEYS
 from starfit.operators.concordance import count_pairs
 from starfit.operators.lookup import Lookup, attach
-from starfit.operators.ratings import catalogue_of, describe, enrich, rating_totals, usable
+from starfit.operators.ratings import catalogue_of, describe_few, enrich, rating_totals, usable
 from starfit.session import together
 from starfit.sources.schemas import RATING_COLUMNS
 
@@ -111,7 +111,7 @@ def largest_errors(model: AdditiveModel, test: DataFrame, movies: DataFrame, n:
     scored = model.scored(test).selectExpr(
         *RATING_COLUMNS, "prediction", f"-{comparable('abs(rating - prediction)')} AS fit"
     )
-    worst = describe(preview(scored, n, ("fit", *RATING_COLUMNS)), movies, "title")
+    worst = describe_few(preview(scored, n, ("fit", *RATING_COLUMNS)), movies, "title")
     return worst.select("place", *RATING_COLUMNS, "title", "prediction")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.formulas import double
-from starfit.operators.ratings import describe, enrich, usable
+from starfit.operators.ratings import describe_few, enrich, usable
 from starfit.session import together
 
 
@@ -39,6 +39,6 @@ def frequent_movies(ratings: DataFrame, movies: DataFrame, share: float = 0.005)
     is_candidate = f"movie_id IN ({', '.join(f'{movie}L' for movie in candidates)})" if candidates else "false"
     counts = rows.where(is_candidate).groupBy("movie_id").count()
     frequent = counts.where(f"count / {max(n_total, 1)} >= {double(share)}")
-    return describe(frequent, movies, "title").selectExpr(
+    return describe_few(frequent, movies, "title").selectExpr(
         "movie_id", "title", "count AS approx_ratings", f"{n_total}L AS n_total"
     )

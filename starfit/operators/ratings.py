@@ -32,6 +32,12 @@ def describe(per_movie: DataFrame, movies: DataFrame, *attributes: str) -> DataF
     return per_movie.join(movie_attributes(movies, *attributes), "movie_id", "left")
 
 
+def describe_few(rows: DataFrame, movies: DataFrame, *attributes: str) -> DataFrame:
+    """Like `describe`, for a short list. The catalogue is cut down to its movies while it is scanned."""
+    few = Lookup.of(rows, "movie_id").one_to_one()
+    return describe(few.table, attach(movies, few.select(), how="left_semi"), *attributes)
+
+
 def enrich(rows: DataFrame, movies: DataFrame, *attributes: str) -> DataFrame:
     """Add movie attributes to every row; they are null where the movie is null or unlisted."""
     return attach(rows, catalogue_of(movies, *attributes))

@@ -103,7 +103,7 @@ def assign_sets(joined: DataFrame, split: Split) -> tuple[DataFrame, str]:
 
     first = draw(rows, split.holdout_share, "_holdout_ticket")
     undrawn = first.where("NOT drawn").drop("drawn")
-    candidates = checkpoint(mark_covered(first.where("drawn").drop("drawn"), undrawn, _COVERED_KEYS))
+    candidates = checkpoint(mark_covered(first.where("drawn").drop("drawn"), undrawn, _COVERED_KEYS), columnar=True)
     second = draw(undrawn.union(candidates.where("NOT covered").drop("covered")), split.test_share, "_test_ticket")
     development = second.selectExpr(*_COLUMNS, "IF(drawn, 'test', 'train') AS set_name")
     return development.union(candidates.where("covered").selectExpr(*_COLUMNS, "'holdout'")), totals["digest"]

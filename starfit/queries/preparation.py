@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit.analysis import audit
 from starfit.operators import splits
 from starfit.operators.copies import rows_not_in
-from starfit.operators.ratings import describe, enrich, usable
+from starfit.operators.ratings import describe, describe_few, enrich, usable
 from starfit.plans.deliveries import CurrentRatings
 from starfit.sources.dataset import Dataset
 from starfit.sources.schemas import RATING_COLUMNS
@@ -32,7 +32,7 @@ def missing_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 def preview_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first six enriched ratings, in an order that does not depend on the files."""
     data = Dataset(spark, sf_dir)
-    first = describe(audit.preview(data.ratings), data.movies, "title", "genres")
+    first = describe_few(audit.preview(data.ratings), data.movies, "title", "genres")
     return first.select("place", *RATING_COLUMNS, "title", "genres")
 
 

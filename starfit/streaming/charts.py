@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starfit.functions.times import WEEK, period_index
 from starfit.operators.ranking import top_per_group
-from starfit.operators.ratings import describe, rating_totals, usable, with_mean
+from starfit.operators.ratings import describe_few, rating_totals, usable, with_mean
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.scratch import checkpoint
 from starfit.streaming.runner import Pace, arriving_ratings, start, upsert_batches
@@ -36,7 +36,7 @@ def start_weekly_charts(
         contenders = climbers.union(holders).groupBy("week_index", "movie_id").agg(
             F.expr("max(n_ratings) AS n_ratings"), F.expr("max_by(mean_rating, n_ratings) AS mean_rating")
         )
-        return describe(top_per_group(contenders, "week_index", _CHART_ORDER, k), movies, "title")
+        return describe_few(top_per_group(contenders, "week_index", _CHART_ORDER, k), movies, "title")
 
     return start(upsert_batches(totals, table, changes), output, pace)
 

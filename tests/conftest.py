@@ -3,22 +3,22 @@ from pathlib import Path
 
 import pytest
 
-from starfit.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from starfit.session import build_session
 from tests import samples
-from tests.helpers import settings
+from tests.helpers import TIGHT_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[6]",
         {
             "spark.sql.shuffle.partitions": 4,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             # With tables this small, nearly all time goes to planning and compiling.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.ui.explainMode": "simple",
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
@@ -31,9 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that a few hundred rows take the paths meant for huge, skewed tables."""
-    limits = {BROADCAST_BYTES: 0, TASK_ROWS: 12, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
-    with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, TIGHT_LIMITS):
         yield
 
 

@@ -7,10 +7,19 @@ from unittest.mock import patch
 
 import duckdb
 
+from starfit.session import BROADCAST_BYTES, TASK_ROWS
 from starfit.sources import schemas, store
 from starfit.sources.scratch import literal_table
 from tests.samples import SCHEMAS
 
+# So low that a few hundred rows take the paths meant for huge, skewed tables.
+TIGHT_LIMITS = {
+    BROADCAST_BYTES: 0,
+    TASK_ROWS: 12,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
+
 
 def ratings_table(spark, rows, partitions=3):
     """Ratings from (user, movie, rating) or (user, movie, rating, time) tuples."""

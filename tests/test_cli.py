@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from starfit import cli
+from starfit.queries import all_queries
 from starfit.sources.store import load_table
 from tests.helpers import settings
 from tests.samples import odd_tables
@@ -63,3 +64,8 @@ def test_mistakes_end_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("fit", tmp_path, tmp_path, "movie=-1")
     assert "not negative" in capsys.readouterr().err
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []

@@ -1,37 +1,46 @@
 """Every query that SQL can state is compared with that SQL, run by DuckDB on the same tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from starfit.queries import all_queries
-from tests.helpers import assert_same_rows, duck, plan_of
+from tests.helpers import TIGHT_LIMITS, assert_same_rows, duck, plan_of, settings
 
 QUERIES = all_queries()
 SQL = {name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
-WITH_SQL = [name for name in QUERIES if SQL[name]]
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
-
-def check(spark, folder, name):
-    result, expected = QUERIES[name](spark, folder), duck(folder).sql(SQL[name])
-    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result.collect(), expected.fetchall())
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+# The fixture that holds the tables, and the settings under which they are queried.
+SITUATIONS = {"sample": ("small_dir", {}), "odd_and_tight": ("odd_dir", TIGHT_LIMITS), "empty": ("empty_dir", {})}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, small_dir, name)
+@pytest.fixture(scope="module", params=SITUATIONS)
+def runs(request, spark):
+    """The tables' folder and, by name, each selected query's future result. Tiny queries mostly wait, so
+    several are run at a time."""
+    fixture, limits = SITUATIONS[request.param]
+    folder = request.getfixturevalue(fixture)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result, result.collect()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_nothing_broadcast_and_crowded_keys_split(spark, odd_dir, tight_limits, name):
-    check(spark, odd_dir, name)
+    with settings(spark, limits), ThreadPoolExecutor(5) as pool:
+        yield folder, {
+            case["name"]: pool.submit(run, case["name"]) for case in selected if case["runs"] == request.param
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
+def test_a_query_equals_its_sql(runs, name):
+    folder, futures = runs
+    (result, rows), expected = futures[name].result(), duck(folder).sql(SQL[name])
+    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert result.dtypes == list(zip(expected.columns, types))
+    assert_same_rows(rows, expected.fetchall())
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
