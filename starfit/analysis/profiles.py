@@ -23,17 +23,19 @@ def rank_by_mean(totals: DataFrame, key: str) -> DataFrame:
 
 
 def movie_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every rated movie's title, count and mean, numbered best first."""
     totals = movie_totals(ratings, movies, "title")
     return rank_by_mean(totals.select("movie_id", "title", "n_ratings", "rating_sum"), "movie_id")
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:
+    """Every user's count, distinct movies and mean, numbered most generous first."""
     pairs = rating_totals(usable(ratings), "user_id", "movie_id")
     return rank_by_mean(roll_up(pairs, "user_id", members="n_movies"), "user_id")
 
 
 def genre_ranking(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """A genre combination is its whole string: 'A|B' and 'B|A' differ."""
+    """Genre combinations numbered by mean rating. A combination is its whole string: 'A|B' and 'B|A' differ."""
     return rank_by_mean(roll_up(movie_totals(ratings, movies, "genres"), "genres"), "genres")
 
 

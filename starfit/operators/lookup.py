@@ -120,7 +120,7 @@ def with_salt(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataF
 
 def _salted(rows: DataFrame, keys: Sequence[str], crowded: DataFrame, salt: str) -> DataFrame:
     marked = rows.join(F.broadcast(crowded), F.expr(f"xxhash64({', '.join(keys)}) = _crowd"), "left")
-    return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
+    return marked.selectExpr("*", f"{salt} AS _salt").drop("_crowd", "_ways")
 
 
 def _salted_joins(rows: DataFrame, lookups: list[Lookup], counted: DataFrame, how: str) -> DataFrame:

@@ -52,10 +52,13 @@ def once_per_batch(stream: DataFrame, store: Store, commit: Callable[[DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = store.latest()
-        if latest is None or latest.notes["batch_id"] < batch_id:
+        stored = latest.notes["batch_id"] if latest else -1
+        if stored < batch_id:
             commit(batch, batch_id)
-        else:
+        elif stored == batch_id:
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{store.path} holds batch {stored}, but the stream's checkpoint is at {batch_id}.")
 
     return stream.writeStream.foreachBatch(handle)
 

@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             # With tables this small, nearly all time goes to planning and compiling.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+            ),
             "spark.sql.ui.explainMode": "simple",
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",

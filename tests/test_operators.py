@@ -58,6 +58,18 @@ def test_salted_joins_on_one_key_share_a_shuffle_and_still_prune_the_scan(spark,
     assert "IsNotNull(rating)" in plan and "rated_at" not in plan
 
 
+def test_a_salted_join_survives_losing_its_shuffle_files_halfway(spark, tight_limits):
+    with settings(spark, MANY_PARTITIONS):
+        rows = spark.range(0, 600, 1, 3).repartition(8, "id").selectExpr("id % 2 AS key", "id AS `row number`")
+        joined = attach(rows, Lookup.of(spark.range(2).selectExpr("id AS key", "-id AS value"), "key")).rdd
+        before = spark.sparkContext.runJob(joined, list, range(8))
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        after = spark.sparkContext.runJob(joined, list, range(8, 16))
+    assert before and after
+    assert_same_rows(before + after, [(i % 2, i, -(i % 2)) for i in range(600)])
+
+
 def test_long_texts_count_toward_the_broadcast_limit(spark):
     with settings(spark, {BROADCAST_BYTES: 10_000}):
         short, long = (

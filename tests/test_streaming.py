@@ -10,6 +10,7 @@ from starfit.models.fitting import fit_model, fit_movie_user
 from starfit.models.recipes import FOUR_TERMS, sequential
 from starfit.queries import streams_sql
 from starfit.sources.dataset import Dataset
+from starfit.sources.store import Store
 from starfit.streaming import charts, effects, ingest, scoring
 from starfit.streaming.runner import Pace
 from tests.helpers import assert_same_rows, duck, failing_commits
@@ -97,6 +98,15 @@ def test_weekly_charts(spark, odd_dir, stream):
     assert_equals_sql(charts.weekly_charts(spark, output), odd_dir, top_two)
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
+    with Store(spark, f"{tmp_path}/movies").draft(batch_id=3):
+        pass
+    with pytest.raises(StreamingQueryException, match="holds batch 3"):
+        effects.start_movie_effects(
+            spark, Dataset(spark, odd_dir).arrivals("ratings"), str(tmp_path)
+        ).awaitTermination()
+
+
 def test_tables_are_empty_before_anything_arrives(spark, tmp_path):
     arrivals, output = tmp_path / "arrivals", str(tmp_path / "output")
     arrivals.mkdir()
