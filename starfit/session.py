@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +15,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.starfit.broadcastBytes"
 TASK_ROWS = "spark.starfit.taskRows"
+_defaults_lock = threading.Lock()
+_defaults_in_use: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
@@ -39,13 +45,32 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once and return their results in order.
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting this value within the context, unless the user has chosen one. Contexts may overlap."""
+    use = (id(spark), key)
+    with _defaults_lock:
+        if ours := use in _defaults_in_use or spark.conf.get(key, None) is None:
+            _defaults_in_use[use] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            if ours:
+                _defaults_in_use[use] -= 1
+                if not _defaults_in_use[use]:
+                    del _defaults_in_use[use]
+                    spark.conf.unset(key)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions side by side, at most `at_once` of them, and return their results in order.
 
     One job's last few tasks then overlap with the others' work instead of leaving the cluster idle.
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

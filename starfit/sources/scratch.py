@@ -6,7 +6,9 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _setup = threading.Lock()
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +42,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the columnar checkpoints made inside this context on leaving it. Results must be stored by then."""
+    made: list[str] = []
+    token = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def checkpoint(rows: DataFrame, columnar: bool = False) -> DataFrame:
     """Compute `rows` once and return them without their lineage.
 
@@ -50,6 +67,8 @@ def checkpoint(rows: DataFrame, columnar: bool = False) -> DataFrame:
         shared_folder(spark)
         return rows.checkpoint()
     folder = new_folder(spark, "table")
+    if (made := _scoped_tables.get()) is not None:
+        made.append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
