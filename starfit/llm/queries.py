@@ -20,6 +20,7 @@ from starfit.llm.sharding import assign_shards, shard_of
 from starfit.llm.substrings import remove_repeats
 from starfit.llm.tables import read_table
 from starfit.llm.tokens import Vocabulary, count_tokens
+from starfit.llm.toxicity import THRESHOLD, fit_toxicity
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +28,9 @@ END_ID = 1
 CONTEXT_TOKENS = 2048
 N_SHARDS = 8
 
+# A third of the labels is kept from the toxicity model, so that its accuracy can be measured.
+_HELD_OUT = "nvl(crc32(binary(string(doc_id))) % 3 = 1, false)"
+
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighing 1, 2, 3, ..."""
@@ -35,6 +39,14 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shares.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label, if it has one, was held out from the fit."""
+    docs = read_table(spark, sf_dir, "documents")
+    return fit_toxicity(docs, training_labels(spark, sf_dir)).score(docs).selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}D) AS predicted"
+    )
+
+
 def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, which are linked by sharing 80% of their five-word shingles."""
     return JaccardJoin().groups(read_table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
@@ -105,6 +117,11 @@ def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "removed_chars", "repeated_chars", spans, "text")
 
 
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, sf_dir, "labels").where(f"NOT {_HELD_OUT}")
+
+
 def piece_manifest(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     return pieces.selectExpr(
