@@ -20,7 +20,8 @@ from pyspark.sql.types import ArrayType, StringType
 from starfit.session import broadcast_bytes, task_rows
 from starfit.sources.scratch import checkpoint_with_totals
 
-# The list of crowded keys is broadcast; at 12 bytes a key, this bounds it to about a megabyte.
+# The list of crowded keys is broadcast; at 12 bytes a key, this bounds it to about a megabyte. Any further
+# keys are joined whole, and each of those has under a 100,000th of the rows.
 MAX_CROWDED_KEYS = 100_000
 MAX_WAYS = 65_536
 _ROW_OVERHEAD_BYTES = 32
@@ -43,9 +44,9 @@ class Lookup:
         return cls(settled, keys, measured)
 
     @classmethod
-    def of_stored(cls, table: DataFrame, *keys: str) -> Lookup:
-        """Measure a table that is already on disk, without copying it."""
-        measured = table.selectExpr(*(f"{sql} AS {name}" for name, sql in _measures(table, keys).items()))
+    def of_stored(cls, table: DataFrame, *keys: str, **totals: str) -> Lookup:
+        """Like `of` for a table that is already on disk, without copying it."""
+        measured = table.selectExpr(*(f"{sql} AS {name}" for name, sql in (_measures(table, keys) | totals).items()))
         return cls(table, keys, measured.first().asDict())
 
     @property
@@ -112,10 +113,12 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], load: str = "1") -> DataF
 def with_salt(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
     """Add `_salt`: 0 for ordinary keys, and from 1 to its `_ways` for a key in `crowded`.
 
-    It comes from the partition number, which parts even identical rows and, unlike a random number, is the
-    same when a lost task is run again.
+    It is a hash of the row's ids and of its partition's number, which parts even identical rows. Unlike a random
+    number, it is the same when a lost task is run again. Other columns are left out so that scans can prune them.
     """
-    return _salted(rows, keys, crowded, "coalesce(spark_partition_id() % _ways + 1, 0)")
+    ids = [f"`{column}`" for column in rows.columns if column.rpartition("_")[2] == "id"]
+    spread = f"hash({', '.join(['spark_partition_id()', *ids])})"
+    return _salted(rows, keys, crowded, f"coalesce(pmod({spread}, _ways) + 1, 0)")
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], crowded: DataFrame, salt: str) -> DataFrame:

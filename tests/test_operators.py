@@ -49,6 +49,14 @@ def test_a_crowded_key_of_identical_rows_is_spread_over_tasks(spark, tight_limit
         assert largest_partition(joined) <= 800
 
 
+def test_a_crowded_key_is_spread_even_from_a_single_partition(spark, tight_limits):
+    with settings(spark, MANY_PARTITIONS):
+        rows = spark.range(3200).repartition(2, F.lit(0)).selectExpr("id DIV 3199 AS key", "id")
+        joined = attach(rows, Lookup.of(spark.range(2).selectExpr("id AS key", "id AS value"), "key"))
+        assert largest_partition(rows) == joined.count() == 3200
+        assert largest_partition(joined) <= 500
+
+
 def test_salted_joins_on_one_key_share_a_shuffle_and_still_prune_the_scan(spark, odd_dir, tight_limits):
     data = Dataset(spark, odd_dir)
     titles, genres = (catalogue_of(data.movies, attribute) for attribute in ("title", "genres"))
