@@ -9,7 +9,8 @@ import pytest
 
 from starfit.models.fitting import fit_movie_user
 from starfit.models.recommend import recommend
-from starfit.operators.best_matches import best_matches
+from starfit.operators.ball_tree import BallTree
+from starfit.operators.best_matches import best_matches, taste_metric
 from starfit.operators.components import rating_components
 from starfit.operators.concordance import count_pairs
 from starfit.operators.lookup import Lookup
@@ -126,6 +127,22 @@ def test_best_matches_for_more_users_than_one_block(spark):
     assert sorted(found.select("user_id", "movie_id").collect()) == list(enumerate(order[:, 1]))
 
 
+def test_ten_times_the_movies_need_far_less_than_ten_times_the_scores():
+    generator = np.random.default_rng(7)
+    tastes = generator.normal(size=(300, 5)) * [1, 1, 0.5, 0.1, 0.01]
+    for_users, for_movies = taste_metric(tastes)
+
+    def n_scores(n_movies):
+        traits = generator.normal(size=(n_movies, 5))
+        scores, tree = tastes @ traits.T, BallTree(traits @ for_movies, np.zeros(n_movies))
+        bars = np.sort(scores)[:, -11:-9].mean(axis=1)
+        user, movie, _ = tree.above(tastes @ for_users, bars)
+        assert sorted(map(list, zip(user, movie))) == np.argwhere(scores > bars[:, None]).tolist()
+        return sum(ceilings.size for _, _, ceilings in tree.leaves(tastes @ for_users, bars))
+
+    assert n_scores(32_000) < 2 * n_scores(3200)
+
+
 @pytest.mark.parametrize("spare", [0, 6])
 def test_users_who_rated_the_top_movies_get_lists_from_further_down(spark, odd_dir, any_limits, spare):
     data = Dataset(spark, odd_dir)
