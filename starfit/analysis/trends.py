@@ -19,8 +19,13 @@ def smooth_years(years: DataFrame, radius: int = 10) -> DataFrame:
     return means.join(smoothed, "release_year").select("release_year", "n_ratings", "mean_rating", "smoothed_rating")
 
 
-def year_spline(ratings: DataFrame, movies: DataFrame, n_knots: int = 10) -> DataFrame:
-    """The spline trend of rating on release year, with a 95% band, at every year that has ratings."""
+def year_spline(ratings: DataFrame, movies: DataFrame, n_knots: int = 10, single_ratings: bool = False) -> DataFrame:
+    """The spline trend of rating on release year, with a 95% band, at every year that has ratings.
+
+    Each rating counts with its year's mean, so the band shows how the yearly means stray from the curve. With
+    `single_ratings` it counts as given, and the much wider band includes the scatter within each year.
+    """
+    scatter = "greatest(sum(squares) - pow(sum(total), 2) / sum(n), 0)" if single_ratings else "0D"
     by_movie = usable(ratings).groupBy("movie_id").agg(
         F.expr("count(*) AS n"), F.expr("sum(rating) AS total"), F.expr("sum(rating * rating) AS squares")
     )
@@ -28,7 +33,7 @@ def year_spline(ratings: DataFrame, movies: DataFrame, n_knots: int = 10) -> Dat
     points = dated.groupBy(F.expr("release_year AS x")).agg(
         F.expr("sum(n) AS n"),
         F.expr("sum(total) / sum(n) AS y"),
-        F.expr("greatest(sum(squares) - pow(sum(total), 2) / sum(n), 0) AS scatter"),
+        F.expr(f"{scatter} AS scatter"),
     )
     return spline_band(points, n_knots).toDF(
         "release_year", "n_ratings", "mean_rating", "fitted_rating", "std_error", "lower_bound", "upper_bound"

@@ -46,7 +46,7 @@ def year_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def year_trend_band(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A penalised spline of rating on release year over all ratings, with its 95% confidence band."""
+    """A penalised spline through every rating's release-year mean, with its 95% confidence band."""
     data = Dataset(spark, sf_dir)
     return trends.year_spline(data.ratings, data.movies)
 

@@ -3,10 +3,11 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from starfit.analysis.trends import year_spline
 from starfit.operators.smoothing import local_line, spline_band
 from starfit.queries import exploration, exploration_sql
 from starfit.sources.scratch import literal_table
-from tests.helpers import assert_same_rows, duck, rows_of
+from tests.helpers import assert_same_rows, duck, movies_table, ratings_table, rows_of
 
 
 def lines_at(spark, points, targets, radius):
@@ -88,6 +89,23 @@ def test_one_observation_has_no_band(spark):
     )[["fitted", "lower"]].fillna(-1).values.tolist() == [[4, -1]]
 
 
+@pytest.mark.parametrize("single_ratings", [False, True])
+def test_the_year_band_equals_a_dense_fit_on_a_row_per_rating(spark, single_ratings):
+    generator = np.random.default_rng(3)
+    x = generator.triangular(0, 45, 60, 1500).round()
+    ratings = 3 + np.sin(x / 9) + generator.normal(size=len(x))
+    band = year_spline(
+        ratings_table(spark, [(1, int(movie), rating) for movie, rating in zip(x, ratings)]),
+        movies_table(spark, [(movie, f"Title ({1950 + movie})", "") for movie in range(61)]),
+        n_knots=7,
+        **({"single_ratings": True} if single_ratings else {}),
+    ).toPandas()
+    y = ratings if single_ratings else np.array([ratings[x == year].mean() for year in x])
+    fitted, std_error = spline_on_every_observation(x, y, 7)
+    assert band.fitted_rating.to_numpy() == pytest.approx(fitted, abs=5e-3)
+    assert band.std_error.to_numpy() == pytest.approx(std_error, rel=1e-2)
+
+
 def test_the_year_band_covers_every_rated_year(spark, odd_dir, empty_dir):
     rows = exploration.year_trend_band(spark, odd_dir).collect()
     assert_same_rows(
