@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.functions.formulas import double
 from starfit.models.recipes import TERM_KEYS
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, crowded_keys
 from starfit.operators.ratings import usable
 from starfit.sources.scratch import literal_table
 from starfit.sources.store import Store, Version
@@ -58,6 +58,14 @@ class AdditiveModel:
         """`explain` for just the usable rows that get a prediction."""
         return self.explain(usable(test)).where("prediction IS NOT NULL")
 
+    def for_streams(self) -> AdditiveModel:
+        """The same model, able to score a stream. Its keys cannot be counted, so training tells which are crowded."""
+        effects = {term: lookup.expecting(f"{term}_n") for term, lookup in self.effects.items()}
+        catalogue = self.catalogue and self.catalogue.one_to_one()
+        if self.catalogue and "movie" in effects:
+            catalogue = replace(self.catalogue, crowded=crowded_keys(effects["movie"].table, ["movie_id"], "movie_n"))
+        return replace(self, effects=effects, catalogue=catalogue)
+
     def parameters(self) -> DataFrame:
         """One row per term and group, and one for mu."""
         mean = literal_table(

@@ -2,50 +2,66 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starfit.sources.scratch import checkpoint, literal_table
-from starfit.sources.store import Store
+from starfit.sources.scratch import literal_table
+from starfit.sources.store import Store, Version
+
+
+class Layer(NamedTuple):
+    folder: str
+    n_rows: int
 
 
 class KeyedTable:
     """Upserts on top of a `Store`. Keys must not be null. A table that was never written to is empty.
 
-    An upsert is a version that holds just its own rows, and a reader lays these over the last complete
-    version. After `max_pending` such versions, the next upsert writes a complete one again.
+    The table is a stack of layers, and newer rows hide older ones. An upsert adds a layer of just its own rows,
+    and merges it with those below that are not at least twice as large. So there are only logarithmically many
+    layers, and a large one is rewritten only once changes of half its size have gathered above it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_pending: int = 8):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.store = Store(spark, path)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
-        self.max_pending = max_pending
 
     def read(self) -> DataFrame:
-        return self._flatten(self._layers() or [literal_table(self.store.spark, [], self.schema)])
+        layers = list(map(self._read, self._layers()))
+        return self._flatten(layers or [literal_table(self.store.spark, [], self.schema)])
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace `rows`, which hold each key at most once, in one atomic step."""
-        rows, layers = rows.select(*self.columns), self._layers()
-        compact = len(layers) > self.max_pending
-        with self.store.draft(complete=compact or not layers, **notes) as draft:
-            draft.write("rows", self._flatten([checkpoint(rows, columnar=True), *layers]) if compact else rows)
-
-    def _layers(self) -> list[DataFrame]:
-        """Newest first, down to the last complete version."""
-        layers = []
-        for version in self.store.versions():
-            layers.append(version.read("rows"))
-            if version.notes["complete"]:
-                break
-        return layers
+        below = self._layers()
+        with self.store.draft(**notes) as draft:
+            top = self._write(draft, "rows", rows.to(StructType.fromDDL(self.schema)))
+            merging = [top]
+            while below and below[0].n_rows < 2 * sum(layer.n_rows for layer in merging):
+                merging.append(below.pop(0))
+            if len(merging) > 1:
+                top = self._write(draft, "merged", self._flatten(list(map(self._read, merging))))
+            draft.notes["layers"] = [top, *below] if top.n_rows else below
+
+    def _layers(self) -> list[Layer]:
+        """Newest first."""
+        latest = self.store.latest()
+        return [Layer(*layer) for layer in latest.notes["layers"]] if latest else []
+
+    def _read(self, layer: Layer) -> DataFrame:
+        return self.store.spark.read.schema(self.schema).parquet(f"{self.store.path}/{layer.folder}")
+
+    def _write(self, draft: Version, name: str, rows: DataFrame) -> Layer:
+        written = Observation()
+        draft.write(name, rows.observe(written, F.count("*").alias("n_rows")))
+        return Layer(f"{posixpath.basename(draft.path)}/{name}", written.get["n_rows"])
 
     def _flatten(self, layers: list[DataFrame]) -> DataFrame:
         *pending, base = layers

@@ -56,10 +56,11 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = _Files(spark, self.path)
+        self._known: list[int] | None = None
 
     def versions(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in reversed(self._numbers()):
             text = self._files.read(f"{self._folder(number)}/{_MANIFEST}")
             if text is not None:
                 yield Version(self.spark, self._folder(number), **json.loads(text))
@@ -88,7 +89,7 @@ class Store:
     @contextmanager
     def draft(self, **notes: Any) -> Iterator[Version]:
         """A new version to write to. Readers see it only once the block has ended without an error."""
-        version = Version(self.spark, self._folder(max(self._numbers(), default=0) + 1), notes)
+        version = Version(self.spark, self._folder(_after(self._numbers())), notes)
         yield version
         manifest = {"id": version.id, "notes": version.notes, "schemas": version.schemas}
         self._files.publish(f"{version.path}/{_MANIFEST}", json.dumps(manifest, indent=1))
@@ -97,7 +98,12 @@ class Store:
         return f"{self.path}/v{number:06d}"
 
     def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self._files.names(self.path) if re.fullmatch(r"v\d+", name)]
+        """The numbers in use, ascending. The folder is listed once; later versions are found by counting on."""
+        if self._known is None:
+            self._known = sorted(int(name[1:]) for name in self._files.names(self.path) if re.fullmatch(r"v\d+", name))
+        while self._files.exists(self._folder(_after(self._known))):
+            self._known.append(_after(self._known))
+        return self._known
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -112,6 +118,11 @@ def load_table(spark: SparkSession, path: str, name: str = "rows") -> DataFrame:
     return Store(spark, path).current().read(name)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, on any file system that Hadoop can reach."""
+    return _Files(spark, path).exists(path)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file under `path` is added, removed or modified. No file is opened."""
     files = spark.read.format("binaryFile").load(path)
@@ -119,20 +130,27 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return files.agg(F.expr(summary)).first()[0]
 
 
+def _after(numbers: list[int]) -> int:
+    return numbers[-1] + 1 if numbers else 1
+
+
 class _Files:
-    """The three file operations that a store needs besides reading and writing DataFrames."""
+    """The file operations that a store needs besides reading and writing DataFrames."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
-        if not self._system.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 
     def read(self, file: str) -> str | None:
-        if not self._system.exists(self._path(file)):
+        if not self.exists(file):
             return None
         stream = self._system.open(self._path(file))
         try:

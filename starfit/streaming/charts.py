@@ -38,7 +38,7 @@ def start_weekly_charts(
         )
         return describe_few(top_per_group(contenders, "week_index", _CHART_ORDER, k), movies, "title")
 
-    return start(upsert_batches(totals, table, changes), output, pace)
+    return start(spark, upsert_batches(totals, table, changes), output, pace)
 
 
 def weekly_charts(spark: SparkSession, output: str) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starfit.functions.formulas import double, shrunken_mean
 from starfit.models.additive import AdditiveModel
 from starfit.models.recipes import DEFAULT_PENALTY, MOVIE_USER, check_penalty
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import attach
 from starfit.operators.ratings import usable
 from starfit.sources.keyed import KeyedTable
+from starfit.sources.store import Store
 from starfit.streaming.runner import Pace, arriving_ratings, start, upsert_batches
 
 _MOVIE_TOTALS = "movie_id BIGINT, n_ratings BIGINT, rating_sum DOUBLE, last_rated_at BIGINT"
-_USER_EFFECTS = "user_id BIGINT, n_history BIGINT, n_streamed BIGINT, streamed_sum DOUBLE, effect DOUBLE"
+_USER_EFFECTS = "user_id BIGINT, n_history BIGINT, n_streamed BIGINT, effect DOUBLE"
 
 
 def start_movie_effects(spark: SparkSession, arrivals: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -23,7 +24,7 @@ def start_movie_effects(spark: SparkSession, arrivals: str, output: str, pace: P
     totals = usable(arriving_ratings(spark, arrivals, pace)).groupBy("movie_id").agg(
         F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS rating_sum"), F.expr("max(rated_at) AS last_rated_at")
     )
-    return start(upsert_batches(totals, _movie_table(spark, output), lambda changed: changed), output, pace)
+    return start(spark, upsert_batches(totals, _movie_table(spark, output), lambda changed: changed), output, pace)
 
 
 def current_movie_effects(spark: SparkSession, output: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
@@ -44,33 +45,36 @@ def start_user_effects(model: AdditiveModel, arrivals: str, output: str, pace: P
     """Continue a movie and user model's user effects with arriving ratings; mu and movie effects stay fixed.
 
     Ratings of movies that the model does not know are ignored. Resume with the same model.
+
+    Each user's sums live in the stream's state. The model's users enter it once, as a second source that has all
+    its rows in the first batch, so that later batches touch only the users whom they concern.
     """
     if set(model.effects) != set(MOVIE_USER):
         raise ValueError("User effects can only be continued for a movie and user model.")
-    table, penalty = _user_table(model.spark, output), double(model.penalties["user"])
-    history = model.effects["user"].table.selectExpr(
-        "user_id", "user_n AS n_history", f"user_effect * (user_n + {penalty}) AS history_sum"
+    spark, penalty = model.spark, double(model.penalties["user"])
+    history, store = model.effects["user"].table, Store(spark, f"{output}/history")
+    history = history.selectExpr("user_id", "user_n AS n_history", f"user_effect * (user_n + {penalty}) AS residual")
+    if store.latest() is None:
+        with store.draft() as draft:
+            draft.write("rows", history)
+    earlier = spark.readStream.schema(history.schema).parquet(f"{store.current().path}/rows")
+
+    movies = model.for_streams().effects["movie"]
+    arrived = attach(usable(arriving_ratings(spark, arrivals, pace)), movies, how="inner").selectExpr(
+        "user_id", "0L AS n_history", f"rating - {double(model.mean.mu)} - movie_effect AS residual", "1L AS n_streamed"
     )
-
-    def changes(batch: DataFrame) -> DataFrame:
-        added = attach(usable(batch), model.effects["movie"], how="inner").groupBy("user_id").agg(
-            F.expr("count(*) AS n_streamed"),
-            F.expr(f"sum(rating - {double(model.mean.mu)} - movie_effect) AS streamed_sum"),
-        )
-        touched = Lookup.of(added, "user_id").one_to_one()
-        earlier = history.unionByName(table.read().select(*added.columns), allowMissingColumns=True)
-        parts = attach(earlier, touched.select(), how="left_semi").unionByName(touched.table, allowMissingColumns=True)
-        return parts.fillna(0).groupBy("user_id").agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in ("n_history", "n_streamed", "streamed_sum")),
-            F.expr(f"sum(history_sum + streamed_sum) / (sum(n_history + n_streamed) + {penalty}) AS effect"),
-        )
-
-    return start(upsert_batches(arriving_ratings(model.spark, arrivals, pace), table, changes), output, pace)
+    users = arrived.unionByName(earlier.selectExpr("*", "0L AS n_streamed")).groupBy("user_id").agg(
+        F.expr("sum(n_history) AS n_history"),
+        F.expr("sum(n_streamed) AS n_streamed"),
+        F.expr(f"sum(residual) / (sum(n_history) + sum(n_streamed) + {penalty}) AS effect"),
+    )
+    writer = upsert_batches(users, _user_table(spark, output), lambda changed: changed.where("n_streamed > 0"))
+    return start(spark, writer, output, pace)
 
 
 def current_user_effects(spark: SparkSession, output: str) -> DataFrame:
     """The users with a streamed rating, as of the last batch."""
-    return _user_table(spark, output).read().drop("streamed_sum")
+    return _user_table(spark, output).read()
 
 
 def _movie_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -15,7 +15,7 @@ def start_ingest(spark: SparkSession, arrivals: str, output: str, pace: Pace = P
     """Append each line of the text files in `arrivals`, exactly once, to the typed table or the quarantine."""
     routed = _routed(arriving_lines(spark, arrivals, pace))
     writer = routed.writeStream.format("parquet").partitionBy(DESTINATION).option("path", f"{output}/lines")
-    return start(writer, output, pace)
+    return start(spark, writer, output, pace)
 
 
 def ingested_lines(spark: SparkSession, output: str) -> RoutedLines:

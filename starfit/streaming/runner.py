@@ -12,10 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from starfit.session import default_setting
 from starfit.sources import schemas
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.store import Store
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,9 +42,18 @@ def arriving_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return _reader(spark, schemas.LINES, pace).text(path)
 
 
-def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
+    """Start or resume a job.
+
+    Totals are kept for every movie or user without a time limit, which would outgrow the executors' heaps. So
+    state goes to RocksDB, unless the session names another store. A resumed job keeps the store that it had.
+    """
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    with (
+        default_setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        default_setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
 def once_per_batch(stream: DataFrame, store: Store, commit: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -12,8 +12,8 @@ from starfit.operators.ratings import usable
 from starfit.sources import schemas
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.scratch import literal_table
-from starfit.sources.store import Store
-from starfit.streaming.runner import Pace, arriving_ratings, once_per_batch, start, upsert_batches
+from starfit.sources.store import exists
+from starfit.streaming.runner import Pace, arriving_ratings, start, upsert_batches
 
 _DAILY_SUMS = "day_index BIGINT, n_total BIGINT, n_scored BIGINT, error_sum DOUBLE, squared_sum DOUBLE"
 
@@ -22,20 +22,14 @@ def start_scoring(
     spark: SparkSession, model_folder: str, arrivals: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Append every arriving row with its prediction from the model that is stored when the stream starts."""
-    model, store = AdditiveModel.load(spark, model_folder), Store(spark, f"{output}/predictions")
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with store.draft(batch_id=batch_id) as version:
-            version.write("rows", model.predict(batch))
-
-    return start(once_per_batch(arriving_ratings(spark, arrivals, pace), store, append), output, pace)
+    scored = AdditiveModel.load(spark, model_folder).for_streams().predict(arriving_ratings(spark, arrivals, pace))
+    return start(spark, scored.writeStream.format("parquet").option("path", f"{output}/predictions"), output, pace)
 
 
 def scored_ratings(spark: SparkSession, output: str) -> DataFrame:
-    store = Store(spark, f"{output}/predictions")
-    if store.latest() is None:
-        return literal_table(spark, [], f"{schemas.RATINGS}, prediction DOUBLE")
-    return store.read_all("rows")
+    """What has been committed so far. The sink's own log hides the files of unfinished batches."""
+    folder, schema = f"{output}/predictions", f"{schemas.RATINGS}, prediction DOUBLE"
+    return spark.read.schema(schema).parquet(folder) if exists(spark, folder) else literal_table(spark, [], schema)
 
 
 def start_error_monitor(model: AdditiveModel, arrivals: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -55,7 +49,8 @@ def start_error_monitor(model: AdditiveModel, arrivals: str, output: str, pace:
         days = parts.groupBy("day_index").agg(*sums, F.expr("bool_or(touched) AS touched"))
         return days.where("touched").drop("touched")
 
-    return start(upsert_batches(arriving_ratings(model.spark, arrivals, pace), table, changes), output, pace)
+    writer = upsert_batches(arriving_ratings(model.spark, arrivals, pace), table, changes)
+    return start(model.spark, writer, output, pace)
 
 
 def daily_errors(spark: SparkSession, output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,10 +11,10 @@ from starfit.models.fitting import fit_model, fit_movie_user
 from starfit.models.recipes import FOUR_TERMS, sequential
 from starfit.queries import streams_sql
 from starfit.sources.dataset import Dataset
-from starfit.sources.store import Store
+from starfit.sources.store import Store, _Files
 from starfit.streaming import charts, effects, ingest, scoring
 from starfit.streaming.runner import Pace
-from tests.helpers import assert_same_rows, duck, failing_commits
+from tests.helpers import assert_same_rows, duck, failing_commits, ratings_table
 from tests.samples import odd_tables, write_table
 
 FILE_BY_FILE = Pace(max_files=1)
@@ -78,7 +79,7 @@ def test_user_effects(spark, odd_dir, stream, any_limits):
     assert_equals_sql(effects.current_user_effects(spark, output), odd_dir, streams_sql.STREAM_USER_EFFECTS)
 
 
-def test_scoring(spark, odd_dir, stream, tmp_path):
+def test_scoring(spark, odd_dir, stream, tmp_path, any_limits):
     data, model = Dataset(spark, odd_dir), str(tmp_path / "model")
     fit_model(data.ratings, sequential(FOUR_TERMS), data.movies).save(model)
     output = stream("new_ratings", lambda *paths: scoring.start_scoring(spark, model, *paths, FILE_BY_FILE))
@@ -98,6 +99,24 @@ def test_weekly_charts(spark, odd_dir, stream):
     assert_equals_sql(charts.weekly_charts(spark, output), odd_dir, top_two)
 
 
+def test_a_batch_costs_what_it_changes(spark, tmp_path):
+    arrivals, output, n_batches = tmp_path / "arrivals", tmp_path / "output", 12
+    arrivals.mkdir()
+    for user in range(n_batches):
+        write_table(arrivals / f"{user}.parquet", "new_ratings", [(user, 1, 4.0, None)] * 2)
+    model = fit_movie_user(ratings_table(spark, [(user, 1, 3.0) for user in range(1000)]))
+    with patch.object(_Files, "names", autospec=True, side_effect=_Files.names) as listings:
+        query = effects.start_user_effects(model, str(arrivals), str(output), FILE_BY_FILE)
+        query.awaitTermination()
+
+    assert [batch.numInputRows for batch in query.recentProgress] == [1002] + [2] * (n_batches - 1)
+    states = [batch.stateOperators[0] for batch in query.recentProgress[1:]]
+    assert all(state.numRowsUpdated == 1 and "rocksdbGetCount" in state.customMetrics for state in states)
+    assert listings.call_count == 2
+    assert len(Store(spark, f"{output}/users").current().notes["layers"]) <= 3
+    assert effects.current_user_effects(spark, str(output)).count() == n_batches
+
+
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
     with Store(spark, f"{tmp_path}/movies").draft(batch_id=3):
         pass
