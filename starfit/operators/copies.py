@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfit.operators.lookup import Lookup, attach
 from starfit.session import task_rows
 from starfit.sources.scratch import checkpoint_with_totals
 
@@ -29,8 +30,20 @@ def repeat_rows(rows: DataFrame, copies: str, name: str = "copy") -> DataFrame:
 
 
 def number_copies(rows: DataFrame, name: str = "copy") -> DataFrame:
-    """Make every row unique by numbering its copies. The result does not depend on the input's layout."""
-    return repeat_rows(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies")), "_copies", name)
+    """Make every row unique by numbering its copies. The result does not depend on the input's layout.
+
+    Copies are usually rare. Then only hashes are shuffled to find them, and the other rows stay where they are.
+    """
+
+    def numbered(some: DataFrame) -> DataFrame:
+        return repeat_rows(some.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies")), "_copies", name)
+
+    hashed = rows.selectExpr("*", f"{row_hash(rows.columns)} AS _hash")
+    repeated = Lookup.of(hashed.groupBy("_hash").count().where("count > 1").drop("count"), "_hash")
+    if not repeated.is_small:
+        return numbered(rows)
+    singles = attach(hashed, repeated, how="left_anti").selectExpr(*rows.columns, f"1L AS {name}")
+    return singles.union(numbered(attach(hashed, repeated, how="left_semi")))
 
 
 def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -43,8 +56,14 @@ def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     return repeat_rows(counted.where("NOT _other").drop("_other"), "_copies", "_copy").drop("_copy")
 
 
+def row_hash(columns: list[str]) -> str:
+    """SQL for a hash of the columns. Spark's hashes skip nulls, so where they stand is hashed too."""
+    return f"xxhash64({', '.join(f'{column}, isnull({column})' for column in columns)})"
+
+
 def multiset_digest(columns: list[str]) -> str:
-    """SQL aggregate that is equal for two tables holding the same rows equally often, in any order."""
-    # A hash skips nulls, so where they stand is hashed too.
-    row_hash = f"xxhash64({', '.join(f'{column}, isnull({column})' for column in columns)})"
-    return f"concat_ws(':', count(*), sum(CAST({row_hash} AS DECIMAL(28, 0))))"
+    """SQL aggregate that is equal for two tables holding the same rows equally often, in any order.
+
+    The digests of a table's parts add up to its own.
+    """
+    return f"coalesce(sum(CAST({row_hash(columns)} AS DECIMAL(28, 0))), 0)"

@@ -8,6 +8,7 @@ from itertools import accumulate
 from math import ceil, floor
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from starfit.operators.ranking import running_total
 from starfit.session import task_rows
@@ -17,13 +18,12 @@ _MAX_FETCHED_VALUES = 20_000
 
 
 class Histogram:
-    """How many rows hold each distinct value of some non-null columns."""
+    """How many rows hold each distinct value of some non-null columns. A row counts as `weight` rows."""
 
-    def __init__(self, rows: DataFrame, *columns: str):
+    def __init__(self, rows: DataFrame, *columns: str, weight: str = "1"):
         self.columns = columns
-        self.counts, totals = checkpoint_with_totals(
-            rows.groupBy(*columns).count().toDF(*columns, "n"), n_values="count(*)", n_rows="coalesce(sum(n), 0)"
-        )
+        counts = rows.groupBy(*columns).agg(F.expr(f"sum({weight}) AS n")).where("n > 0")
+        self.counts, totals = checkpoint_with_totals(counts, n_values="count(*)", n_rows="coalesce(sum(n), 0)")
         self.n_values: int = totals["n_values"]
         self.n_rows: int = totals["n_rows"]
 

@@ -10,7 +10,7 @@ from itertools import accumulate
 from math import ceil, isclose
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starfit.functions.formulas import double, pick
@@ -19,6 +19,7 @@ from starfit.operators.lookup import Lookup, attach
 from starfit.operators.quantiles import Histogram
 from starfit.operators.ranking import number_rows
 from starfit.session import together
+from starfit.sources.scratch import checkpoint
 
 # A ticket is a pseudo-random integer of this many bits; a draw takes the rows with the lowest ones.
 TICKET_BITS = 60
@@ -57,17 +58,31 @@ def strata(rows: DataFrame, quotas: Mapping[str, float], target: str = "rating")
     )
 
 
+def ticket_counts(rows: DataFrame, tickets: Sequence[str], target: str = "rating") -> DataFrame:
+    """The number `n` of rows by the name of a `ticket` column, its `bucket` and the target, all in one pass."""
+    buckets = ", ".join(f"'{ticket}', {_bucket_of(ticket)}" for ticket in tickets)
+    stacked = rows.selectExpr(f"stack({len(tickets)}, {buckets}) AS (ticket, bucket)", target)
+    return stacked.groupBy(*stacked.columns).agg(F.expr("count(*) AS n"))
+
+
 def stratified_draw(
-    rows: DataFrame, share: float, ticket: str, tie_breaks: Sequence[str] = (), target: str = "rating"
+    rows: DataFrame,
+    share: float,
+    ticket: str,
+    tie_breaks: Sequence[str] = (),
+    target: str = "rating",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add `stratum` and `drawn`, which is true for exactly ceil(share * size) rows of each stratum.
 
     Those are the stratum's first rows by the `ticket` column and then the SQL `tie_breaks`. The rows are not
     sorted to find them. Counts per range of tickets show in which range each quota runs out, and only that
     range is searched for the last ticket drawn. `rows` is scanned several times, so it should be stored.
+    One scan is saved by `counts` that add up to the rows' `ticket_counts`.
     """
     fraction = exact_share(share)
-    histogram = Histogram(rows.selectExpr(target, f"{_bucket_of(ticket)} AS bucket"), target, "bucket")
+    counts = ticket_counts(rows, [ticket], target) if counts is None else counts
+    histogram = Histogram(counts.where(f"ticket = '{ticket}'"), target, "bucket", weight="n")
     with_stratum = ("*", f"{stratum_of(target, quartile_breaks(histogram))} AS stratum")
     rows = rows.selectExpr(*with_stratum)
     cuts = _find_cuts(rows, histogram.counts.selectExpr(*with_stratum), fraction, ticket)
@@ -107,29 +122,32 @@ def stable_split(rows: DataFrame, shares: Mapping[str, float], seed: int, keys:
     return rows.selectExpr("*", f"{pick(shares, index)} AS set_name")
 
 
-def unknown_keys(candidates: DataFrame, training: DataFrame, key: str) -> DataFrame:
-    """The distinct values of `key`, null among them, that candidates have and `training` lacks."""
-    sides = candidates.selectExpr(key, "false AS known").unionByName(training.selectExpr(key, "true AS known"))
-    return sides.groupBy(key).agg(F.expr("bool_or(known) AS known")).where("NOT known").select(key)
+def by_each_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group the rows by each of the keys in turn, in one scan. `_key` is the number of the key; the others are null."""
+    turns = rows.selectExpr("*", f"explode(sequence(0, {len(keys) - 1})) AS _key")
+    return turns.groupBy("_key", *(F.expr(f"IF(_key = {i}, {key}, NULL) AS {key}") for i, key in enumerate(keys)))
 
 
-def mark_covered(candidates: DataFrame, training: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `covered`: whether each of the candidate's keys occurs in `training`, not necessarily together.
+def mark_covered(rows: DataFrame, candidate: str, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `candidate` column is true, with `covered` in its place: whether each of their keys occurs
+    in the other rows, not necessarily together. Null is a key like any other.
 
-    The candidates are joined to the keys that training lacks, which are far fewer than those it has.
+    The candidates are joined to the keys that the others lack, which are far fewer than those they have.
     """
+    lacking = checkpoint(by_each_key(rows, keys).agg(F.expr(f"bool_and({candidate}) AS _unknown")).where("_unknown"))
 
-    def unknown(key: str) -> Lookup:
-        return Lookup.of(unknown_keys(candidates, training, key).selectExpr(key, f"true AS _unknown_{key}"), key)
+    def unknown(number: int, key: str) -> Lookup:
+        return Lookup.of_stored(lacking.where(f"_key = {number}").selectExpr(key, f"_unknown AS _unknown_{key}"), key)
 
-    lookups = together(candidates.sparkSession, *(partial(unknown, key) for key in keys))
-    covered = " AND ".join(f"_unknown_{key} IS NULL" for key in keys)
+    lookups = together(rows.sparkSession, *(partial(unknown, *key) for key in enumerate(keys)))
+    candidates, covered = rows.where(candidate).drop(candidate), " AND ".join(f"_unknown_{k} IS NULL" for k in keys)
     return attach(candidates, *lookups).selectExpr(*candidates.columns, f"{covered} AS covered")
 
 
 def covered_holdout(training: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Both tables with `set_name`. Candidates that a model could not score are `moved` into training."""
-    judged = mark_covered(candidates, training, keys).selectExpr(
+    both = candidates.selectExpr("*", "true AS _offered").unionByName(training.selectExpr("*", "false AS _offered"))
+    judged = mark_covered(both, "_offered", keys).selectExpr(
         *candidates.columns, "IF(covered, 'holdout', 'train') AS set_name", "NOT covered AS moved"
     )
     return training.selectExpr("*", "'train' AS set_name", "false AS moved").unionByName(judged)

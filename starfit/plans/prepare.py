@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starfit.models.additive import Mean
 from starfit.models.leaderboard import RatingSets
 from starfit.operators.copies import multiset_digest
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.ratings import MOVIE_ATTRIBUTES
-from starfit.operators.splits import TICKET_BITS, exact_share, mark_covered, stratified_draw, unknown_keys
+from starfit.operators.splits import TICKET_BITS, by_each_key, exact_share, mark_covered, stratified_draw, ticket_counts
 from starfit.plans.ingest import ingest_movies, ingest_ratings
 from starfit.session import together
 from starfit.sources.schemas import RATING_COLUMNS
-from starfit.sources.scratch import checkpoint, checkpoint_with_totals
+from starfit.sources.scratch import checkpoint, checkpoint_with_totals, scratch_scope
 from starfit.sources.store import Store, Version
 
 _COLUMNS = [*RATING_COLUMNS, *MOVIE_ATTRIBUTES]
@@ -77,13 +79,13 @@ def prepare_sets(
     if version is None:
         joined = attach(ratings.typed, Lookup.of_stored(movies.typed, "movie_id"))
         assigned, digest = assign_sets(joined, split)
-        with store.draft(**origin) as version:
+        with scratch_scope(spark), store.draft(**origin) as version:
             version.write("ratings", assigned, partition_by="set_name")
             version.notes["train_mean"] = asdict(_verify(version.read("ratings"), digest))
     return PreparedSets(version)
 
 
-def assign_sets(joined: DataFrame, split: Split) -> tuple[DataFrame, str]:
+def assign_sets(joined: DataFrame, split: Split) -> tuple[DataFrame, Decimal]:
     """The enriched ratings with their `set_name`, and a digest of them as they came in.
 
     The first draw picks hold-out candidates. Those whose user or movie would be unknown without them go
@@ -97,14 +99,16 @@ def assign_sets(joined: DataFrame, split: Split) -> tuple[DataFrame, str]:
         joined.selectExpr(*_COLUMNS, *tickets), columnar=True, digest=multiset_digest(_COLUMNS)
     )
 
-    def draw(source: DataFrame, share: float, ticket: str) -> DataFrame:
+    def draw(source: DataFrame, counts: DataFrame, share: float, ticket: str) -> DataFrame:
         tie_breaks = (_row_digest(seeds[ticket]), "rating", "title", "genres")
-        return stratified_draw(source, share, ticket, tie_breaks).drop("stratum")
-
-    first = draw(rows, split.holdout_share, "_holdout_ticket")
-    undrawn = first.where("NOT drawn").drop("drawn")
-    candidates = checkpoint(mark_covered(first.where("drawn").drop("drawn"), undrawn, _COVERED_KEYS), columnar=True)
-    second = draw(undrawn.union(candidates.where("NOT covered").drop("covered")), split.test_share, "_test_ticket")
+        return stratified_draw(source, share, ticket, tie_breaks, counts=counts).drop("stratum")
+
+    of_all = checkpoint(ticket_counts(rows, list(seeds)))
+    first = draw(rows, of_all, split.holdout_share, "_holdout_ticket")
+    candidates = checkpoint(mark_covered(first, "drawn", _COVERED_KEYS), columnar=True)
+    rest = first.where("NOT drawn").drop("drawn").union(candidates.where("NOT covered").drop("covered"))
+    held_out = ticket_counts(candidates.where("covered"), ["_test_ticket"]).withColumn("n", -F.col("n"))
+    second = draw(rest, of_all.union(held_out), split.test_share, "_test_ticket")
     development = second.selectExpr(*_COLUMNS, "IF(drawn, 'test', 'train') AS set_name")
     return development.union(candidates.where("covered").selectExpr(*_COLUMNS, "'holdout'")), totals["digest"]
 
@@ -115,17 +119,18 @@ def _row_digest(seed: int) -> str:
     return f"md5(concat_ws('|', '{int(seed)}', string(user_id), string(movie_id), {half_stars}, string(rated_at)))"
 
 
-def _verify(stored: DataFrame, digest: str) -> Mean:
-    """Check the sets as they were written, and return the training mean."""
-    holdout, rest = stored.where("set_name = 'holdout'"), stored.where("set_name != 'holdout'")
-    in_train = "IF(set_name = 'train', rating, NULL)"
-    (stored_digest, *mean), *covered = together(
-        stored.sparkSession,
-        stored.selectExpr(multiset_digest(_COLUMNS), f"avg({in_train})", f"count({in_train})").first,
-        *(unknown_keys(holdout, rest, key).isEmpty for key in _COVERED_KEYS),
+def _verify(stored: DataFrame, digest: Decimal) -> Mean:
+    """Check the sets as they were written, in one pass, and return the training mean."""
+    by_key = by_each_key(stored, _COVERED_KEYS).agg(
+        F.expr("bool_and(set_name = 'holdout') AS unknown"),
+        F.expr(f"{multiset_digest(_COLUMNS)} AS digest"),
+        F.expr("sum(IF(set_name = 'train', rating, 0)) AS total"),
+        F.expr("count_if(set_name = 'train') AS n"),
     )
+    once = (f"coalesce(sum({name}) FILTER (WHERE _key = 0), 0)" for name in ("digest", "total", "n"))
+    n_unknown, stored_digest, total, n = by_key.selectExpr("count_if(unknown)", *once).first()
     if stored_digest != digest:
         raise RuntimeError("The three sets together differ from the joined ratings.")
-    if not all(covered):
+    if n_unknown:
         raise RuntimeError("The hold-out has a user or movie that occurs nowhere else.")
-    return Mean(*mean)
+    return Mean(total / n if n else None, n)
