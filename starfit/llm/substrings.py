@@ -20,6 +20,7 @@ from starfit.llm.columns import cut_out, document_id, let, text_key, total, whol
 from starfit.llm.tables import join_totals, stored, stored_result
 
 _GEAR_BITS = 16
+_BARRED = 2 << _GEAR_BITS
 _SLICE_BYTES = 1 << 20
 _CHUNKS = "owner BIGINT, text_key BIGINT, start INT, end INT, digest BIGINT, again BOOLEAN"
 _NO_SPANS = "CAST(array() AS ARRAY<STRUCT<start: INT, end: INT>>)"
@@ -138,18 +139,24 @@ def _chunk(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Record
 
 
 def _local_minima(data: np.ndarray, barred: np.ndarray, radius: int) -> np.ndarray:
-    """The positions whose cost is below all others within `radius`.
+    """The positions whose cost is the lowest within `radius`.
 
     The cost of a cut is the gear hash of the bytes before it, and more if it does not follow white space.
     """
     within_word = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
     cost = np.zeros(len(data), np.int32)
     cost[1:] = (gear_hashes(data) + (within_word.astype(np.int32) << _GEAR_BITS))[:-1]
-    cost[barred] = 2 << _GEAR_BITS
+    cost[barred] = _BARRED
 
     lowest, width = cost, 1
     while width < radius:
         step = min(width, radius - width)
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
     middle = cost[radius : len(cost) - radius]
-    return radius + np.flatnonzero((middle < lowest[: len(middle)]) & (middle < lowest[radius + 1 :]))
+    nearby = np.minimum(lowest[: len(middle)], lowest[radius + 1 :])
+    minima = radius + np.flatnonzero(middle <= np.minimum(nearby, _BARRED - 1))
+
+    # Where a short string is repeated over and over, its minima tie. Evenly spaced ones then give equal chunks.
+    gaps, number = np.diff(minima, prepend=-radius), np.arange(len(minima))
+    place_among_ties = number - np.maximum.accumulate(number * (gaps > radius))
+    return minima[place_among_ties % (radius // gaps + 1) == 0]

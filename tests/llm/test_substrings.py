@@ -34,7 +34,8 @@ def test_chunks_tile_each_text_and_resist_insertions(spark):
     assert ["".join(pieces) for pieces in found] == texts
     assert found == chunk_texts(spark, texts[::-1], 1)[::-1]
     assert len(found[0]) > 300 and len(set(found[1]) - set(found[0])) <= 6
-    assert len(found[2]) > 100 and len(found[3]) + len(found[4]) < 10
+    assert len(found[2]) > 100
+    assert all(len(set(pieces)) < 6 < len(pieces) < len(text) / 20 for pieces, text in zip(found[3:5], texts[3:5]))
 
 
 def test_later_copies_of_passages_go_and_clean_texts_stay(spark):
