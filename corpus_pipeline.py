@@ -6,6 +6,7 @@ pass through to the last stage, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from starfit.llm.credentials import redact_secrets
 from starfit.llm.jaccard import JaccardJoin
 from starfit.llm.mixing import cyclic_weights, mix_sources
-from starfit.llm.packing import pack
+from starfit.llm.packing import pack, sequences
 from starfit.llm.queries import CONTEXT_TOKENS, END_ID, SOURCE_WEIGHTS, TOKENIZER, piece_manifest, training_labels
 from starfit.llm.tables import read_table, stored_result
 from starfit.llm.tokens import Vocabulary
 from starfit.llm.toxicity import fit_toxicity
+from starfit.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences that each mirror the mix. A repeated document is packed each time."""
-    return piece_manifest(pack(docs, Vocabulary.load(TOKENIZER), END_ID, CONTEXT_TOKENS))
+    return piece_manifest(pack(docs, Vocabulary.load(TOKENIZER), END_ID, CONTEXT_TOKENS), "ids")
 
 
 STAGES = [
@@ -65,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return stored_result(spark, apply_stages)
+
+
+def main() -> None:
+    """Run the pipeline and write its training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    sequences(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -122,8 +122,7 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "labels").where(f"NOT {_HELD_OUT}")
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
-    )
+def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
+    """Where packed pieces come from and go, a checksum of their ids, and any `more` of their columns."""
+    place = ("doc_tokens", "sequence_id", "offset", "source")
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place, *more)
