@@ -5,9 +5,9 @@ can be estimated without any clean example: it is the loss on the mixture less t
 A flexible model can push that estimate below zero by memorising the confirmed examples, so it is kept
 non-negative.
 
-The model is logistic. Its terms are words and word beginnings, each at two levels of density, and they can only
-raise a score. Spark draws the samples, chooses the terms and scores the corpus; only the samples' values for the
-chosen terms are gathered for the fit.
+The model is logistic and reads a text in overlapping windows; a text is as toxic as its worst window. Its terms are
+words and word beginnings, used once or twice in a window, and they can only raise a score. Spark draws the samples,
+chooses the terms and scores the corpus; only the samples' uses of the chosen terms are gathered for the fit.
 """
 
 from __future__ import annotations
@@ -24,7 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.arrays import as_lists, bounds_of, flat_lists, hash_strings, owners_of, split_words, text_slices
+from starfit.llm.arrays import (
+    as_lists,
+    bounds_of,
+    changes,
+    flat_lists,
+    hash_strings,
+    owners_of,
+    split_words,
+    text_slices,
+)
 from starfit.llm.columns import document_id, text_key, whole_text
 from starfit.llm.tables import agreed_labels, join_totals, stored
 from starfit.sources.scratch import checkpoint_with_totals, scratch_scope
@@ -32,8 +41,8 @@ from starfit.sources.scratch import checkpoint_with_totals, scratch_scope
 THRESHOLD = 0.7
 _SLICE_BYTES = 2 << 20
 
-# A term's first level is full with one use in this many words, or in a shorter text, and its second with two.
-_SPAN_WORDS = 200
+# A window starts after every so many words and is twice as long.
+_STRIDE = 100
 _LEVELS = 2
 _BEGINNINGS = (4, 5, 6, 7)
 
@@ -46,16 +55,18 @@ _LINEAR_PENALTY, _SQUARE_PENALTY = 0.1, 0.05
 _STEPS, _STEP_SIZE = 200, 0.2
 
 
-class Densities(NamedTuple):
-    """A sparse matrix of texts by terms."""
+class Windows(NamedTuple):
+    """The `text` of each window, of which every text has one or more; and pairs of a `window` and a `term` in it."""
 
-    n_texts: int
     text: np.ndarray
+    window: np.ndarray
     term: np.ndarray
-    value: np.ndarray
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.text, self.value * weights[self.term], self.n_texts)
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's highest sum of weights in a window, and whether each window reaches that."""
+        sums = np.bincount(self.window, weights[self.term], len(self.text))
+        highest = np.maximum.reduceat(sums, np.flatnonzero(changes(self.text)))
+        return highest, sums == highest[self.text]
 
 
 @dataclass(frozen=True)
@@ -75,7 +86,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             parts = text_slices([pa.record_batch([texts], ["text"])], _SLICE_BYTES)
-            margins = [_densities(part["text"], self.terms).times(self.weights) for part in parts]
+            margins = [_chosen_terms(part["text"], self.terms).worst(self.weights)[0] for part in parts]
             return pa.array(_sigmoid(np.concatenate(margins) + self.bias))
 
         return docs.withColumn("score", toxicity(whole_text()))
@@ -93,12 +104,13 @@ def fit_toxicity(
     max_confirmed: int = 5000,
     max_unlabelled: int = 20_000,
     max_terms: int = 1024,
+    max_windows: int = 16,
 ) -> ToxicityModel:
     """Learn from the documents whose `toxic` is 1 in `labels`, and from all documents taken as unlabelled.
 
     Labels of 0 only serve to estimate `prior` when it is not given, which assumes that the labelled documents are
-    a fair sample. The fit uses at most `max_confirmed` and `max_unlabelled` texts, chosen by a hash, and
-    `max_terms` terms.
+    a fair sample. The fit uses at most `max_confirmed` and `max_unlabelled` texts, chosen by a hash, at most
+    `max_terms` terms, and of each text the `max_windows` windows with the most of them. Scoring reads every window.
 
     Copies of a text count once. Null and contradictory labels are ignored, and a row without an id can only be
     unlabelled. Without a confirmed example, the model scores everything 0.
@@ -124,19 +136,20 @@ def fit_toxicity(
 
         terms = _telling_terms(sample, prior, max_terms)
         described = sample.mapInArrow(
-            lambda batches: _describe(batches, terms),
-            "text_key BIGINT, confirmed BOOLEAN, unlabelled BOOLEAN, terms ARRAY<INT>, values ARRAY<FLOAT>",
+            lambda batches: _describe(batches, terms, max_windows),
+            "text_key BIGINT, confirmed BOOLEAN, unlabelled BOOLEAN, terms ARRAY<INT>",
         )
         rows = described.toArrow().sort_by("text_key")
 
     term, bounds = flat_lists(rows["terms"])
-    densities = Densities(len(rows), owners_of(np.diff(bounds)), term, flat_lists(rows["values"])[0])
-    fitted = minimise_risk(densities, len(terms), rows["confirmed"].to_numpy(), rows["unlabelled"].to_numpy(), prior)
-    return ToxicityModel(terms, *fitted)
+    first = changes(rows["text_key"].to_numpy())
+    windows = Windows(np.cumsum(first) - 1, owners_of(np.diff(bounds)), term)
+    is_confirmed, is_unlabelled = (rows[role].to_numpy()[first] for role in ("confirmed", "unlabelled"))
+    return ToxicityModel(terms, *minimise_risk(windows, len(terms), is_confirmed, is_unlabelled, prior))
 
 
 def minimise_risk(
-    densities: Densities, n_terms: int, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float
+    windows: Windows, n_terms: int, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:
     """The weights that minimise, with logistic losses and small penalties,
 
@@ -150,12 +163,14 @@ def minimise_risk(
     parameters = np.append(np.zeros(n_terms), math.log(prior / (1 - prior)))
     momentum, spread = np.zeros((2, n_terms + 1))
     for step in range(_STEPS):
-        margins = densities.times(parameters) + parameters[-1]
+        highest, deciding = windows.worst(parameters)
+        margins = highest + parameters[-1]
         scores = _sigmoid(margins)
         toxic_slopes, clean_slopes = toxic_share * (scores - 1), clean_share * scores
         clean_risk = clean_share @ np.logaddexp(0, margins)
         slopes = toxic_slopes + clean_slopes if clean_risk > 0 else toxic_slopes
-        by_term = np.bincount(densities.term, densities.value * slopes[densities.text], n_terms)
+        by_window = deciding * (slopes / np.bincount(windows.text, deciding))[windows.text]
+        by_term = np.bincount(windows.term, by_window[windows.window], n_terms)
         penalties = toxic_share.max() * (_LINEAR_PENALTY + _SQUARE_PENALTY * parameters[:-1])
         gradient = np.append(by_term + penalties, toxic_slopes.sum() + clean_slopes.sum())
         # Adam, with a step size that falls to zero.
@@ -189,58 +204,61 @@ def _telling_terms(sample: DataFrame, prior: float, max_terms: int) -> np.ndarra
     return np.sort(np.array([row.term for row in best.collect()], np.int64))
 
 
-def _terms(texts: pa.Array, only: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, Densities]]:
-    """For each kind and level of term, some hashes and the texts' values for them. `only` names those needed."""
+def _terms(texts: pa.Array, only: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, Windows]]:
+    """For each kind and level of term, some hashes and the windows that hold them. `only` names those needed."""
     words = split_words(texts)
     n_words = np.diff(words.bounds)
-    owners, spans = owners_of(n_words), np.maximum(n_words / _SPAN_WORDS, 1)
+    owners, n_windows = owners_of(n_words), np.maximum((n_words - 1) // _STRIDE, 1)
     stems = pc.ascii_trim(pc.utf8_lower(words.distinct), string.punctuation)
     for seed, form in enumerate([stems, *(pc.utf8_slice_codeunits(stems, 0, n) for n in _BEGINNINGS)]):
         coded = form.dictionary_encode()
         hashes = hash_strings(coded.dictionary, seed).view(np.int64) // _LEVELS
         index = coded.indices.to_numpy()[words.index]
-        needed = slice(None) if only is None else _among(hashes, only // _LEVELS)[index]
-        cells, counts = np.unique_counts(owners[needed] * len(hashes) + index[needed])
-        text, term = np.divmod(cells, len(hashes))
-        # Sixteenths add up exactly, in any order.
-        density = np.floor(16 * counts / spans[text]) / 16
+        needed = np.arange(len(index)) if only is None else np.flatnonzero(_among(hashes, only // _LEVELS)[index])
+
+        # A word is in the window that starts with its stride, and in the one before, as far as these exist.
+        text = owners[needed]
+        stride = (needed - words.bounds[text]) // _STRIDE
+        uses = (bounds_of(n_windows)[text] + stride) * len(hashes) + index[needed]
+        cells, counts = np.unique_counts(np.append(uses[stride < n_windows[text]], uses[stride > 0] - len(hashes)))
         for level in range(_LEVELS):
-            reached = density > level
-            values = np.minimum(density[reached] - level, 1)
-            yield hashes * _LEVELS + level, Densities(len(texts), text[reached], term[reached], values)
+            window, term = np.divmod(cells[counts > level], len(hashes))
+            yield hashes * _LEVELS + level, Windows(owners_of(n_windows), window, term)
 
 
 def _sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each term, where a text counts by the share of its windows that do."""
     for rows in text_slices(batches, _SLICE_BYTES):
         roles = {role: rows[role].to_numpy(zero_copy_only=False) for role in ("confirmed", "unlabelled")}
         for hashes, found in _terms(rows["text"]):
+            # Binary fractions add up exactly, in any order.
+            shares, texts = 2**20 // np.bincount(found.text) / 2**20, found.text[found.window]
             sums = {
-                role: np.bincount(found.term, found.value * counted[found.text], len(hashes)).astype(float)
-                for role, counted in {"total": np.ones(len(rows)), **roles}.items()
+                role: np.bincount(found.term, (shares * counted)[texts], len(hashes)).astype(float)
+                for role, counted in {"total": True, **roles}.items()
             }
             yield pa.record_batch({"term": hashes, **sums}).filter(sums["total"] > 0)
 
 
-def _densities(texts: pa.Array, terms: np.ndarray) -> Densities:
-    """The texts' values for the sorted `terms`, text by text."""
-    parts = [(found.text, hashes[found.term], found.value) for hashes, found in _terms(texts, terms)]
-    text, hashes, value = map(np.concatenate, zip(*parts))
+def _chosen_terms(texts: pa.Array, terms: np.ndarray) -> Windows:
+    """Where the sorted `terms` occur, window by window."""
+    kinds = list(_terms(texts, terms))
+    window, hashes = map(np.concatenate, zip(*((found.window, hashes[found.term]) for hashes, found in kinds)))
     known = np.flatnonzero(_among(hashes, terms))
-    order = known[np.lexsort([hashes[known], text[known]])]
-    return Densities(len(texts), text[order], np.searchsorted(terms, hashes[order]), value[order])
+    order = known[np.lexsort([hashes[known], window[known]])]
+    return Windows(kinds[0][1].text, window[order], np.searchsorted(terms, hashes[order]))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], terms: np.ndarray, max_windows: int) -> Iterator[pa.RecordBatch]:
+    """A row for each of a text's fullest windows."""
     for rows in text_slices(batches, _SLICE_BYTES):
-        found = _densities(rows["text"], terms)
-        bounds = bounds_of(np.bincount(found.text, minlength=len(rows)))
-        yield pa.record_batch(
-            {
-                **{name: rows[name] for name in ("text_key", "confirmed", "unlabelled")},
-                "terms": as_lists(found.term.astype(np.int32), bounds),
-                "values": as_lists(found.value.astype(np.float32), bounds),
-            }
-        )
+        found = _chosen_terms(rows["text"], terms)
+        n_terms = np.bincount(found.window, minlength=len(found.text))
+        fullest_first = np.lexsort([-n_terms, found.text])
+        place = np.arange(len(found.text)) - np.searchsorted(found.text, found.text)
+        kept = fullest_first[(place == 0) | (place < max_windows) & (n_terms[fullest_first] > 0)]
+        lists = as_lists(found.term.astype(np.int32), bounds_of(n_terms)).take(kept)
+        yield rows.select(["text_key", "confirmed", "unlabelled"]).take(found.text[kept]).append_column("terms", lists)
 
 
 def _among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:

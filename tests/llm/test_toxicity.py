@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from starfit.llm.toxicity import THRESHOLD, Densities, fit_toxicity, minimise_risk
+from starfit.llm.toxicity import THRESHOLD, Windows, fit_toxicity, minimise_risk
 from starfit.sources.scratch import literal_table
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
@@ -44,6 +44,12 @@ def test_whole_texts_are_scored_and_nothing_else(spark, model):
     assert 0 < scores[9001] == scores[9002] == min(scores.values())
 
 
+def test_a_toxic_passage_is_found_wherever_it_stands(spark, model):
+    words = prose(5050, 1).split()
+    rows = [(at, " ".join([*words[:at], *INSULTS[:2], *words[at:]])) for at in (0, 99, 199, 2500, 4999, 5050)]
+    assert model.remove_toxic(documents(spark, rows)).count() == 0
+
+
 def test_only_toxic_rows_are_removed(spark, model):
     docs = with_clashes(documents(spark, [(1, insulting(200, 1)), *ODD_ROWS]))
     assert_same_rows(rows_of(model.remove_toxic(docs)), rows_of(docs.where("doc_id IS DISTINCT FROM 1")))
@@ -57,9 +63,9 @@ def test_order_and_partitions_do_not_change_the_model(spark):
 
 def test_memorising_cannot_push_the_clean_risk_far_below_zero():
     confirmed = np.arange(400) < 40
-    own_terms = Densities(400, np.repeat(np.arange(40), 10), np.arange(400), np.ones(400))
+    own_terms = Windows(np.arange(400), np.repeat(np.arange(40), 10), np.arange(400))
     weights, bias = minimise_risk(own_terms, 400, confirmed, ~confirmed, prior=0.2)
-    losses = np.logaddexp(0, own_terms.times(weights) + bias)
+    losses = np.logaddexp(0, own_terms.worst(weights)[0] + bias)
     assert losses[~confirmed].mean() - 0.2 * losses[confirmed].mean() > -0.3 and weights.max() < 1
 
 
