@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.columns import WORD, document_id, whole_text
-from starfit.llm.tables import stored
-from starfit.operators.lookup import Lookup, attach
+from starfit.llm.tables import join_totals, stored
+from starfit.operators.lookup import Lookup, attach, crowded_keys
 from starfit.operators.ranking import number_rows, running_total
 
 
@@ -43,7 +43,8 @@ class Mix:
         keyed = self.docs.select(F.coalesce(document_id(), F.lit(0)), _row_key(), F.struct("*"))
         once = keyed.toDF("id", "row_key", "row").dropDuplicates(["id", "row_key"])
         taken = self.turns.where("in_budget").selectExpr("nvl(doc_id, 0) AS id", "row_key", "mixed")
-        return taken.join(once, ["id", "row_key"]).orderBy("mixed").select("row.*")
+        join = DataFrame.join if crowded_keys(taken, ["row_key"]).isEmpty() else join_totals
+        return join(taken, once, ["id", "row_key"]).orderBy("mixed").select("row.*")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> Mix:

@@ -72,4 +72,5 @@ def in_tiles(probing: DataFrame, probed: DataFrame, keys: list[str], capacity: i
         "explode(sequence(0, IF(probes, width, height) - 1)) AS other",
     )
     tiled = dealt.selectExpr(*both.columns, "IF(probes, own * width + other, other * width + own) AS tile")
-    return tiled.groupBy(*keys, "tile")
+    # Left to itself, Spark would group within the join's partitions, where all of a key's tiles lie together.
+    return tiled.repartition(*keys, "tile").groupBy(*keys, "tile")

@@ -45,7 +45,7 @@ def test_weak_parts_are_reported_only_with_a_complementary_part_in_scope(spark):
         "[one]\nuser=alice\n[two]\npwd=x1!": [],
         f"user=alice{' ' * 201}pwd=x1!": [],
         f"user=alice{' ' * 200}pwd=x1!": [("user", "user=alice"), ("weak_assign", "pwd=x1!")],
-        "😀 db_host=db.example.com\npassword=abc": [("endpoint", "host=db.example.com"), ("weak_assign", "password=abc")],
+        "😀 db_host=example.com\npassword=abc": [("endpoint", "host=example.com"), ("weak_assign", "password=abc")],
         f"{ACCESS}\n{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
         f"{ACCESS} {'lowercaseonly' * 3}": [("access", ACCESS)],
         "192.0.2.1:5432 token=abcdefgh": [("endpoint", "192.0.2.1:5432"), ("assign", "token=abcdefgh")],

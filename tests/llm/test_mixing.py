@@ -71,7 +71,7 @@ def test_the_seed_decides_and_partitions_do_not(spark):
     assert taken(ROWS, 1, 0) == taken(ROWS[::-1], 7, 0) != taken(ROWS, 1, 1)
 
 
-def test_a_row_repeated_throughout_and_a_text_beyond_the_budget(spark):
+def test_a_row_repeated_throughout_and_a_text_beyond_the_budget(spark, any_limits):
     rows = [(1, "two words", "en", "a")] * 1000 + [(2, prose(98_000, 1), "en", "b")]
     mix = mix_sources(documents(spark, rows), weights_table(spark, {"a": 1, "b": 1}), share=0.03)
     assert Counter(rows_of(mix.shares().select("doc_id", "copies"))) == {(1, 1): 500, (1, 2): 500, (2, 0): 1}
