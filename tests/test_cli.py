@@ -7,17 +7,15 @@ import pytest
 from starfit import cli
 from starfit.queries import all_queries
 from starfit.sources.store import load_table
-from tests.helpers import settings
 from tests.samples import odd_tables
 
 
 @pytest.fixture
 def run(spark, capsys):
-    """Run a command in the tests' session and return what it printed; the session's settings are put back."""
+    """Run a command in the tests' session and return what it printed."""
 
     def command(*words):
-        with settings(spark, cli._STATE_ON_DISK):
-            cli.main([str(word) for word in words])
+        cli.main([str(word) for word in words])
         return capsys.readouterr().out
 
     return command
