@@ -2,7 +2,7 @@
 
 Being in the vocabulary does not make a string encode as one token: the merges may take another way. So every
 vocabulary string is encoded once beforehand, and those that come out whole are listed. On the corpus, a listed
-pre-token counts as one token straight away. Only the others are merged, each once per slice of texts.
+pre-token counts as one token straight away. Only the others are merged, and a task remembers the outcomes.
 
 Results equal the library's `encode(text, add_special_tokens=False)` without truncation or padding.
 """
@@ -12,10 +12,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from starfit.llm.arrays import Words, bounds_of, ranges, split_words, text_slice
 from starfit.llm.columns import whole_text
 
 SLICE_BYTES = 6 << 20
+_MAX_REMEMBERED = 500_000
 
 # A tokenizer with these steps drops white space and looks no further than a word, so words can be encoded alone.
 _WORDWISE_NORMALIZERS = [
@@ -46,7 +48,7 @@ _WORDWISE_PRE_TOKENIZERS = [
 ]
 # For such a tokenizer, a plain word is two pre-tokens: Latin, Greek or Cyrillic letters, then any of these marks.
 _LETTER_RANGE = range(0x41, 0x500)
-_MARKS = ".,;:!?"
+_MARKS = string.punctuation.replace("<", "")
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ class Vocabulary:
 
         model, suffix = tokenizer.model, steps["model"]["end_of_word_suffix"] or ""
         strings = {entry.removesuffix(suffix) for entry in steps["model"]["vocab"]}
-        whole = {string: tokens[0].id for string in strings if len(tokens := model.tokenize(string)) == 1}
+        whole = {entry: tokens[0].id for entry in strings if len(tokens := model.tokenize(entry)) == 1}
         wordwise = (
             (steps["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
             and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
@@ -105,6 +107,10 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary, self.tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
         self.added = list(self.tokenizer.get_added_tokens_decoder().values())
+        # The pre-tokens that need no merging, with their ids end to end: the whole ones, then those merged before.
+        self.known = pa.array(list(vocabulary.whole), pa.string())
+        self.ids = np.array(list(vocabulary.whole.values()), np.int32)
+        self.lengths = np.ones(len(self.known), np.int64)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -129,7 +135,7 @@ class Encoder:
         """A pool of ids, and where each unit's ids start in it and how many they are."""
         plain = np.zeros(len(units), bool)
         if self.vocabulary.letters:
-            pattern = f"^[{''.join(map(chr, self.vocabulary.letters))}]+[{_MARKS}]*$"
+            pattern = f"^[{''.join(map(chr, self.vocabulary.letters))}]+[{re.escape(_MARKS)}]*$"
             plain = pc.match_substring_regex(units, pattern).to_numpy(zero_copy_only=False)
         plain_ids, plain_bounds = self._encode_plain(units.filter(plain))
         other_ids, other_bounds = self._encode_any(units.filter(~plain).to_pylist())
@@ -142,9 +148,9 @@ class Encoder:
         stems = pc.ascii_lower(pc.ascii_rtrim(words, _MARKS))
         marks = pc.utf8_ltrim(words, "".join(map(chr, self.vocabulary.letters)))
         coded = pa.concat_arrays([stems, marks]).dictionary_encode()
-        pre_tokens = coded.dictionary.to_numpy(zero_copy_only=False)
-        foreign = ~pc.string_is_ascii(coded.dictionary).to_numpy(zero_copy_only=False)
-        pre_tokens[foreign] = [stem.translate(self.vocabulary.letters) for stem in pre_tokens[foreign]]
+        foreign = pc.invert(pc.string_is_ascii(coded.dictionary))
+        rewritten = " ".join(coded.dictionary.filter(foreign).to_pylist()).translate(self.vocabulary.letters).split()
+        pre_tokens = pc.replace_with_mask(coded.dictionary.cast(pa.string()), foreign, pa.array(rewritten, pa.string()))
         ids, bounds = self._encode_pre_tokens(pre_tokens, coded.indices.to_numpy().reshape(2, len(words)).T.ravel())
         return ids, bounds[::2]
 
@@ -160,26 +166,28 @@ class Encoder:
                 found = _pre_tokens(self.tokenizer, normal)
                 index += [numbers.setdefault(pre_token, len(numbers)) for pre_token in found]
                 counts[row] = len(found)
-        ids, bounds = self._encode_pre_tokens(np.array(list(numbers), object), np.array(index, np.int64))
+        ids, bounds = self._encode_pre_tokens(pa.array(list(numbers), pa.string()), np.array(index, np.int64))
         bounds = bounds[bounds_of(counts)]
         extra = np.zeros(len(units), np.int64)
         extra[list(special)] = list(map(len, special.values()))
         ids = np.insert(ids, np.repeat(bounds[:-1], extra), list(chain.from_iterable(special.values())))
         return ids, bounds + bounds_of(extra)
 
-    def _encode_pre_tokens(self, distinct: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and bounds of the pre-tokens `distinct[index]`: looked up if whole, merged if not."""
-        whole = np.fromiter(map(self.vocabulary.whole.get, distinct, repeat(-1)), np.int32, len(distinct))
-        rest, merge, merged, n_merged = np.flatnonzero(whole < 0), self.tokenizer.model.tokenize, [], []
-        for pre_token in distinct[rest]:
+    def _encode_pre_tokens(self, distinct: pa.Array, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds of the pre-tokens `distinct[index]`: looked up if known, merged if not."""
+        entries = pc.index_in(distinct, self.known).fill_null(-1).to_numpy().copy()
+        rest, merge, merged, n_merged = distinct.filter(entries < 0), self.tokenizer.model.tokenize, [], []
+        for pre_token in rest.to_numpy(zero_copy_only=False):
             tokens = merge(pre_token)
             merged += [token.id for token in tokens]
             n_merged.append(len(tokens))
-        starts, lengths = np.arange(len(distinct)), np.ones(len(distinct), np.int64)
-        lengths[rest] = n_merged
-        starts[rest] = len(distinct) + bounds_of(lengths[rest])[:-1]
-        pool = np.concatenate([whole, np.array(merged, np.int32)])
-        return pool[ranges(starts[index], lengths[index])], bounds_of(lengths[index])
+        entries[entries < 0] = len(self.known) + np.arange(len(rest))
+        ids = np.concatenate([self.ids, np.array(merged, np.int32)])
+        lengths = np.concatenate([self.lengths, np.array(n_merged, np.int64)])
+        if len(self.known) < len(self.vocabulary.whole) + _MAX_REMEMBERED:
+            self.known, self.ids, self.lengths = pa.concat_arrays([self.known, rest]), ids, lengths
+        wanted = entries[index]
+        return ids[ranges(bounds_of(lengths)[wanted], lengths[wanted])], bounds_of(lengths[wanted])
 
 
 def _normalized(tokenizer: Tokenizer, text: str) -> str:

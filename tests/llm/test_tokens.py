@@ -1,4 +1,5 @@
 import os
+import string
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -15,7 +16,8 @@ TRICKY = [
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "'", "...", "?!", ",", "2024", "the", "The"),
     *(" ", "\n", "\x0b", "\x1c", "\x85", " ", " ", "́", "\x00", "İ", "ΟΔΟΣ", "Å", "ß", "ǅ", "Ёж", "😀"),
 ]
-TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4) | st.text(st.characters(max_codepoint=0x520), max_size=4))
+EUROPEAN = st.characters(max_codepoint=0x520)
+TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4) | st.text(EUROPEAN, max_size=4))
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -34,9 +36,10 @@ def test_ids_equal_the_librarys(name):
     check()
 
 
-def test_every_plain_letter_and_whole_token(vocabulary, library_ids):
+def test_every_plain_letter_mark_and_whole_token(vocabulary, library_ids):
     letters = " ".join(f"{letter} x{letter}{letter}." for letter in map(chr, vocabulary.letters))
-    text = f"{letters} {' '.join(vocabulary.whole)}"
+    marks = " ".join(f"word{a}{b}" for a in string.printable for b in string.printable)
+    text = f"{letters} {marks} {' '.join(vocabulary.whole)}"
     assert Encoder(vocabulary).encode(pa.array([text]))[0].tolist() == library_ids(text)
 
 
@@ -45,6 +48,7 @@ def test_only_what_is_not_whole_is_merged_and_only_once(vocabulary):
     merge = Mock(wraps=encoder.tokenizer.model.tokenize)
     encoder.tokenizer = Mock(model=Mock(tokenize=merge))
     encoder.count(pa.array(["The house, the zrkqvw house.", "Zrkqvw!"]))
+    encoder.count(pa.array(["zrkqvw again"]))
     assert [call.args[0] for call in merge.call_args_list if call.args[0]] == ["zrkqvw"]
 
 
