@@ -8,6 +8,7 @@ Everything here is DataFrame operations, and only the positions of matches are s
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +62,10 @@ KINDS = (
     ),
 )
 _SCOPE_BREAK = Kind("break", "break", r"\n[\x20\t\r]*+(?:\n|\[[^\]\n]{1,80}+\])")
+
+# Twenty base-64 characters in a row, found in one sweep. Java tests a list of characters faster than ranges.
+_BASE64 = f"{string.ascii_letters}{string.digits}+/"
+_LONG_RUN = rf"\A(?:[{_BASE64}]{{0,19}}+[^{_BASE64}])*+[{_BASE64}]{{20}}"
 _NO_SPANS = "CAST(array() AS ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>)"
 
 
@@ -94,7 +99,7 @@ def _may_hold_secret() -> Column:
     """A quick test that every text with a secret or an access key passes. No other text can have a span."""
     text = whole_text()
     punctuated = text.contains("=") | text.contains(":")
-    return text.rlike("[A-Za-z0-9+/]{20}") | (punctuated & text.rlike(rf"{_SECRET_NAMES}{_IS}|://[^\s/@]++@"))
+    return text.rlike(_LONG_RUN) | (punctuated & text.rlike(rf"{_SECRET_NAMES}{_IS}|://[^\s/@]++@"))
 
 
 def _spans(docs: DataFrame, reach: int) -> DataFrame:
