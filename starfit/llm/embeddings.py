@@ -33,6 +33,7 @@ _WINDOWS_PER_BLOCK = 8
 _CROWDED_SHARE = 1 / 8
 _TILE_VECTORS = 1024
 _PAIRS = "a BIGINT, b BIGINT, a_copies BIGINT, b_copies BIGINT, a_crowded BOOLEAN, b_crowded BOOLEAN"
+_DIGEST = "struct(xxhash64(0, vector) AS high, xxhash64(1, vector) AS low)"
 _COMPARABLE = "nvl(forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0), false)"
 
 
@@ -74,7 +75,7 @@ class ProjectionSearch:
         vectors of different lengths are not linked.
         """
         rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
-        comparable = rows.where(_COMPARABLE).selectExpr("*", "unhex(md5(string(vector))) AS digest")
+        comparable = rows.where(_COMPARABLE).selectExpr("*", f"{_DIGEST} AS digest")
 
         def build() -> DataFrame:
             distinct = comparable.groupBy("digest").agg(
