@@ -3,7 +3,10 @@
 Each source is a queue of its documents in a shuffled order, gone through several times if need be. A document's
 virtual finish time is the source's words up to and including it, divided by the source's target. Sorting all
 documents by that time interleaves the sources so that every stretch of the order has the target proportions,
-and the mix is that order cut off at the budget. Everything here is DataFrame operations.
+and the mix is that order cut off at the budget.
+
+A long document that would finish just beyond the budget holds up its whole queue. So the one turn in which a source
+reaches its target can be split there, and its two parts queue separately. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,40 +22,59 @@ from starfit.llm.tables import join_totals, stored
 from starfit.operators.lookup import Lookup, attach, crowded_keys
 from starfit.operators.ranking import number_rows, running_total
 
+# The parts of a turn: the `words` of each, and how far `through` its document it gets.
+_WHOLE = "array(struct(size AS words, size AS through))"
+_SPLIT_AT_TARGET = f"""
+    IF(floor(target) - before BETWEEN 1 AND size - 1,
+       array(struct(floor(target) - before AS words, floor(target) - before AS through),
+             struct(size + before - floor(target) AS words, size AS through)),
+       {_WHOLE})"""
+
 
 @dataclass(frozen=True)
 class Mix:
-    """A mix of `docs`. `turns` has a row for each time that a document could be taken, in or beyond the budget."""
+    """A mix of `docs`. `turns` has a row for each time that `words` of a document could be taken, in budget or not."""
 
     docs: DataFrame
     turns: DataFrame
     idle: DataFrame
 
     def shares(self) -> DataFrame:
-        """One row per input row: `doc_id`, `source`, `size`, `source_size`, `target`, `copies` and `taken` words."""
+        """One row per input row: `doc_id`, `source`, `size`, `source_size`, `target`, whole `copies`, `taken` words."""
         columns = ("doc_id", "source", "size", "source_size", "target")
-        queued = self.turns.groupBy(*columns, "queued").agg(F.count_if("in_budget").alias("copies")).drop("queued")
-        everything = queued.union(self.idle.selectExpr(*columns, "0L"))
-        return everything.selectExpr("*", "copies * size AS taken")
+        queued = self.turns.groupBy(*columns, "queued").agg(F.expr("sum(IF(in_budget, words, 0)) AS taken"))
+        everything = queued.drop("queued").union(self.idle.selectExpr(*columns, "0L"))
+        return everything.selectExpr(*columns, "taken DIV greatest(size, 1) AS copies", "taken")
 
     def documents(self) -> DataFrame:
         """The rows of the mix in its order, each as often as it is taken.
 
-        Of rows that are equal in id, source and text, any one stands for the others.
+        Of rows that are equal in id, source and text, any one stands for the others. Where only the first part of
+        a split turn is in the budget, `text` ends with that part's last word and the other columns stay as they are.
         """
         keyed = self.docs.select(F.coalesce(document_id(), F.lit(0)), _row_key(), F.struct("*"))
         once = keyed.toDF("id", "row_key", "row").dropDuplicates(["id", "row_key"])
-        taken = self.turns.where("in_budget").selectExpr("nvl(doc_id, 0) AS id", "row_key", "mixed")
-        join = DataFrame.join if crowded_keys(taken, ["row_key"]).isEmpty() else join_totals
-        return join(taken, once, ["id", "row_key"]).orderBy("mixed").select("row.*")
+        served = self.turns.where("in_budget")
+        parts = served.where("words < size").groupBy("doc_id", "row_key", "size", "queued", "epoch")
+        rejoined = parts.agg(F.sum("words").alias("words"), F.min("mixed").alias("mixed"))
+        columns = ("nvl(doc_id, 0) AS id", "row_key", "mixed", "nullif(words, size) AS cut")
+        taken = served.where("words = size").selectExpr(*columns).union(rejoined.selectExpr(*columns))
+
+        join = DataFrame.join if crowded_keys(served, ["row_key"]).isEmpty() else join_totals
+        text = F.when(F.isnull("cut"), F.col("row.text")).otherwise(_first_words(F.col("row.text"), F.col("cut")))
+        ordered = join(taken, once, ["id", "row_key"]).orderBy("mixed")
+        return ordered.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> Mix:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0, exact: bool = False
+) -> Mix:
     """Mix `docs` into a budget of `share` times their words, by the `weight` of each `source` in `weights`.
 
     No target exceeds `max_repeats` times its source's words; the excess goes to the other sources by weight.
-    Documents are taken whole, so a source meets its target to about one document. The result depends on the
-    rows and the seed, not on their order or partitions.
+    Documents are taken whole, so a source meets its target to about one document. With `exact`, each source's
+    last document may be cut short, and it meets its target to within rounding. The result depends on the rows and
+    the seed, not on their order or partitions.
 
     A null source is a source of its own, and a source without a positive weight gets nothing. A null or blank
     text has size 0 and is never taken. Repeated rows, and rows without an id, are documents like any other.
@@ -76,9 +98,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_rep
     turns = (
         rows.where("size > 0 AND target > 0")
         .selectExpr("*", f"explode(sequence(0, {max_repeats - 1})) AS epoch")
-        .selectExpr("*", "(epoch * source_size + queued - ahead) / target AS finish")
+        .selectExpr("*", "epoch * source_size + queued - ahead - size AS before")
+        .selectExpr("*", f"inline({_SPLIT_AT_TARGET if exact else _WHOLE})")
+        .selectExpr("*", "(before + through) / target AS finish")
+        .drop("ahead", "before", "through")
     )
-    ordered = running_total(turns.drop("ahead"), ["finish", "source", "epoch", "queued"], "size", "mixed")
+    ordered = running_total(turns, ["finish", "source", "epoch", "queued"], "words", "mixed")
     return Mix(docs, ordered.selectExpr("*", f"mixed <= {budget} AS in_budget"), rows.where("size = 0 OR target = 0"))
 
 
@@ -95,6 +120,12 @@ def _row_key() -> Column:
     return F.xxhash64(F.isnull("doc_id"), document_id(), source.isNull(), source, whole_text()).alias("row_key")
 
 
+def _first_words(text: Column, n: Column) -> Column:
+    """`text` up to the end of its `n`th word, with its white space as it is."""
+    spaced = F.regexp_extract_all(text, F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
+    return F.array_join(F.slice(spaced, 1, n.cast("int")), "")
+
+
 def _words_per_weight(sources: DataFrame, budget: int, max_repeats: int) -> float:
     """Share out the budget by weight, and again what full sources cannot take, until no further source fills."""
     level, n_full = 0.0, -1

@@ -35,7 +35,7 @@ _HELD_OUT = "nvl(crc32(binary(string(doc_id))) % 3 = 1, false)"
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighing 1, 2, 3, ..."""
     docs = read_table(spark, sf_dir, "documents")
-    shares = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).shares()
+    shares = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), exact=True).shares()
     return shares.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

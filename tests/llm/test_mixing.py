@@ -78,6 +78,31 @@ def test_a_row_repeated_throughout_and_a_text_beyond_the_budget(spark, any_limit
     assert mix.documents().count() == 1500
 
 
+def test_an_exact_mix_meets_its_targets_despite_long_texts(spark, no_python_in_plans):
+    long = [(1000 + n, " " + prose(9000, n).replace("a ", "a \n\t"), "en", "abe"[n % 3], None) for n in range(4)]
+    rows = ROWS + long + ODD_ROWS
+    docs = with_clashes(documents(spark, rows))
+    mix = mix_sources(docs, cyclic_weights(docs, [1, 2, 3]), share=0.7, exact=True)
+    shares, mixed = mix.shares().collect(), mix.documents().collect()
+
+    targets, taken = {share.source: share.target for share in shares}, Counter()
+    for share in shares:
+        taken[share.source] += share.taken
+        assert share.copies * share.size <= share.taken <= 3 * share.size
+    assert all(-1 < taken[source] - target < len(targets) for source, target in targets.items())
+    assert source_sizes(mixed) == taken and taken.total() <= round(0.7 * source_sizes(rows).total())
+
+    cut = [row for row in mixed if row[:2] not in {row[:2] for row in rows}]
+    assert cut and len(cut) == len({row.source for row in cut})
+    assert all(any(row.doc_id == whole[0] and whole[1].startswith(row.text) for whole in rows) for row in cut)
+
+
+def test_a_split_document_is_whole_again_if_both_parts_fit(spark):
+    rows = [(1, "one two three", "en", "a"), (2, "uno dos tres cuatro cinco seis siete", "es", "b")]
+    mix = mix_sources(documents(spark, rows), weights_table(spark, {"a": 1, "b": 1}), share=0.5, exact=True)
+    assert [row.text for row in mix.documents().collect()] == ["one two three", "uno dos"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, rows):
     docs = documents(spark, rows)
