@@ -28,6 +28,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 _WINDOW = 5
 _SYMBOL = "[#*$%&|<>]"
+# From here on, Stirling's series with one correction gives a factorial to eleven digits.
+_STIRLING_FROM = 1000
 
 
 @dataclass(frozen=True)
@@ -138,15 +140,30 @@ def certify_cutoffs(
 
 
 def binomial_tail(k: Column, n: Column, rate: Column) -> Column:
-    """The exact probability of at most `k` successes in `n` trials, summed in logarithms against underflow."""
+    """The exact probability of at most `k` successes in `n` trials, summed in logarithms against underflow.
+
+    By Bernstein's inequality, the outcomes beyond `reach` of the mean weigh less than the smallest double. They
+    are skipped, so time and memory grow with the square root of `n` at most.
+    """
+    reach = 40 * F.sqrt(n * rate * (1 - rate)) + 550
+    lowest = F.greatest(F.floor((n * rate - reach) / _STIRLING_FROM) * _STIRLING_FROM, F.lit(0))
+    outcomes = F.sequence(lowest, F.least(k, F.ceil(n * rate + reach)))
 
     def add_term(state: Column, i: Column) -> Column:
-        term = F.when(i == 0, n * F.log1p(-rate)).otherwise(state["term"] + F.log((n - i + 1) / i * rate / (1 - rate)))
-        both = F.greatest(state["sum"], term) + F.log1p(F.exp(-F.abs(state["sum"] - term)))
-        return F.struct(term.alias("term"), both.alias("sum"))
+        both = F.greatest(state["sum"], state["term"]) + F.log1p(F.exp(-F.abs(state["sum"] - state["term"])))
+        following = state["term"] + F.log((n - i) / (i + 1) * rate / (1 - rate))
+        return F.struct(following.alias("term"), both.alias("sum"))
+
+    start = F.struct(_log_probability(lowest, n, rate).alias("term"), F.lit(-math.inf).alias("sum"))
+    return F.when(k < lowest, 0.0).otherwise(F.least(F.exp(F.aggregate(outcomes, start, add_term)["sum"]), F.lit(1.0)))
+
 
-    nothing = F.struct(F.lit(0.0).alias("term"), F.lit(-math.inf).alias("sum"))
-    return F.least(F.exp(F.aggregate(F.sequence(F.lit(0).cast("long"), k), nothing, add_term)["sum"]), F.lit(1.0))
+def _log_probability(k: Column, n: Column, rate: Column) -> Column:
+    """The logarithm of the chance of just `k` successes, for a `k` that is 0 or far from both 0 and `n`."""
+    excess = k - n * rate
+    deviance = k * F.log1p(excess / (n * rate)) + (n - k) * F.log1p(-excess / (n * (1 - rate)))
+    stirling = F.log(n / (2 * math.pi * k * (n - k))) / 2 + (1 / n - 1 / k - 1 / (n - k)) / 12
+    return F.when(k == 0, n * F.log1p(-rate)).otherwise(stirling - deviance)
 
 
 def _measure(rule: Rule) -> Column:

@@ -45,6 +45,13 @@ def test_the_binomial_tail_is_exact(spark):
         assert tail == pytest.approx(float(exact), rel=1e-9)
 
 
+def test_the_binomial_tail_stays_exact_where_it_skips_outcomes(spark):
+    n = 100_000_001
+    table = literal_table(spark, [(k, n) for k in (0, n // 2, n)], "k BIGINT, n BIGINT")
+    tails = dict(rows_of(table.select("k", binomial_tail(F.col("k"), F.col("n"), F.lit(0.5)))))
+    assert tails == pytest.approx({0: 0, n // 2: 0.5, n: 1}, rel=1e-9)
+
+
 def test_no_certified_cutoff_exceeds_its_tolerance_in_any_of_many_strata(spark):
     # The measure is uniform, so a cutoff c truly rejects the share 1 - c.
     signals = spark.range(200 * 500).selectExpr(
