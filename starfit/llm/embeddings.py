@@ -103,7 +103,9 @@ class ProjectionSearch:
             lambda batches: _sign_strings(batches, n_passes, seed),
             "node BIGINT, content BIGINT, dimension INT, pass INT, signs BIGINT",
         )
-        ordered = number_rows(signs, ["pass", "dimension", "signs", F.xxhash64("pass", "content")])
+        numbered = number_rows(signs, ["pass", "dimension", "signs", F.xxhash64("pass", "content")])
+        # The files are sorted by pass, so each scan below skips the other passes' row groups.
+        ordered = stored(numbered.drop("signs", "content"))
         size = window * _WINDOWS_PER_BLOCK
         blocks = f"explode(sequence((place - {window}) DIV {size}, place DIV {size})) AS block"
         found = [
