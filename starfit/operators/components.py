@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.ratings import usable
 from starfit.session import task_rows
-from starfit.sources.scratch import checkpoint, checkpoint_with_totals
+from starfit.sources.scratch import checkpoint, checkpoint_with_totals, scratch_scope
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -22,13 +22,14 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     links = usable(ratings).select("user_id", "movie_id")
     # A user joins all their movies, so they can stand aside for one of them.
     homes = Lookup.of(links.groupBy("user_id").agg(F.expr("min(movie_id) AS node"), F.expr("count(*) AS n")), "user_id")
-    labels = component_labels(attach(links, homes.expecting("n")).selectExpr("movie_id AS a", "node AS b"))
-
     users = homes.table.selectExpr("'user' AS entity", "user_id AS entity_id", "node")
     movies = links.select("movie_id").distinct().selectExpr("'movie'", "movie_id", "movie_id")
-    members = checkpoint(
-        attach(users.union(movies), labels).selectExpr("entity", "entity_id", "coalesce(label, node) AS label")
-    )
+    with scratch_scope(ratings.sparkSession):
+        labels = component_labels(attach(links, homes.expecting("n")).selectExpr("movie_id AS a", "node AS b"))
+        members = checkpoint(
+            attach(users.union(movies), labels).selectExpr("entity", "entity_id", "coalesce(label, node) AS label")
+        )
+
     components = members.groupBy("label").agg(
         F.expr("min(IF(entity = 'user', entity_id, NULL)) AS component_id"),
         F.expr("count_if(entity = 'user') AS n_users"),

@@ -88,3 +88,8 @@ def failing_commits(path_part=""):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scratch_tables(spark):
+    """The columnar checkpoints that now lie in the session's shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))

@@ -10,7 +10,7 @@ from starfit.models.fitting import fit_movie_user
 from starfit.plans import deliveries, ingest, prepare, publish, report, study, tuning
 from starfit.sources import schemas
 from starfit.sources.scratch import literal_table
-from tests.helpers import assert_same_rows, failing_commits, ratings_table, rows_of
+from tests.helpers import assert_same_rows, failing_commits, ratings_table, rows_of, scratch_tables
 from tests.samples import TINY_TEST, TINY_TRAIN, odd_tables
 
 SHORT_GRIDS = {"movie_user": [0, 2.5], "genre": [1, 4], "year": [2, 6], "holdout": [3, 9]}
@@ -66,6 +66,12 @@ def test_ingest_reports_repeated_movie_ids(spark, tmp_path):
     assert sorted(rows_of(load.version.read("repeated_ids"))) == [(1, 2, False), (2, 2, True)]
 
 
+def test_preparing_sets_leaves_no_scratch_table(spark, raw, tmp_path):
+    before = scratch_tables(spark)
+    sets = prepare.prepare_sets(spark, *raw, str(tmp_path))
+    assert scratch_tables(spark) == before and not sets.rows.isEmpty()
+
+
 def test_sets_ignore_file_layout_but_follow_their_settings(spark, raw, workspace, tmp_path):
     lines = [line for (line,) in odd_tables()["rating_lines"]]
     shuffled, output = write_lines(

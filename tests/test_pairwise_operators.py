@@ -18,7 +18,7 @@ from starfit.operators.similarity import cosine_pairs
 from starfit.queries import exploration, recommendations_sql, shared_sql
 from starfit.sources.dataset import Dataset
 from starfit.sources.scratch import literal_table
-from tests.helpers import assert_same_rows, duck, ratings_table
+from tests.helpers import assert_same_rows, duck, ratings_table, scratch_tables
 
 
 def components_by_merging(links):
@@ -41,7 +41,9 @@ def test_components_of_long_chains_and_loners(spark, tight_limits):
     links = [
         (ids[i], ids[i + step]) for i in range(399) for step in (0, 1) if step == 0 or i not in (250, 390, 391, 393)
     ]
+    before = scratch_tables(spark)
     components = rating_components(ratings_table(spark, [(*link, 3.0) for link in links]))
+    assert scratch_tables(spark) == before
     assert_same_rows(components.collect(), components_by_merging(links))
 
 
