@@ -37,17 +37,19 @@ _SET_LOAD = 512
 class JaccardJoin:
     """Two documents are linked if 100 * intersection >= `percent` * union.
 
-    `part_load` and `tile_load` bound the tokens that meet in a task, and have no effect on results.
+    `part_load` and `tile_load` bound the tokens that meet in a task, and `block_bytes` the text whose shingles
+    travel together. None of them has an effect on results. Larger blocks take more memory and shuffle less.
     """
 
     width: int = 5
     percent: int = 80
     part_load: int = 2**16
     tile_load: int = 2**18
+    block_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise ValueError("The width must be positive, and the percentage from 1 to 100.")
+        if min(self.width, self.part_load, self.tile_load, self.block_bytes) < 1 or not 0 < self.percent <= 100:
+            raise ValueError("The width and the sizes must be positive, and the percentage from 1 to 100.")
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, `text_key`, `n_shingles`, `component_id` and `is_first`.
@@ -99,7 +101,7 @@ class JaccardJoin:
 
         The commoner the tokens of a set's prefix, the fewer edits it has of its own, and the lower its `node`.
         """
-        members = stored(shingle_sets(docs, self.width, self.percent))
+        members = stored(shingle_sets(docs, self.width, self.percent, self.block_bytes))
         distinct = members.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
         sets = distinct.agg(F.first("shared").alias("shared"), F.expr(f"min({_ROW_ORDER}) AS first")).selectExpr(
             "*", f"int(size(shared) - ({self.percent} * n_shingles + 99) DIV 100 + 1) AS n_prefix"

@@ -41,8 +41,8 @@ from starfit.llm.columns import document_id, text_key, whole_text
 HASH_BITS = 56
 _CLASSES_PER_DOUBLING = 3
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_BYTES = 4 << 20
-_SLOT_BYTES = 8 << 20
+# A slot answers for as many shingles as this many blocks hold.
+_BLOCKS_PER_SLOT = 2
 
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64())])
 _MESSAGE = pa.schema(
@@ -58,7 +58,7 @@ _MESSAGE = pa.schema(
 _SET = pa.schema([*_DOCUMENT, ("digest", pa.binary()), ("shared", pa.list_(pa.int64()))])
 
 
-def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
     """One row per input row: `doc_id`, `text_key`, `n_shingles`, `digest` and `shared`.
 
     `shared` lists, rare-first, the tokens of the shingles that other documents hold too, and `digest` is equal
@@ -68,12 +68,12 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     texts = docs.select(document_id(), text_key(), whole_text().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slots = max(n_bytes // _SLOT_BYTES, 4 * partitions)
+    n_slots = max(n_bytes // (_BLOCKS_PER_SLOT * block_bytes), 4 * partitions)
     message = from_arrow_schema(_MESSAGE)
     # The sort makes a task that is run again form the same blocks, in whatever order its rows arrive.
     return (
         texts.sortWithinPartitions("text_key", "doc_id")
-        .mapInArrow(lambda batches: _ask(batches, width, n_slots), message)
+        .mapInArrow(lambda batches: _ask(batches, width, block_bytes, n_slots), message)
         .groupBy("slot")
         .applyInArrow(_answer, message)
         .groupBy("block")
@@ -101,10 +101,10 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[distinct], owners[distinct]
 
 
-def _ask(batches: Iterator[pa.RecordBatch], width: int, n_slots: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], width: int, block_bytes: int, n_slots: int) -> Iterator[pa.RecordBatch]:
     """Each block's messages. A shingle takes its first owner along; its further owners and the list of documents
     go in a note that the block sends to itself, by way of a negative slot."""
-    for number, rows in enumerate(text_slices(batches, _BLOCK_BYTES)):
+    for number, rows in enumerate(text_slices(batches, block_bytes)):
         block = TaskContext.get().partitionId() << 24 | number
         keys, owners = _shingles(rows["text"], width)
         first = changes(keys)

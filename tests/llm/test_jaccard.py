@@ -12,8 +12,8 @@ from starfit.llm.jaccard import JaccardJoin, _find_links, _PrefixIndex
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, smallest_reachable, with_clashes, words
 
-# So low that a few dozen sets are searched in several parts and tiles.
-CRAMPED = {"part_load": 3000, "tile_load": 8000}
+# So low that a few dozen sets travel in many blocks, and are searched in several parts and tiles.
+CRAMPED = {"part_load": 3000, "tile_load": 8000, "block_bytes": 4000}
 
 
 def shingles(text, width):
