@@ -38,6 +38,7 @@ class Mix:
     docs: DataFrame
     turns: DataFrame
     idle: DataFrame
+    exact: bool
 
     def shares(self) -> DataFrame:
         """One row per input row: `doc_id`, `source`, `size`, `source_size`, `target`, whole `copies`, `taken` words."""
@@ -55,12 +56,15 @@ class Mix:
         keyed = self.docs.select(F.coalesce(document_id(), F.lit(0)), _row_key(), F.struct("*"))
         once = keyed.toDF("id", "row_key", "row").dropDuplicates(["id", "row_key"])
         served = self.turns.where("in_budget")
+        join = DataFrame.join if crowded_keys(served, ["row_key"]).isEmpty() else join_totals
+        if not self.exact:
+            taken = served.selectExpr("nvl(doc_id, 0) AS id", "row_key", "mixed")
+            return join(taken, once, ["id", "row_key"]).orderBy("mixed").select("row.*")
+
         parts = served.where("words < size").groupBy("doc_id", "row_key", "size", "queued", "epoch")
         rejoined = parts.agg(F.sum("words").alias("words"), F.min("mixed").alias("mixed"))
         columns = ("nvl(doc_id, 0) AS id", "row_key", "mixed", "nullif(words, size) AS cut")
         taken = served.where("words = size").selectExpr(*columns).union(rejoined.selectExpr(*columns))
-
-        join = DataFrame.join if crowded_keys(served, ["row_key"]).isEmpty() else join_totals
         text = F.when(F.isnull("cut"), F.col("row.text")).otherwise(_first_words(F.col("row.text"), F.col("cut")))
         ordered = join(taken, once, ["id", "row_key"]).orderBy("mixed")
         return ordered.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -104,7 +108,8 @@ def mix_sources(
         .drop("ahead", "before", "through")
     )
     ordered = running_total(turns, ["finish", "source", "epoch", "queued"], "words", "mixed")
-    return Mix(docs, ordered.selectExpr("*", f"mixed <= {budget} AS in_budget"), rows.where("size = 0 OR target = 0"))
+    idle = rows.where("size = 0 OR target = 0")
+    return Mix(docs, ordered.selectExpr("*", f"mixed <= {budget} AS in_budget"), idle, exact)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
