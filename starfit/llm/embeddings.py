@@ -5,7 +5,7 @@ signs, and compares each with a window of its successors. Close vectors tend to
 has a fair chance of bringing them together, and the pairs verified in all passes are united.
 
 A window cannot hold all partners of a vector in a dense cluster. Such *crowded* vectors keep only enough pairs to
-stay connected, and their links are then counted exactly against their whole component.
+stay connected, and the links of all members of their component are then counted exactly.
 """
 
 from __future__ import annotations
@@ -128,17 +128,16 @@ class ProjectionSearch:
         if degrees.where("crowded").isEmpty():
             return degrees.drop("crowded")
         linked = degrees.select("node", "crowded").join(labelled.select("node", "label"), "node")
-        members = join_totals(linked, linked.where("crowded").select("label").distinct(), "label")
-        recounted = self._recount(members.join(points.select("node", "copies", "vector"), "node"))
-        return degrees.where("NOT crowded").drop("crowded").unionByName(recounted)
+        members = join_totals(linked.drop("crowded"), linked.where("crowded").select("label").distinct(), "label")
+        members = stored(members.join(points.select("node", "copies", "vector"), "node"))
+        return degrees.drop("crowded").join(members, "node", "left_anti").unionByName(self._recount(members))
 
     def _recount(self, members: DataFrame) -> DataFrame:
-        """The exact `partners` of the crowded members of some components.
+        """The exact `partners` of all members of some components.
 
         Members within half the threshold's angle of their component's centre form its core. By the triangle
         inequality they are all linked with each other, so they are compared with the other members only.
         """
-        members = stored(members)
         coordinates = members.select("label", F.posexplode(_unit(F.col("vector"))))
         sums = coordinates.groupBy("label", "pos").agg(F.sum("col").alias("sum"))
         centres = sums.groupBy("label").agg(F.expr("sort_array(collect_list(struct(pos, sum))).sum AS centre"))
@@ -147,14 +146,14 @@ class ProjectionSearch:
         placed = join_totals(members, centres.select("label", _unit(F.col("centre")).alias("centre")), "label")
         placed = stored(placed.withColumns({"core": in_core, "load": F.lit(1)}).drop("centre"))
 
-        probing = placed.where("crowded").withColumn("for_core", F.col("core"))
+        probing = placed.withColumn("for_core", F.col("core"))
         probed = placed.selectExpr("*", "explode(IF(core, array(false), array(false, true))) AS for_core")
         threshold = self.threshold
         compared = in_tiles(probing, probed, ["label", "for_core"], _TILE_VECTORS).applyInArrow(
             lambda rows: _count_partners(rows, threshold), "node BIGINT, partners BIGINT"
         )
         cores = placed.where("core").groupBy("label").agg(F.sum("copies").alias("n_core"))
-        inferred = join_totals(placed.where("crowded AND core"), cores, "label").selectExpr("node", "n_core - copies")
+        inferred = join_totals(placed.where("core"), cores, "label").selectExpr("node", "n_core - copies")
         return compared.union(inferred).groupBy("node").agg(F.sum("partners").alias("partners"))
 
 

@@ -51,6 +51,16 @@ def test_clusters_wider_than_a_window_are_counted_exactly(spark):
     assert_same_rows(rows_of(found), zip(ids, linked.sum(axis=1).tolist(), components, kept))
 
 
+def test_the_rim_of_a_large_group_is_counted_in_full(spark):
+    rng = np.random.default_rng(3)
+    centre = unit(rng.standard_normal((1, 64)))
+    vectors = np.vstack([at_cosine(rng, centre[[0] * 3000], 0.98), at_cosine(rng, centre[[0] * 60], 0.895)])
+    found = ProjectionSearch().groups(embeddings(spark, enumerate(vectors.tolist()))).orderBy("vec_id").collect()
+    n_links, expected = np.array([row.n_links for row in found]), true_links(vectors).sum(axis=1)
+    assert n_links[3000:].sum() == expected[3000:].sum()
+    assert (n_links == expected).all() and {row.component_id for row in found} == {0}
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0, 0.0], [3.0, None, 0.0], [3.0, math.nan, 0.0], [math.inf, 1.0, 0.0]] * 2
     rows = [
