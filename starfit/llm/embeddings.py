@@ -6,6 +6,10 @@ has a fair chance of bringing them together, and the pairs verified in all passe
 
 A window cannot hold all partners of a vector in a dense cluster. Such *crowded* vectors keep only enough pairs to
 stay connected, and the links of all members of their component are then counted exactly.
+
+Nor does a window reach past a mass of near misses. Vectors that share enough leading signs form a *bucket*, and a
+bucket that is longer than a window is compared in full, in tiles. So two vectors in one bucket always meet, and
+their chance of being found does not depend on where the other vectors lie.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.arrays import flat_lists
+from starfit.llm.arrays import changes, flat_lists
 from starfit.llm.columns import let
 from starfit.llm.tables import in_tiles, join_totals, stored, stored_result, with_labels
 from starfit.operators.ranking import number_rows
@@ -32,6 +36,7 @@ _WINDOWS_PER_BLOCK = 8
 # A vector is crowded when its partners fill this share of a window.
 _CROWDED_SHARE = 1 / 8
 _TILE_VECTORS = 1024
+_BUCKET_ORDER = ("bucket", "party", "node")
 _PAIRS = "a BIGINT, b BIGINT, a_copies BIGINT, b_copies BIGINT, a_crowded BOOLEAN, b_crowded BOOLEAN"
 _DIGEST = "struct(xxhash64(0, vector) AS high, xxhash64(1, vector) AS low)"
 _COMPARABLE = "nvl(forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0), false)"
@@ -41,9 +46,9 @@ _COMPARABLE = "nvl(forall(vector, x -> abs(x) < double('inf')) AND exists(vector
 class ProjectionSearch:
     """Links vectors whose cosine, in double precision, is at least `threshold`.
 
-    There are as many passes as a pair right at the threshold needs to be found with probability `recall`, if
-    the other vectors are spread evenly; closer pairs are found more surely. Vectors that all lean one way need
-    more, which `passes` can ask for. The vectors are shuffled for `passes_at_once` passes at a time.
+    A pair right at the threshold is found with probability `recall` or more, however the other vectors are spread;
+    closer pairs are found more surely. The work grows with the square of a cluster of near misses. More `passes`
+    make the buckets smaller. The vectors are shuffled for `passes_at_once` passes at a time.
     """
 
     threshold: float = 0.9
@@ -64,6 +69,11 @@ class ProjectionSearch:
         chance = (1 - math.acos(self.threshold) / math.pi) ** math.log2(n_vectors / self.window)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-chance))
 
+    def bucket_signs(self, n_passes: int) -> int:
+        """The most leading signs that a pair at the threshold shares in some pass with probability `recall`."""
+        chance = -math.expm1(math.log1p(-self.recall) / n_passes)
+        return min(int(math.log(chance) / math.log1p(-math.acos(self.threshold) / math.pi)), _SIGNS)
+
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """One row per row of (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -104,8 +114,9 @@ class ProjectionSearch:
             "node BIGINT, content BIGINT, dimension INT, pass INT, signs BIGINT",
         )
         numbered = number_rows(signs, ["pass", "dimension", "signs", F.xxhash64("pass", "content")])
+        prefix = F.shiftright("signs", _SIGNS - self.bucket_signs(n_passes))
         # The files are sorted by pass, so each scan below skips the other passes' row groups.
-        ordered = stored(numbered.drop("signs", "content"))
+        ordered = stored(numbered.withColumn("prefix", prefix).drop("signs", "content"))
         size = window * _WINDOWS_PER_BLOCK
         blocks = f"explode(sequence((place - {window}) DIV {size}, place DIV {size})) AS block"
         found = [
@@ -118,8 +129,46 @@ class ProjectionSearch:
             )
             for passes in batched(range(n_passes), self.passes_at_once)
         ]
-        united = reduce(DataFrame.union, found).groupBy("a", "b", "a_copies", "b_copies")
-        return stored(united.agg(F.max("a_crowded").alias("a_crowded"), F.max("b_crowded").alias("b_crowded")))
+        in_windows = _united(found)
+        return _united([in_windows, *self._bucket_pairs(points, ordered, in_windows, n_passes)])
+
+    def _bucket_pairs(self, points: DataFrame, ordered: DataFrame, known: DataFrame, n_passes: int) -> list[DataFrame]:
+        """The pairs in the buckets that no window spans.
+
+        Such buckets are laid end to end, sorted by party, and cut into slices. A tile holds one slice or two, and
+        a vector is sent only to the tiles in which it meets another party of its bucket.
+        """
+        keys, threshold = ["pass", "dimension", "prefix"], self.threshold
+        buckets = ordered.groupBy(*keys).agg(F.min("place").alias("bucket"), F.count("*").alias("size"))
+        overfull = stored(buckets.where(F.col("size") > self.window + 1))
+        if overfull.isEmpty():
+            return []
+        members = ordered.join(overfull, keys).join(_parties(points, known), "node")
+        lined_up = stored(number_rows(stored(members.select("pass", "bucket", "party", "node")), _BUCKET_ORDER))
+        extent = F.expr("struct(min(place) AS low, max(place) AS high)")
+        own = lined_up.groupBy("bucket", "party").agg(extent.alias("own")).where("own.low < own.high")
+        placed = stored(join_totals(lined_up, lined_up.groupBy("bucket").agg(extent.alias("whole")), "bucket"))
+
+        def slices(low: str, high: str) -> str:
+            return f"IF({low} > {high}, array(), sequence(({low}) DIV {_TILE_VECTORS}, ({high}) DIV {_TILE_VECTORS}))"
+
+        before, after = slices("whole.low", "nvl(own.low, place) - 1"), slices("nvl(own.high, place) + 1", "whole.high")
+        dealt = stored(
+            join_totals(placed, own, ["bucket", "party"], "left").selectExpr(
+                "pass", *_BUCKET_ORDER, f"place DIV {_TILE_VECTORS} AS slice", f"array_union({before}, {after}) AS met"
+            )
+        )
+        tiles = "inline(transform(met, other -> struct(least(slice, other) AS low, greatest(slice, other) AS high)))"
+        return [
+            stored(
+                dealt.where(F.col("pass").isin(*passes))
+                .join(points.select("node", "copies", "vector"), "node")
+                .selectExpr(*_BUCKET_ORDER, "slice", "copies", "vector", tiles)
+                .groupBy("low", "high")
+                .applyInArrow(lambda rows: _compare_buckets(rows, threshold), _PAIRS)
+            )
+            for passes in batched(range(n_passes), self.passes_at_once)
+        ]
 
     def _degrees(self, points: DataFrame, pairs: DataFrame, labelled: DataFrame) -> DataFrame:
         """For each `node` with links, the number of rows with other vectors that are its `partners`."""
@@ -157,6 +206,24 @@ class ProjectionSearch:
         return compared.union(inferred).groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
+def _united(found: list[DataFrame]) -> DataFrame:
+    pairs = reduce(DataFrame.union, found).groupBy("a", "b", "a_copies", "b_copies")
+    return stored(pairs.agg(F.max("a_crowded").alias("a_crowded"), F.max("b_crowded").alias("b_crowded")))
+
+
+def _parties(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The `party` of each `node`: its whole component if that has a crowded vector, or else the node alone.
+
+    Such components are recounted, so no pair is needed within a party, and only one between any two.
+    """
+    crowded = pairs.where("a_crowded OR b_crowded").selectExpr("a AS node")
+    if crowded.isEmpty():
+        return points.selectExpr("node", "node AS party")
+    labelled = with_labels(points.select("node"), pairs)
+    crowds = labelled.join(crowded, "node", "left_semi").groupBy("label").agg(F.min("node").alias("party"))
+    return stored(join_totals(labelled, crowds, "label", "left").selectExpr("node", "nvl(party, node) AS party"))
+
+
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda so_far, term: so_far + term)
 
@@ -197,7 +264,7 @@ def _sign_strings(batches: Iterator[pa.RecordBatch], n_passes: int, seed: int) -
 
 def _compare_windows(rows: pa.Table, window: int, threshold: float) -> pa.Table:
     rows = rows.sort_by("place")
-    matrix, nodes, copies = _matrix(rows), rows["node"].to_numpy(), rows["copies"].to_numpy()
+    matrix = _matrix(rows)
     found = []
     for start in range(0, len(rows), window):
         close = _cosines(matrix[start : start + window], matrix[start : start + 2 * window]) >= threshold
@@ -211,7 +278,26 @@ def _compare_windows(rows: pa.Table, window: int, threshold: float) -> pa.Table:
     chain = np.cumsum(~np.isin(np.arange(len(rows)), b[dense & needed]))
     across = np.flatnonzero(dense & (chain[a] != chain[b]))
     needed[across[np.unique(chain[a[across]] * (len(rows) + 1) + chain[b[across]], return_index=True)[1]]] = True
-    a, b = np.where(nodes[a] < nodes[b], [a, b], [b, a])[:, needed]
+    return _as_pairs(rows, a[needed], b[needed], crowded)
+
+
+def _compare_buckets(rows: pa.Table, threshold: float) -> pa.Table:
+    matrix = _matrix(rows)
+    buckets, parties, slices = (rows[name].to_numpy() for name in ("bucket", "party", "slice"))
+    found = []
+    for bucket in np.unique(buckets):
+        low, high = (np.flatnonzero((buckets == bucket) & (slices == rows[end][0].as_py())) for end in ("low", "high"))
+        a, b = np.nonzero((_cosines(matrix[low], matrix[high]) >= threshold) & (parties[low, None] < parties[high]))
+        found.append([low[a], high[b]])
+    a, b = np.concatenate(found, axis=1)
+    order = np.lexsort([parties[a], parties[b]])
+    needed = order[changes(parties[a[order]], parties[b[order]])]
+    return _as_pairs(rows, a[needed], b[needed], np.zeros(len(rows), bool))
+
+
+def _as_pairs(rows: pa.Table, a: np.ndarray, b: np.ndarray, crowded: np.ndarray) -> pa.Table:
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    a, b = np.where(nodes[a] < nodes[b], [a, b], [b, a])
     columns = [values[end] for values in (nodes, copies, crowded) for end in (a, b)]
     return pa.table(columns, ["a", "b", "a_copies", "b_copies", "a_crowded", "b_crowded"])
 

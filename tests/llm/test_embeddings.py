@@ -61,6 +61,21 @@ def test_the_rim_of_a_large_group_is_counted_in_full(spark):
     assert (n_links == expected).all() and {row.component_id for row in found} == {0}
 
 
+def test_pairs_among_many_near_misses_are_found(spark):
+    rng = np.random.default_rng(4)
+    spread = unit(rng.standard_normal((6000, 64)))
+    # A third of the rows have a cosine of about 0.8 with each other, and of 0.91 with one partner.
+    aside = unit(rng.standard_normal((1500, 63)))
+    topic = np.insert(np.vstack([aside, at_cosine(rng, aside, 0.55)]), 0, 2, axis=1)
+    vectors = np.vstack([topic, spread])
+    found = ProjectionSearch(window=32).groups(embeddings(spark, enumerate(vectors.tolist())))
+    n_links, components = np.array(found.orderBy("vec_id").select("n_links", "component_id").collect()).T
+    expected = np.pad(true_links(topic).sum(axis=1), (0, len(spread)))
+    assert (n_links <= expected).all()
+    assert n_links.sum() >= 0.98 * expected.sum()
+    assert (components[:1500] == components[1500:3000]).mean() >= 0.98
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0, 0.0], [3.0, None, 0.0], [3.0, math.nan, 0.0], [math.inf, 1.0, 0.0]] * 2
     rows = [
