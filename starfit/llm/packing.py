@@ -6,6 +6,9 @@ rest is its deficit, which it carries into the next round. The rounds are laid e
 
 What a queue has earned and spent depends only on the number of the round. A task therefore starts with exactly
 the deficits that a single packer would have reached by then, and the tokens need not be shuffled.
+
+That takes a sum over all queues for each turn. With many sources, the turns are sorted by round instead, and a
+running total puts every token in the same place.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ from starfit.sources.scratch import literal_table
 _UNITS = 2**16
 _ID_SLICE_BYTES = 2 << 20
 _ENCODED = "doc_id BIGINT, source STRING, block INT, before BIGINT, doc_tokens BIGINT, ids BINARY"
+_TURNS = (
+    "doc_id BIGINT, source STRING, doc_tokens BIGINT, start BIGINT, length BIGINT,"
+    " round BIGINT, ahead BIGINT, text BINARY"
+)
 _PIECES = (
     "doc_id BIGINT, source STRING, doc_tokens BIGINT, start BIGINT, length BIGINT,"
     " sequence_id BIGINT, offset BIGINT, ids BINARY"
@@ -78,8 +85,9 @@ def pack(
     `offset`, and its `ids` as little-endian 32-bit integers. Only the last sequence is not full.
 
     `weights` are the target proportions by source, and must name every source. A queue that runs out leaves its
-    share to the others. Without weights, each sequence mirrors the corpus. The `max_queues` largest sources have a
-    queue each, and any others share one more. A larger `grain` gives longer pieces and a rougher mixture.
+    share to the others. Without weights, each sequence mirrors the corpus. A larger `grain` gives longer pieces and
+    a rougher mixture. Every source has its own queue and deficit. With more than `max_queues` sources, the tokens
+    are shuffled and each turn is a piece of its own; the sequences are the same.
 
     Queues keep the order of the input. Every row is packed, repeated or not and with or without an id. A null
     text is empty, so that it gives `end_id` alone, and a null source is a source of its own.
@@ -95,17 +103,20 @@ def pack(
     )
 
     blocks = stored(encoded.groupBy("block", "source").agg(F.sum("doc_tokens").alias("n")))
-    sources = _queues(blocks, weights, max_queues)
-    queues = sources.table.groupBy("queue").agg(F.sum("tokens"), F.sum("weight"))
-    by_queue = sorted(queues.collect())
-    totals, shares = np.array([row[1] for row in by_queue], np.int64), np.array([row[2] for row in by_queue])
-    schedule = RoundRobin(totals, np.ceil(shares / shares.sum() * window * _UNITS).astype(np.int64), grain)
-
-    lined_up = running_total(attach(blocks, sources.select("queue")), ["queue", "block", "source"], "n", "through")
-    starts = Lookup.of(lined_up.selectExpr("block", "source", "queue", "through - n AS ahead"), "block", "source")
+    sources = _queues(blocks, weights, window)
+    lined_up = running_total(attach(blocks, sources), ["front", "block"], "n", "through")
+    starts = Lookup.of(lined_up.selectExpr("block", *sources.table.columns, "through - n AS ahead"), "block", "source")
     placed = attach(encoded, starts).selectExpr(
-        "doc_id", "source", "doc_tokens", "queue", "ahead + before AS ahead", "ids AS text"
+        "doc_id", *sources.table.columns, "doc_tokens", "ahead + before AS ahead", "ids AS text"
     )
+    if sources.n_rows > max_queues:
+        turns = placed.mapInArrow(lambda batches: _split_turns(batches, grain, id_type), _TURNS)
+        in_order = running_total(turns, ["round", "ahead"], "length", "through")
+        return in_order.mapInArrow(lambda batches: _cut_turns(batches, window, id_type), _PIECES)
+
+    queues = sorted(sources.table.select("front", "tokens", "quantum").collect())
+    _, totals, quanta = np.array(queues, np.int64).reshape(-1, 3).T
+    schedule = RoundRobin(totals, quanta, grain)
     return placed.mapInArrow(lambda batches: _cut(batches, schedule, window, id_type), _PIECES)
 
 
@@ -116,20 +127,21 @@ def sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), ids.alias("ids"))
 
 
-def _queues(blocks: DataFrame, weights: Mapping[str | None, float] | None, max_queues: int) -> Lookup:
-    """Each source's `tokens`, `weight` and `queue`."""
-    spark = blocks.sparkSession
-    sources = blocks.groupBy("source").agg(F.sum("n").alias("tokens"))
-    largest = sources.orderBy(F.desc("tokens"), "source").limit(max_queues).collect()
-    own = literal_table(spark, [(row.source, queue) for queue, row in enumerate(largest)], "source STRING, queue INT")
-    sources = attach(sources, Lookup.of(own, "source")).fillna({"queue": max_queues})
+def _queues(blocks: DataFrame, weights: Mapping[str | None, float] | None, window: int) -> Lookup:
+    """Each source's `tokens` and `quantum`, and its `front` when the queues are laid end to end, largest first."""
+    sizes = blocks.groupBy("source").agg(F.sum("n").alias("tokens"))
+    sources = running_total(sizes, [F.desc("tokens"), "source"], "tokens", "through")
     if weights is None:
-        return Lookup.of(sources.selectExpr("*", "double(tokens) AS weight"), "source")
-    given = literal_table(spark, weights.items(), "source STRING, weight DOUBLE")
-    weighed = Lookup.of(attach(sources, Lookup.of(given, "source")), "source", lacking="count_if(weight IS NULL)")
+        sources = sources.selectExpr("*", "double(tokens) AS weight")
+    else:
+        given = literal_table(blocks.sparkSession, weights.items(), "source STRING, weight DOUBLE")
+        sources = attach(sources, Lookup.of(given, "source"))
+    weighed = Lookup.of(sources, "source", lacking="count_if(weight IS NULL)")
     if weighed.totals["lacking"]:
         raise ValueError(f"{weighed.totals['lacking']} of the sources have no weight.")
-    return weighed
+    whole = weighed.table.agg(F.sum("weight")).first()[0] or 1.0
+    quantum = f"ceil(weight / {whole!r}D * {window * _UNITS}) AS quantum"
+    return weighed.select("tokens", quantum, "through - tokens AS front")
 
 
 def _encode(
@@ -159,37 +171,80 @@ def _cut(
     batches: Iterator[pa.RecordBatch], schedule: RoundRobin, window: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, _ID_SLICE_BYTES):
-        queues, lengths = rows["queue"].to_numpy(), rows["doc_tokens"].to_numpy()
-        heads = rows["ahead"].to_numpy() - bounds_of(schedule.totals)[queues]
+        fronts, lengths = rows["front"].to_numpy(), rows["doc_tokens"].to_numpy()
+        queues, heads = np.searchsorted(bounds_of(schedule.totals), fronts), rows["ahead"].to_numpy() - fronts
 
         # One run for each round in which a document is served, at its `position` among all tokens.
-        first = schedule.round_of(queues, heads)
-        n_rounds = schedule.round_of(queues, heads + lengths - 1) - first + 1
-        n_grains = (heads + lengths - 1) // schedule.grain - heads // schedule.grain + 1
-        n_turns = np.minimum(n_rounds, n_grains)
-        row, turn = owners_of(n_turns), ranges(np.zeros_like(n_turns), n_turns)
-        # A queue that earns less than a grain a round sits some rounds out.
-        by_grain = schedule.round_of(queues[row], heads[row] + turn * schedule.grain)
-        rounds = np.maximum(first[row] + turn, by_grain)
-        start = np.maximum(schedule.served(queues[row], rounds) - heads[row], 0)
+        row, rounds, start = _turns(schedule, queues, heads, lengths)
         others = schedule.served_by_others(queues[row], rounds)
         apart = changes(row, others)
         row, start, position = row[apart], start[apart], (others + heads[row] + start)[apart]
         length = np.diff(bounds_of(lengths)[row] + start, append=lengths.sum())
+        yield _pieces(rows, row, start, length, position, window, id_type)
 
-        # A run that crosses the end of a window is cut there.
-        n_windows = (position + length - 1) // window - position // window + 1
-        run, sequence = owners_of(n_windows), ranges(position // window, n_windows)
-        begins = np.maximum(position[run], sequence * window)
-        sizes = np.minimum((position + length)[run], (sequence + 1) * window) - begins
-        ids = np.frombuffer(b"".join(rows["text"].to_pylist()), id_type).astype("<u4")
+
+def _split_turns(batches: Iterator[pa.RecordBatch], grain: int, id_type: str) -> Iterator[pa.RecordBatch]:
+    """A row for each round in which a document is served. That needs no queue but the document's own."""
+    for rows in text_slices(batches, _ID_SLICE_BYTES):
+        ahead, lengths = rows["ahead"].to_numpy(), rows["doc_tokens"].to_numpy()
+        schedule = RoundRobin(rows["tokens"].to_numpy(), rows["quantum"].to_numpy(), grain)
+        row, rounds, start = _turns(schedule, np.arange(len(rows)), ahead - rows["front"].to_numpy(), lengths)
+        bounds = np.append(bounds_of(lengths)[row] + start, lengths.sum())
         yield pa.record_batch(
             {
-                **{name: rows[name].take(row[run]) for name in ("doc_id", "source", "doc_tokens")},
-                "start": start[run] + begins - position[run],
-                "length": sizes,
-                "sequence_id": sequence,
-                "offset": begins % window,
-                "ids": as_binaries(ids, bounds_of(sizes)),
+                **{name: rows[name].take(row) for name in ("doc_id", "source", "doc_tokens")},
+                "start": start,
+                "length": np.diff(bounds),
+                "round": rounds,
+                "ahead": ahead[row] + start,
+                "text": as_binaries(np.frombuffer(b"".join(rows["text"].to_pylist()), id_type), bounds),
             }
         )
+
+
+def _cut_turns(batches: Iterator[pa.RecordBatch], window: int, id_type: str) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches, _ID_SLICE_BYTES):
+        start, length, through = (rows[name].to_numpy() for name in ("start", "length", "through"))
+        yield _pieces(rows, np.arange(len(rows)), start, length, through - length, window, id_type)
+
+
+def _turns(
+    schedule: RoundRobin, queues: np.ndarray, heads: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each turn of these documents: its document, its round, and its start in the document."""
+    first = schedule.round_of(queues, heads)
+    n_rounds = schedule.round_of(queues, heads + lengths - 1) - first + 1
+    n_grains = (heads + lengths - 1) // schedule.grain - heads // schedule.grain + 1
+    n_turns = np.minimum(n_rounds, n_grains)
+    row, turn = owners_of(n_turns), ranges(np.zeros_like(n_turns), n_turns)
+    # A queue that earns less than a grain a round sits some rounds out.
+    by_grain = schedule.round_of(queues[row], heads[row] + turn * schedule.grain)
+    rounds = np.maximum(first[row] + turn, by_grain)
+    return row, rounds, np.maximum(schedule.served(queues[row], rounds) - heads[row], 0)
+
+
+def _pieces(
+    rows: pa.RecordBatch,
+    row: np.ndarray,
+    start: np.ndarray,
+    length: np.ndarray,
+    position: np.ndarray,
+    window: int,
+    id_type: str,
+) -> pa.RecordBatch:
+    """The pieces of runs that cover the ids of `rows` in order. A run that crosses the end of a window is cut there."""
+    n_windows = (position + length - 1) // window - position // window + 1
+    run, sequence = owners_of(n_windows), ranges(position // window, n_windows)
+    begins = np.maximum(position[run], sequence * window)
+    sizes = np.minimum((position + length)[run], (sequence + 1) * window) - begins
+    ids = np.frombuffer(b"".join(rows["text"].to_pylist()), id_type).astype("<u4")
+    return pa.record_batch(
+        {
+            **{name: rows[name].take(row[run]) for name in ("doc_id", "source", "doc_tokens")},
+            "start": start[run] + begins - position[run],
+            "length": sizes,
+            "sequence_id": sequence,
+            "offset": begins % window,
+            "ids": as_binaries(ids, bounds_of(sizes)),
+        }
+    )

@@ -1,4 +1,6 @@
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -58,6 +60,25 @@ def test_windows_hold_the_target_proportions_until_a_source_runs_out(spark, voca
     assert sum(counts["books"] for counts in of_two) == pytest.approx(len(of_two) * 256 * 2 / 3, rel=0.02)
 
 
+def test_every_source_of_a_long_tail_keeps_to_its_share(spark, vocabulary):
+    rows = [(n, prose(60, 1), "en", f"site{n}") for n in range(400)]
+    pieces = pack(documents(spark, rows), vocabulary, 1, grain=2).collect()
+    served, deficit, left = [], 0, pieces[0].doc_tokens
+    while left:
+        grains, deficit = divmod(deficit + Fraction(2048, 400), 2)
+        turn = min(2 * grains, left)
+        served += sorted([row[3] for row in rows] * turn)
+        left -= turn
+    assert [mixture(window) for window in windows_of(pieces)] == list(map(Counter, batched(served, 2048)))
+
+
+@pytest.mark.parametrize("weights", [None, {"web": 1, "books": 2, None: 40}])
+def test_sorted_turns_give_the_same_sequences_as_computed_ones(spark, vocabulary, any_limits, weights):
+    docs = literal_table(spark, ROWS, DOCUMENTS)
+    computed, in_order = (pack(docs, vocabulary, 1, window=256, weights=weights, max_queues=n) for n in (3, 1))
+    assert_same_rows(*(rows_of(sequences(p).selectExpr("sequence_id", "md5(ids)")) for p in (in_order, computed)))
+
+
 def test_partitions_do_not_change_the_sequences(spark, vocabulary, any_limits):
     docs = literal_table(spark, ROWS, DOCUMENTS)
     assert docs.rdd.getNumPartitions() > 1
