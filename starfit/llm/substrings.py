@@ -4,6 +4,9 @@ A gear hash rolls over each text, and the text is cut wherever that hash is lowe
 (the local-extremum rule of Bjørner, Blass and Gurevich, 2010). A cut depends only on the bytes around it, so a
 passage falls into the same chunks wherever it stands, and an insertion disturbs only its own neighbourhood.
 Chunks are then deduplicated across the corpus by their digests.
+
+The cuts near the ends of a passage depend on its surroundings, so one of short words may share too few whole chunks
+to be noticed. Every such passage gets a digest of its own.
 """
 
 from __future__ import annotations
@@ -22,39 +25,41 @@ from starfit.llm.tables import join_totals, stored, stored_result
 _GEAR_BITS = 16
 _BARRED = 2 << _GEAR_BITS
 _SLICE_BYTES = 1 << 20
-_CHUNKS = "owner BIGINT, text_key BIGINT, start INT, end INT, digest BIGINT, again BOOLEAN"
+_PIECES = "owner BIGINT, text_key BIGINT, start INT, end INT, digest BIGINT, again BOOLEAN, passage BOOLEAN"
 _NO_SPANS = "CAST(array() AS ARRAY<STRUCT<start: INT, end: INT>>)"
 
 
-def remove_repeats(docs: DataFrame, min_chars: int = 120, radius: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_chars: int = 120, radius: int = 20, min_words: int = 51) -> DataFrame:
     """All rows, with every run of at least `min_chars` characters of chunks seen earlier cut out of `text`.
 
     Adds `removed_spans` (`start` and exclusive `end` in code points of the old text), `removed_chars`, and
     `repeated_chars`, which counts such runs in their first occurrence too. Chunks are about twice `radius` bytes
-    long and begin with a word where they can. About a chunk stays at either end of a removed passage, so the
-    defaults suit passages of some 40 words or more. Each distinct chunk survives at least once.
+    long and begin with a word where they can. About a chunk stays at either end of a removed run.
+
+    A repeat of `min_words` words is cut however short they are: where its chunks might not reach `min_chars`, it is
+    matched and removed as a whole. Only text that has an earlier occurrence is removed.
 
     Earlier means in a document with a smaller id, or further up in the same text. Rows without an id come last,
     in the order of a hash of their text. Rows that share an id are not cut on account of each other, so repeated
     rows get the same result. A null or empty text stays as it is.
     """
-    if min_chars < 1 or radius < 1:
-        raise ValueError("The least length and the radius must be positive.")
+    if min_chars < 1 or radius < 1 or min_words < 1:
+        raise ValueError("The least lengths and the radius must be positive.")
 
     def find_runs() -> DataFrame:
-        pieces = stored(chunks(docs, radius))
+        pieces = stored(_pieces(docs, radius, min_chars, min_words))
         digests = pieces.groupBy("digest").agg(
             F.min("owner").alias("first"), F.expr("max(owner) > min(owner) OR max(again) AS repeated")
         )
         repeats = join_totals(pieces, digests.where("repeated").drop("repeated"), "digest")
         listed = repeats.groupBy("owner", "text_key").agg(
-            F.expr("sort_array(collect_set(struct(start, end, again OR owner > first AS later))) AS found")
+            F.expr("sort_array(collect_set(struct(start, end, again OR owner > first AS later, passage))) AS found")
         )
         return listed.select(
             "owner",
             "text_key",
-            let(F.filter("found", lambda chunk: chunk["later"]), lambda later: _runs(later, min_chars)).alias("spans"),
-            _length(_runs(F.col("found"), min_chars)).alias("repeated_chars"),
+            let(F.filter("found", lambda chunk: chunk["later"]), lambda later: _spans(later, min_chars)).alias("spans"),
+            _length(_spans(F.col("found"), min_chars)).alias("repeated_chars"),
         )
 
     runs = stored_result(docs.sparkSession, find_runs).where("repeated_chars > 0")
@@ -73,8 +78,7 @@ def remove_repeats(docs: DataFrame, min_chars: int = 120, radius: int = 20) -> D
 def chunks(docs: DataFrame, radius: int = 20) -> DataFrame:
     """Every chunk: its document (`owner`, `text_key`), `start`, `end`, 64-bit `digest`, and whether its text has
     had the same chunk before (`again`)."""
-    texts = docs.select(_owner(), text_key(), whole_text().cast("binary").alias("text"))
-    return texts.mapInArrow(lambda batches: _chunk(batches, radius), _CHUNKS)
+    return _pieces(docs, radius, min_chars=0, min_words=1).drop("passage")
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -93,10 +97,28 @@ def _owner() -> Column:
     return F.coalesce(document_id(), F.shiftrightunsigned(text_key(), 2) + 2**62).alias("owner")
 
 
+def _pieces(docs: DataFrame, radius: int, min_chars: int, min_words: int) -> DataFrame:
+    """The chunks, and each `passage` of `min_words` words that is not sure to hold `min_chars` characters of them."""
+    texts = docs.select(_owner(), text_key(), whole_text().cast("binary").alias("text"))
+    return texts.mapInArrow(lambda batches: _chunk(batches, radius, min_chars, min_words), _PIECES)
+
+
+def _spans(ordered: Column, min_chars: int) -> Column:
+    """The spans covered by passages and by long enough runs of chunks."""
+    runs = let(F.filter(ordered, lambda piece: ~piece["passage"]), lambda found: _runs(found, min_chars))
+    passages = F.filter(ordered, lambda piece: piece["passage"])
+
+    def edges(spans: Column) -> Column:
+        starts, ends = (F.sort_array(F.concat(spans[edge], passages[edge])) for edge in ("start", "end"))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return let(let(runs, edges), lambda spans: _runs(spans, 1))
+
+
 def _runs(ordered: Column, min_chars: int) -> Column:
-    """The spans of at least `min_chars` characters that adjoining chunks form."""
-    opening = F.filter(ordered, lambda chunk, i: ~F.get(ordered, i - 1)["end"].eqNullSafe(chunk["start"]))
-    closing = F.filter(ordered, lambda chunk, i: ~F.get(ordered, i + 1)["start"].eqNullSafe(chunk["end"]))
+    """The spans of at least `min_chars` characters that adjoining or overlapping ones form."""
+    opening = F.filter(ordered, lambda span, i: ~(F.get(ordered, i - 1)["end"] >= span["start"]).eqNullSafe(True))
+    closing = F.filter(ordered, lambda span, i: ~(F.get(ordered, i + 1)["start"] <= span["end"]).eqNullSafe(True))
     runs = F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
     return F.filter(runs, lambda run: run["end"] - run["start"] >= min_chars)
 
@@ -105,7 +127,7 @@ def _length(spans: Column) -> Column:
     return total(F.transform(spans, lambda span: span["end"] - span["start"]))
 
 
-def _chunk(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+def _chunk(batches: Iterator[pa.RecordBatch], radius: int, min_chars: int, min_words: int) -> Iterator[pa.RecordBatch]:
     # Texts are laid end to end, far enough apart that none has a say in another's cuts.
     margin = max(radius, _GEAR_BITS)
     for rows in text_slices(batches, _SLICE_BYTES):
@@ -116,36 +138,68 @@ def _chunk(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Record
         inside_character = np.flatnonzero(data & 0xC0 == 0x80)
 
         barred = np.concatenate([inside_character, ranges(margins, np.full(len(margins), margin))])
-        cuts = np.unique(np.concatenate([starts, ends, _local_minima(data, barred, radius)]))
-        row = np.searchsorted(starts, cuts[:-1], "right") - 1
-        real = cuts[:-1] < ends[row]
-        row, digests = row[real], hash_strings(as_binaries(data, cuts)).view(np.int64)[real]
-        order = np.lexsort([digests, row])
-        again = np.empty(len(row), bool)
-        again[order] = ~changes(row[order], digests[order])
-
-        points = cuts - np.searchsorted(inside_character, cuts)
-        origin = (starts - np.searchsorted(inside_character, starts))[row]
-        yield pa.record_batch(
-            {
-                "owner": rows["owner"].take(row),
-                "text_key": rows["text_key"].take(row),
-                "start": (points[:-1][real] - origin).astype(np.int32),
-                "end": (points[1:][real] - origin).astype(np.int32),
-                "digest": digests,
-                "again": again,
-            }
-        )
+        minima, anchors = _local_minima(data, barred, radius)
+        cuts = np.unique(np.concatenate([starts, ends, minima]))
+        real = cuts[:-1] < ends[np.searchsorted(starts, cuts[:-1], "right") - 1]
+        tiling = cuts[:-1][real], cuts[1:][real], hash_strings(as_binaries(data, cuts))[real]
+        start, end = _short_passages(data, anchors, inside_character, radius, min_chars, min_words)
+        real = end <= ends[np.searchsorted(starts, start, "right") - 1]
+        contents = pa.array((data[a:b].tobytes() for a, b in zip(start[real], end[real])), pa.large_binary())
+        passages = start[real], end[real], hash_strings(contents, seed=1)
+
+        for passage, (start, end, digests) in ((False, tiling), (True, passages)):
+            row = np.searchsorted(starts, start, "right") - 1
+            order = np.lexsort([digests, row])
+            new = changes(row[order], digests[order])
+            again = np.empty(len(row), bool)
+            again[order] = start[order] >= end[order[new]][np.cumsum(new) - 1]
+
+            origin = _code_points(starts, inside_character)[row]
+            yield pa.record_batch(
+                {
+                    "owner": rows["owner"].take(row),
+                    "text_key": rows["text_key"].take(row),
+                    "start": (_code_points(start, inside_character) - origin).astype(np.int32),
+                    "end": (_code_points(end, inside_character) - origin).astype(np.int32),
+                    "digest": digests.view(np.int64),
+                    "again": again,
+                    "passage": np.full(len(row), passage),
+                }
+            )
+
+
+def _code_points(positions: np.ndarray, inside_character: np.ndarray) -> np.ndarray:
+    return positions - np.searchsorted(inside_character, positions)
+
+
+def _within_word(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+
+
+def _short_passages(
+    data: np.ndarray, anchors: np.ndarray, inside_character: np.ndarray, radius: int, min_chars: int, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the passages whose inner `anchors` span less than `min_chars` characters.
+
+    An anchor is inner if no byte outside the passage has a say in it. Between two, all copies have the same chunks.
+    """
+    word_starts, word_ends = (np.flatnonzero(np.diff(_within_word(data))) + 1).reshape(-1, 2).T
+    end = word_ends[min_words - 1 :]
+    start = word_starts[: len(end)]
+    points = _code_points(np.concatenate([[0], anchors, [len(data)]]), inside_character)
+    first = points[np.searchsorted(anchors, start + radius + _GEAR_BITS) + 1]
+    last = points[np.searchsorted(anchors, end - radius)]
+    short = np.maximum(last - first, 0) < min_chars
+    return start[short], end[short]
 
 
-def _local_minima(data: np.ndarray, barred: np.ndarray, radius: int) -> np.ndarray:
-    """The positions whose cost is the lowest within `radius`.
+def _local_minima(data: np.ndarray, barred: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions whose cost is the lowest within `radius`, and the *anchors* among them, which have no tie.
 
     The cost of a cut is the gear hash of the bytes before it, and more if it does not follow white space.
     """
-    within_word = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
     cost = np.zeros(len(data), np.int32)
-    cost[1:] = (gear_hashes(data) + (within_word.astype(np.int32) << _GEAR_BITS))[:-1]
+    cost[1:] = (gear_hashes(data) + (_within_word(data).astype(np.int32) << _GEAR_BITS))[:-1]
     cost[barred] = _BARRED
 
     lowest, width = cost, 1
@@ -159,4 +213,4 @@ def _local_minima(data: np.ndarray, barred: np.ndarray, radius: int) -> np.ndarr
     # Where a short string is repeated over and over, its minima tie. Evenly spaced ones then give equal chunks.
     gaps, number = np.diff(minima, prepend=-radius), np.arange(len(minima))
     place_among_ties = number - np.maximum.accumulate(number * (gaps > radius))
-    return minima[place_among_ties % (radius // gaps + 1) == 0]
+    return minima[place_among_ties % (radius // gaps + 1) == 0], radius + np.flatnonzero(middle < nearby)

@@ -55,6 +55,27 @@ def test_later_copies_of_passages_go_and_clean_texts_stay(spark):
         assert text[start:end].strip() in passage
 
 
+def test_passages_of_many_short_words_go_too(spark):
+    rng = random.Random(1)
+    tables = [
+        " ".join("".join(rng.choices("0123456789é", k=width)) for _ in range(51)) for width in [1, 2, 3, 4] * 50
+    ]
+    first, later = (
+        [f"{prose(30, seed + n)}{mark} {table} {mark}{prose(30, 2 * seed + n)}" for n, table in enumerate(tables)]
+        for seed, mark in ((1000, "<"), (3000, ">"))
+    )
+    twice, too_short = (" ".join(rng.choices("0123456789", k=n)) for n in (51, 50))
+    texts = [*first, *later, f"{twice} and {twice}", too_short, too_short]
+    rows = remove_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert sum(row.removed_chars > 0 for row in rows[200:400]) == 200
+    assert all(row.text == text and row.repeated_chars > 0 for row, text in zip(rows, first))
+    for row, text, table in zip(rows[200:], later, tables):
+        ((start, end),) = row.removed_spans
+        assert row.text == text[:start] + text[end:] and row.removed_chars == end - start
+        assert text[start:end].strip() in table and end - start >= min(len(table), 120)
+    assert [row.text for row in rows[400:]] == [f"{twice} and ", too_short, too_short]
+
+
 def test_removal_equals_a_pass_over_the_chunks_in_order(spark):
     rng, passages = random.Random(0), [prose(n, n) for n in range(10, 120, 10)]
     texts = [" 😀 ".join(rng.choices([*passages, prose(40, 500 + n)], k=5)) for n in range(80)] + [prose(30_000, 1)] * 2
