@@ -1,6 +1,7 @@
 """Comparing results, and reading what the tests need from Spark."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -90,6 +91,21 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark, action):
+    """The action's result, and Spark's metrics of each stage that it ran."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = (context.statusTracker().getJobInfo(job) for job in engine.statusTracker().getJobIdsForTag(tag))
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return result, [engine.statusStore().lastStageAttempt(stage) for stage in known]
+
+
 def scratch_tables(spark):
     """The columnar checkpoints that now lie in the session's shared folder."""
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))
