@@ -133,5 +133,5 @@ def ranking_quality(model: AdditiveModel, test: DataFrame) -> DataFrame:
 
     A pair with equal effects counts half. Users need not be known: their effect would not change the order.
     """
-    scores = model.effects["movie"].select(f"{comparable('movie_effect')} AS score")
+    scores = model.effects["movie"].popular_by("movie_n").select(f"{comparable('movie_effect')} AS score")
     return count_pairs(usable(test), scores).selectExpr("*", "(n_concordant + n_tied / 2) / n_pairs AS concordance")

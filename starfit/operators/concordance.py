@@ -15,12 +15,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.operators.lookup import Lookup, attach, crowded_keys
+from starfit.operators.lookup import Lookup, attach, attach_around, gather, split_crowded
 from starfit.operators.ranking import number_rows
 from starfit.session import task_rows, together
 
 _MAX_BANDS = 4096
 _RATINGS_PER_MOVIE = 16
+_CELL = ("user_id", "movie_id", "rating")
 
 
 def count_pairs(rows: DataFrame, scores: Lookup) -> DataFrame:
@@ -28,21 +29,35 @@ def count_pairs(rows: DataFrame, scores: Lookup) -> DataFrame:
 
     `scores` gives the `score` by movie; rows of other movies are left out.
     """
-    ratings = rows.select("rating").distinct()
-    leaves, even = together(
-        rows.sparkSession,
-        lambda: Lookup.of(number_rows(ratings, ["rating"]).selectExpr("rating", "place - 1 AS leaf"), "rating"),
-        crowded_keys(rows, ["user_id"]).isEmpty,
+    leaves, (ordinary, crowded) = together(
+        rows.sparkSession, lambda: _leaves(rows), lambda: split_crowded(rows.select(*_CELL), "user_id")
     )
-    cell = ("user_id", "movie_id", "rating")
-    cells = rows.selectExpr(*cell, "1L AS count") if even else rows.groupBy(*cell).count()
-    cells = attach(cells, scores, leaves, how="inner")
-    cells = cells.selectExpr("*", "0 AS band") if even else _with_bands(cells, scores)
-
     depth = max((leaves.n_rows - 1).bit_length(), 1)
+    # A task holds each of its rows once per level of the tree.
+    size = leaves.totals["n_ratings"] * depth
+    cells = attach_around(
+        attach(ordinary, leaves, how="inner").drop("rating"),
+        [scores.select("score", "true AS is_scored")],
+        lambda rows: gather(rows, size, "user_id"),
+    )
+    counts = _by_user(_by_band(cells.where("is_scored").selectExpr("*", "1L AS count", "0 AS band"), depth))
+    if crowded is None:
+        return counts
+    cells = _with_bands(attach(crowded.groupBy(*_CELL).count(), scores, leaves, how="inner"), scores)
+    by_band = _by_band(gather(cells, size, "user_id", "band"), depth)
+    return counts.union(_by_user(_combine(by_band, ["user_id", "node"], "band")))
+
+
+def _leaves(rows: DataFrame) -> Lookup:
+    """The `leaf` of each distinct rating, with the number of all rows as the total `n_ratings`."""
+    numbered = number_rows(rows.groupBy("rating").count(), ["rating"])
+    return Lookup.of(numbered, "rating", n_ratings="coalesce(sum(count), 0)").select("place - 1 AS leaf")
+
+
+def _by_band(cells: DataFrame, depth: int) -> DataFrame:
+    """The sums per user, band of scores and node of the tree."""
     at_nodes = (
-        cells.repartition("user_id", *([] if even else ["band"]))
-        .selectExpr("*", f"explode(sequence(0, {depth - 1})) AS level")
+        cells.selectExpr("*", f"explode(sequence(0, {depth - 1})) AS level")
         .groupBy("user_id", "band", F.expr(f"shiftright(leaf + {2**depth}L, level + 1) AS node"), "score", "movie_id")
         .agg(
             F.expr("sum(count * (1 - getbit(leaf, level))) AS low"), F.expr("sum(count * getbit(leaf, level)) AS high")
@@ -55,8 +70,10 @@ def count_pairs(rows: DataFrame, scores: Lookup) -> DataFrame:
         F.expr("sum(low) * sum(high) AS same_score"),
         F.expr("0L AS concordant"),
     )
-    by_band = _combine(by_score, ["user_id", "band", "node"], "score")
-    by_node = by_band if even else _combine(by_band, ["user_id", "node"], "band")
+    return _combine(by_score, ["user_id", "band", "node"], "score")
+
+
+def _by_user(by_node: DataFrame) -> DataFrame:
     by_user = by_node.groupBy("user_id").agg(
         F.expr("sum(low * high - same_movie) AS n_pairs"),
         F.expr("sum(concordant) AS n_concordant"),

@@ -8,12 +8,13 @@ shuffle and nothing later relies on the join's partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
+from math import ceil
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -27,6 +28,12 @@ MAX_WAYS = 65_536
 _ROW_OVERHEAD_BYTES = 32
 _COUNTING_BUCKETS = 2**14
 
+# A task of `gather` holds about this many times `taskRows` rows.
+_GATHERED_SIZE = 10
+
+# Popular keys are chosen to fill this share of a broadcast, as their rows may be longer than the average.
+_POPULAR_FILL = 0.9
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -37,6 +44,7 @@ class Lookup:
     totals: Mapping[str, Any]
     crowded: DataFrame | None = None
     may_be_crowded: bool = True
+    loads: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str, columnar: bool = False, **totals: str) -> Lookup:
@@ -59,6 +67,11 @@ class Lookup:
         fixed = _ROW_OVERHEAD_BYTES + 8 * len(self.table.columns)
         return self.n_rows * fixed + self.totals["variable_bytes"] <= broadcast_bytes(self.table.sparkSession)
 
+    @property
+    def values(self) -> list[str]:
+        """The columns that a join adds."""
+        return [column for column in self.table.columns if column not in self.keys]
+
     def select(self, *columns: str) -> Lookup:
         """Keep the keys and these SQL expressions, which must not create new text or arrays."""
         return replace(self, table=self.table.selectExpr(*self.keys, *columns))
@@ -72,6 +85,16 @@ class Lookup:
         """Say, as SQL over the table, how many rows each key will meet. That saves counting them."""
         return self if self.is_small else replace(self, crowded=crowded_keys(self.table, self.keys, load))
 
+    def meeting(self, rows: DataFrame) -> Lookup:
+        """Unless they are known, find the crowded keys in `rows`, which must be cheap to read."""
+        if self.is_small or self.crowded is not None or not self.may_be_crowded:
+            return self
+        return replace(self, crowded=crowded_in_scan(rows, _typed_keys(self)))
+
+    def popular_by(self, load: str) -> Lookup:
+        """Say, as SQL over the table, which keys are likely to meet the most rows. `attach_around` uses that."""
+        return replace(self, loads=self.table.selectExpr(*self.keys, f"{load} AS _load"))
+
     def one_to_one(self) -> Lookup:
         """Say that the rows to be joined hold each key only once or a few times."""
         return replace(self, may_be_crowded=False)
@@ -98,6 +121,46 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return joined
 
 
+def attach_around(rows: DataFrame, lookups: Sequence[Lookup], move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Left-join lookups that have the same keys to rows that `move` shuffles by another key, and keep that layout.
+
+    Whatever can be broadcast is joined after the move. Of large tables, that is the part for the most popular
+    keys. Only the rows of the other keys are shuffled for a join, and only they carry its columns along.
+    """
+    if all(lookup.is_small for lookup in lookups):
+        return attach(move(rows), *lookups)
+    popular = None if rows.isStreaming else _popular_part(lookups)
+    if popular is None:
+        return move(attach(rows, *lookups))
+    rare, common = (attach(rows, popular.select(), how=how) for how in ("left_anti", "left_semi"))
+    moved = move(attach(rare, *lookups).unionByName(common, allowMissingColumns=True))
+    late = {column: f"_popular_{column}" for column in popular.values}
+    joined = attach(moved, popular.select(*(f"{column} AS {name}" for column, name in late.items())))
+    return joined.withColumns({column: F.coalesce(column, name) for column, name in late.items()}).drop(*late.values())
+
+
+def gathering_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks of `gather` so many rows fill."""
+    return ceil(n_rows / (_GATHERED_SIZE * task_rows(spark)))
+
+
+def gather(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Repartition by `keys` into tasks of bounded size, however few shuffle partitions the session has."""
+    n_tasks = gathering_tasks(rows.sparkSession, n_rows)
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that fit a task, and those of crowded keys, if any. `rows` must be cheap to read."""
+    crowded, totals = checkpoint_with_totals(crowded_in_scan(rows, [key]), n="count(*)")
+    if not totals["n"]:
+        return rows, None
+    listed = F.expr(f"xxhash64({key}) = _crowd")
+    return rows.join(F.broadcast(crowded), listed, "left_anti"), rows.join(F.broadcast(crowded), listed, "left_semi")
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], load: str = "1") -> DataFrame:
     """The keys with too many rows for one task, as `_crowd` (the key's hash) and `_ways` (tasks needed)."""
     per_task = task_rows(rows.sparkSession)
@@ -137,10 +200,34 @@ def _salted(rows: DataFrame, keys: Sequence[str], crowded: DataFrame, salt: str)
     return marked.selectExpr("*", f"{salt} AS _salt").drop("_crowd", "_ways")
 
 
+def _popular_part(lookups: Sequence[Lookup]) -> Lookup | None:
+    """All the lookups' columns for as many of the most popular keys as one broadcast holds; None if for none."""
+    ranked = next((lookup for lookup in lookups if lookup.loads is not None), None)
+    if ranked is None:
+        return None
+    widths = (8 * len(each.values) + each.totals["variable_bytes"] / max(each.n_rows, 1) for each in lookups)
+    row_bytes = _ROW_OVERHEAD_BYTES + 8 * len(ranked.keys) + sum(widths)
+    room = int(_POPULAR_FILL * broadcast_bytes(ranked.table.sparkSession) / row_bytes)
+    if not room:
+        return None
+    chosen = ranked.loads
+    if room < ranked.n_rows:
+        share = room / ranked.n_rows
+        bar = chosen.selectExpr(f"approx_percentile(_load, {1 - share}D, {min(ceil(50 / share), 10**6)})").first()[0]
+        chosen = chosen.where(F.col("_load") > bar)
+    keys = chosen.select(*ranked.keys).distinct()
+    part = Lookup.of(attach(keys, *(lookup.one_to_one() for lookup in lookups)), *ranked.keys)
+    return part if part.n_rows and part.is_small else None
+
+
+def _typed_keys(lookup: Lookup) -> list[str]:
+    """Equal numbers of different types hash differently, so keys are hashed in the table's types."""
+    types = dict(lookup.table.dtypes)
+    return [f"try_cast({key} AS {types[key]})" for key in lookup.keys]
+
+
 def _salted_joins(rows: DataFrame, lookups: list[Lookup], counted: DataFrame, how: str) -> DataFrame:
-    keys, types = lookups[0].keys, dict(lookups[0].table.dtypes)
-    # Equal numbers of different types hash differently.
-    typed = [f"try_cast({key} AS {types[key]})" for key in keys]
+    keys, typed = lookups[0].keys, _typed_keys(lookups[0])
     known = [lookup.crowded for lookup in lookups if lookup.crowded is not None]
     crowded = known[0] if known else crowded_keys(counted, typed)
     rows = with_salt(rows, typed, crowded)
