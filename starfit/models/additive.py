@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfit.functions.formulas import double
 from starfit.models.recipes import TERM_KEYS
-from starfit.operators.lookup import Lookup, attach, crowded_keys
+from starfit.operators.lookup import Lookup, attach, attach_around, crowded_keys
 from starfit.operators.ratings import usable
 from starfit.sources.scratch import literal_table
 from starfit.sources.store import Store, Version
@@ -121,16 +121,31 @@ class AdditiveModel:
 
 
 def attach_terms(
-    rows: DataFrame, tables: Iterable[Lookup], catalogue: Lookup | None, more_keys: Iterable[str] = ()
+    rows: DataFrame,
+    tables: Iterable[Lookup],
+    catalogue: Lookup | None,
+    more_keys: Iterable[str] = (),
+    move: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Left-join tables keyed by terms. Their keys and `more_keys` come from the catalogue if `rows` lacks them.
 
-    The order is fixed: the catalogue then shares the movie table's shuffle, and the user table, which is
-    the widest, comes after it.
+    The catalogue and the movie tables are attached around any `move` of the rows and the join by user, so most
+    rows are shuffled at most once, and before they grow wide.
     """
     order = list(TERM_KEYS.values())
     lookups = sorted(tables, key=lambda lookup: order.index(lookup.keys[0]))
     missing = sorted({*more_keys, *(lookup.keys[0] for lookup in lookups)} - set(rows.columns))
     if missing and catalogue is None:
         raise ValueError(f"The rows lack {', '.join(missing)} and there is no catalogue to supply it.")
-    return attach(rows, *([catalogue.select(*missing)] if missing else []), *lookups)
+    lookups = [*([catalogue.select(*missing)] if missing else []), *lookups]
+    by_movie = [lookup for lookup in lookups if lookup.keys == ("movie_id",)]
+    by_movie = [lookup.popular_by("movie_n") if "movie_n" in lookup.values else lookup for lookup in by_movie]
+    by_user = [lookup.meeting(rows) for lookup in lookups if lookup.keys == ("user_id",)]
+    joined = attach_around(rows, by_movie, lambda rows: attach(move(rows), *by_user))
+    joined = attach(joined, *lookups[len(by_movie) + len(by_user) :])
+    added = [column for lookup in lookups for column in lookup.values]
+    return joined if joined.columns == [*rows.columns, *added] else _with_last(joined, added)
+
+
+def _with_last(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.selectExpr(f"* EXCEPT ({', '.join(columns)})", *columns)

@@ -6,6 +6,8 @@ Apart from the user, every term is shared by many ratings of a movie or a week.
 2. Total what they leave over by user.
 3. Total what the user effects leave over by the other keys, and fit the remaining effects on these totals.
 
+If there are many ratings, they are shuffled by user once, and the last two passes read them where they then lie.
+
 Each distinct residual is one column of a pass. Tables hold sums rather than effects, since the penalty only
 enters in the last division; recipes that differ in nothing else share their column.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from starfit.functions.formulas import double, shrunken_mean
 from starfit.models.additive import AdditiveModel, Mean, attach_terms
 from starfit.models.recipes import DEFAULT_PENALTY, MOVIE_USER, TERM_KEYS, Effect, Recipe, sequential
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, gather, gathering_tasks, split_crowded
 from starfit.operators.ratings import MOVIE_ATTRIBUTES, catalogue_of, usable
 from starfit.session import together
 from starfit.sources.scratch import checkpoint
@@ -50,8 +52,14 @@ class Fit:
         self.catalogue = catalogue_of(movies, *sorted(keys)) if keys else None
 
         self._make_pass(train, [e for e in effects if not e.involves("user")])
-        self._make_pass(train, [e for e in effects if e.term == "user"])
-        self._make_pass(train, [e for e in effects if e.involves("user") and e.term != "user"])
+        of_users = [e for e in effects if e.term == "user"]
+        later = [e for e in effects if e.involves("user") and e.term != "user"]
+        n_ratings = max((table.totals["n_ratings"] for table in self.tables.values()), default=0)
+        if of_users and gathering_tasks(self.spark, n_ratings) > 1 and not self._catalogue_repeats():
+            self._pass_by_user(train, n_ratings, of_users, later)
+        else:
+            self._make_pass(train, of_users)
+            self._make_pass(train, later)
         self.mean = self.mean or Mean.of(train)
 
     def attach(self, rows: DataFrame) -> DataFrame:
@@ -74,35 +82,78 @@ class Fit:
         }
         return AdditiveModel(self.spark, self.mean, {e.term: e.penalty for e in recipe}, effects, self.catalogue)
 
-    def _make_pass(self, train: DataFrame, effects: list[Effect]) -> None:
-        """Aggregate the ratings once, then fit all of `effects` on the aggregate, earlier ones first."""
+    def _catalogue_repeats(self) -> bool:
+        """Whether a movie is listed twice, so that joining its attributes early would repeat its ratings."""
+        return bool(self.catalogue) and self.catalogue.select().table.distinct().count() < self.catalogue.n_rows
+
+    def _pass_by_user(self, train: DataFrame, n_ratings: int, effects: list[Effect], later: list[Effect]) -> None:
+        """Fit the user `effects` and the `later` ones from one shuffle of the ratings.
+
+        Crowded users' rows stay out of it. They are totalled where they are, and their few totals are broadcast.
+        """
+        earlier = [t for t in _terms(e for effect in (*effects, *later) for e in effect.after) if t in self.tables]
+        keys = ["user_id", *_keys_of_ratings(train, _terms(later))]
+        tables = [self._expected(term) for term in earlier]
+        sums = {"user_n": "count(*)"} | {self._column(effect): self._residual_sum(effect.after) for effect in effects}
+        totals = [F.expr(f"{sql} AS {name}") for name, sql in sums.items()]
+        columns = [*keys, "rating", *(column for table in tables for column in table.values)]
+
+        ordinary, crowded = split_crowded(train, "user_id")
+        gathered = attach_terms(ordinary, tables, self.catalogue, keys, lambda rows: gather(rows, n_ratings, "user_id"))
+        gathered = gathered.select(*columns)
+        if later:
+            gathered.persist()
+        try:
+            users = gathered.groupBy("user_id").agg(*totals)
+            rows = gathered.selectExpr("*", *(f"{sql} OVER (PARTITION BY user_id) AS {n}" for n, sql in sums.items()))
+            if crowded is not None:
+                crowded = attach_terms(crowded, tables, self.catalogue, keys).select(*columns)
+                few = Lookup.of(crowded.groupBy("user_id").agg(*totals), "user_id").expecting("user_n")
+                users, rows = users.union(few.table), rows.union(attach(crowded, few))
+            self.tables["user"] = Lookup.of(users, "user_id")
+            self._make_pass(rows, later, attached=["user", *earlier])
+        finally:
+            gathered.unpersist()
+
+    def _make_pass(self, train: DataFrame, effects: list[Effect], attached: Sequence[str] = ()) -> None:
+        """Aggregate the ratings once, then fit all of `effects` on the aggregate, earlier ones first.
+
+        The ratings already have the columns of the `attached` terms' tables.
+        """
         if not effects:
             return
         pending = dict.fromkeys(effects)
         settled = {effect: tuple(e for e in effect.after if e not in pending) for effect in effects}
         residuals = {after: f"_residual_{i}" for i, after in enumerate(dict.fromkeys(settled.values()))}
-        cells = self._cells(train, _terms(effects), residuals)
+        cells = self._cells(train, _terms(effects), residuals, attached)
         while pending:
             ready = [effect for effect in pending if not any(e in pending for e in effect.after)]
             sums = {term: {} for term in _terms(ready)}
             for effect in ready:
-                unused_name = f"{effect.term}_sum_{len(self._columns)}"
-                column = self._columns.setdefault((effect.term, effect.after), unused_name)
                 fresh = [e for e in effect.after if e not in settled[effect]]
-                sums[effect.term][column] = (residuals[settled[effect]], fresh)
+                sums[effect.term][self._column(effect)] = (residuals[settled[effect]], fresh)
             tables = together(self.spark, *(partial(self._sum_by, cells, *item) for item in sums.items()))
             self.tables.update(zip(sums, tables))
             self.mean = self.mean or Mean(tables[0].totals["mu"], tables[0].totals["n_ratings"])
             pending = {effect: None for effect in pending if effect not in ready}
 
-    def _cells(self, train: DataFrame, terms: list[str], residuals: dict[Recipe, str]) -> DataFrame:
+    def _column(self, effect: Effect) -> str:
+        return self._columns.setdefault((effect.term, effect.after), f"{effect.term}_sum_{len(self._columns)}")
+
+    def _residual_sum(self, after: Recipe) -> str:
+        return f"sum({' - '.join(['rating', *map(self.effect, after)])})"
+
+    def _expected(self, term: str) -> Lookup:
+        return self.tables[term].expecting(f"{term}_n")
+
+    def _cells(
+        self, train: DataFrame, terms: list[str], residuals: dict[Recipe, str], attached: Sequence[str]
+    ) -> DataFrame:
         """Per combination of the terms' keys: the row count `_n` and the sum of each residual."""
-        keys = [TERM_KEYS[term] for term in terms]
-        tables = [self.tables[t].expecting(f"{t}_n") for t in _terms(e for after in residuals for e in after)]
-        # When the movie is a key itself, its attributes are joined to the totals instead of the ratings.
-        late = [key for key in keys if key not in train.columns] if "movie" in terms else []
-        early = [key for key in keys if key not in late]
-        sums = (f"sum({' - '.join(['rating', *map(self.effect, after)])}) AS {n}" for after, n in residuals.items())
+        tables = [self._expected(t) for t in _terms(e for after in residuals for e in after) if t not in attached]
+        early = _keys_of_ratings(train, terms)
+        late = [TERM_KEYS[term] for term in terms if TERM_KEYS[term] not in early]
+        sums = (f"{self._residual_sum(after)} AS {name}" for after, name in residuals.items())
         rows = attach_terms(train, tables, self.catalogue, early)
         cells = rows.groupBy(*early).agg(F.expr("count(*) AS _n"), *map(F.expr, sums))
         if late:
@@ -120,10 +171,11 @@ class Fit:
         table = attach(cells, *tables).groupBy(key).agg(F.expr(f"sum(_n) AS {term}_n"), *map(F.expr, sums))
         if term in self.tables:
             table = attach(table.drop(f"{term}_n"), self.tables[term].one_to_one())
+        n_ratings = f"coalesce(sum({term}_n), 0)"
         if self.mean is not None:
-            return Lookup.of(table, key)
+            return Lookup.of(table, key, n_ratings=n_ratings)
         (plain_sum,) = columns
-        return Lookup.of(table, key, mu=f"sum({plain_sum}) / sum({term}_n)", n_ratings=f"coalesce(sum({term}_n), 0)")
+        return Lookup.of(table, key, mu=f"sum({plain_sum}) / sum({term}_n)", n_ratings=n_ratings)
 
 
 def fit_model(
@@ -151,6 +203,11 @@ def plain_and_shrunken(train: DataFrame, terms: Sequence[str], penalty: float =
     )
 
 
+def _keys_of_ratings(train: DataFrame, terms: list[str]) -> list[str]:
+    """The keys to total the ratings by. When the movie is one, its attributes are joined to the totals instead."""
+    return [TERM_KEYS[term] for term in terms if TERM_KEYS[term] in train.columns or "movie" not in terms]
+
+
 def _terms(effects: Iterable[Effect]) -> list[str]:
     return list(dict.fromkeys(effect.term for effect in effects))
 

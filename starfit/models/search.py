@@ -17,7 +17,7 @@ from starfit.models.sweep import fold_errors, holdout_errors
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.ratings import usable
 from starfit.session import together
-from starfit.sources.scratch import literal_table
+from starfit.sources.scratch import checkpoint, literal_table
 
 
 def search_movie_user(
@@ -141,5 +141,6 @@ def evaluate_cleanly(
     )
     labels = {"penalty": best and best.penalty, "tuning_rmse": best and best.rmse}
     recipe = sequential(FOUR_TERMS, best.penalty if best else penalties[0])
-    result = compare(known, attach(holdout, leaked, how="left_anti"), [(labels, recipe)], movies)
+    unseen = attach(holdout, leaked, how="left_anti").select(*pair, "rating")
+    result = compare(known, unseen if leaked.is_small else checkpoint(unseen), [(labels, recipe)], movies)
     return result.selectExpr("int(penalty) AS penalty", "tuning_rmse", "rmse AS holdout_rmse", "n_scored", "n_total")
