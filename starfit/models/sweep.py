@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starfit.functions.formulas import pick
 from starfit.models.additive import Mean
 from starfit.models.recipes import check_penalty
-from starfit.operators.lookup import Lookup, attach, crowded_keys, with_salt
+from starfit.operators.lookup import Lookup, attach_around, crowded_in_scan, gather, with_salt
 from starfit.operators.ratings import usable
 
 # Pairs of (movie penalty, user penalty).
@@ -56,12 +56,16 @@ def fold_errors(ratings: DataFrame, n_folds: int, grid: Grid, mean: Mean | None
         *(F.expr(f"count_if(fold != {fold}) AS n_{fold}") for fold in folds),
         *(F.expr(f"sum(IF(fold != {fold}, rating, 0)) AS sum_{fold}") for fold in folds),
     )
-    movies = Lookup.of(totals, "movie_id", **{f"mu_{i}": f"try_divide(sum(sum_{i}), sum(n_{i}))" for i in folds})
+    fold_means = {f"mu_{i}": f"try_divide(sum(sum_{i}), sum(n_{i}))" for i in folds}
+    movies = Lookup.of(totals, "movie_id", n_ratings="coalesce(sum(n_0), 0)", **fold_means).popular_by("n_0")
     means = [mean.mu if mean else movies.totals[f"mu_{fold}"] for fold in folds]
 
-    rows = attach(ratings, movies, how="inner").drop("movie_id")
-    rows = with_salt(rows, ["user_id"], crowded_keys(ratings, ["user_id"]))
-    by_user = rows.repartition("user_id", "_salt").sortWithinPartitions("user_id")
+    def move(rows: DataFrame) -> DataFrame:
+        salted = with_salt(rows, ["user_id"], crowded_in_scan(ratings, ["user_id"]))
+        return gather(salted, movies.totals["n_ratings"], "user_id", "_salt")
+
+    rows = attach_around(ratings, [movies], move).where("n_0 IS NOT NULL").drop("movie_id")
+    by_user = rows.sortWithinPartitions("user_id")
     sums = by_user.mapInArrow(partial(_partial_sums, means, penalties), _PARTIAL_SUMS)
     return _total_errors(sums, n_folds, penalties[:, 1].tolist())
 
