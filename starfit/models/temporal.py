@@ -10,7 +10,7 @@ from starfit.functions.times import DAY, WEEK, in_calendar, period_index, utc_da
 from starfit.models.additive import AdditiveModel
 from starfit.models.fitting import fit_model
 from starfit.models.recipes import DEFAULT_PENALTY, check_penalty, sequential
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, attach_around, gather, split_crowded
 from starfit.operators.ratings import rating_totals, roll_up, usable
 from starfit.operators.smoothing import local_line
 from starfit.session import together
@@ -58,33 +58,40 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
     check_penalty(penalty)
     rows = usable(ratings).where(in_calendar("rated_at"))
     rows = rows.select("user_id", "movie_id", "rating", F.year(utc_date("rated_at")).alias("year"))
-    activity = rating_totals(rows, "user_id", "year").groupBy("user_id").agg(
-        F.expr("collect_list(year) AS active_years"), F.expr("sum(n_ratings) AS n")
+    (ordinary, crowded), movies = together(
+        ratings.sparkSession, lambda: split_crowded(rows, "user_id"), lambda: _expected_by_year(rows, penalty)
     )
-    users, movies = together(
-        ratings.sparkSession,
-        lambda: Lookup.of(activity, "user_id").expecting("n").select("active_years"),
-        lambda: _expected_by_year(rows, penalty),
+
+    def move(rows: DataFrame) -> DataFrame:
+        gathered = gather(rows, movies.totals["n_ratings"], "user_id")
+        return gathered.selectExpr("*", "collect_set(year) OVER (PARTITION BY user_id) AS active_years")
+
+    by_user = _yearly_errors(attach_around(ordinary, [movies], move), penalty)
+    if crowded is not None:
+        activity = crowded.groupBy("user_id").agg(F.expr("collect_set(year) AS active_years"))
+        by_user = by_user.union(_yearly_errors(attach(crowded, Lookup.of(activity, "user_id"), movies), penalty))
+    n_scored = "sum(nvl2(effect, n, 0))"
+    return by_user.groupBy("test_year").agg(
+        F.expr("sum(n_total) AS n_total"),
+        F.expr(f"{n_scored} AS n_scored"),
+        F.expr(f"sqrt(try_divide(sum(n * (variance + pow(centre - effect, 2))), {n_scored})) AS rmse"),
     )
+
+
+def _yearly_errors(rows: DataFrame, penalty: float) -> DataFrame:
+    """For each user and each of their `active_years`: their effect before it, and the moments of its residuals."""
     residuals = (
-        attach(rows, users, movies)
-        .selectExpr("*", "explode(active_years) AS test_year")
+        rows.selectExpr("*", "explode(active_years) AS test_year")
         .where("test_year >= year")
         .selectExpr("*", "year = test_year AS is_test", "rating - expected[array_position(years, test_year) - 1] AS r")
     )
-    by_user = residuals.groupBy("user_id", "test_year").agg(
+    return residuals.groupBy("user_id", "test_year").agg(
         F.expr(f"try_divide(sum(IF(is_test, NULL, r)), count_if(NOT is_test) + {double(penalty)}) AS effect"),
         F.expr("count_if(is_test) AS n_total"),
         F.expr("count(IF(is_test, r, NULL)) AS n"),
         F.expr("avg(IF(is_test, r, NULL)) AS centre"),
         F.expr("var_pop(IF(is_test, r, NULL)) AS variance"),
     )
-    n_scored = "sum(nvl2(effect, n, 0))"
-    return by_user.groupBy("test_year").agg(
-        F.expr("sum(n_total) AS n_total"),
-        F.expr(f"{n_scored} AS n_scored"),
-        F.expr(f"sqrt(try_divide(sum(n * (variance + pow(centre - effect, 2))), {n_scored})) AS rmse"),
-    )
 
 
 def _expected_by_year(rows: DataFrame, penalty: float) -> Lookup:
@@ -109,4 +116,5 @@ def _expected_by_year(rows: DataFrame, penalty: float) -> Lookup:
         F.expr("collect_list(struct(test_year, value)) AS list"), F.expr("max(n) AS n")
     )
     table = packed.selectExpr("movie_id", "n", "list.test_year AS years", "list.value AS expected")
-    return Lookup.of(table, "movie_id").expecting("n").select("years", "expected")
+    movies = Lookup.of(table, "movie_id", n_ratings="coalesce(sum(n), 0)")
+    return movies.expecting("n").popular_by("n").select("years", "expected")
