@@ -7,61 +7,83 @@ packed lists and returns only the sums of movie pairs that can still reach the r
 * A long rating list is cut into segments, and an anchor with much work is spread over several tiles.
 * A pair with m users in common keeps at least one when any m - 1 users are taken out. So up to m - 1
   users who rated nearly everything can be kept out of the product and added to the pairs that it finds.
+* A list goes to many tiles, so it travels compressed, as the gaps between its movies' ranks and the bare values.
+  Offsets, which would turn a few distinct values into random digits, are only subtracted on arrival.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.operators.lookup import Lookup, attach
+from starfit.functions.formulas import double
+from starfit.operators.lookup import Lookup, attach, attach_around, gather
+from starfit.operators.parcels import seal, unseal
 from starfit.operators.ranking import number_rows
 from starfit.session import task_rows
 from starfit.sources.scratch import checkpoint
 
 # A product in numpy costs about this much less than a row in Spark.
 _PRODUCTS_PER_ROW = 40
+_TILES_PER_TASK = 8
 _SUMS = ("n_common", "xy", "xx", "yy")
-_TILE_SUMS = "a BIGINT, b BIGINT, n_common BIGINT, xy DOUBLE, xx DOUBLE, yy DOUBLE"
+# `x` and `y` are the means of a pair's two sides, around which its products are summed.
+_TILE_SUMS = "a BIGINT, b BIGINT, spread BOOLEAN, x DOUBLE, y DOUBLE, n_common BIGINT, xy DOUBLE, xx DOUBLE, yy DOUBLE"
+# Per anchor: rank, value, number of partners, is spread, ends its list. Per list: offset. Per partner: gap, value.
+_PARCEL_TYPES = (np.int32, float, np.int32, bool, bool, float, np.int32, float)
 
 # A sum of squares below this comes from values that are zero but for rounding.
 _ZERO = 1e-24
 
 
-def cosine_pairs(cells: DataFrame, min_common: int) -> DataFrame:
+def cosine_pairs(cells: DataFrame, min_common: int, movie_offsets: Lookup | None = None) -> DataFrame:
     """`movie_id`, `other_movie_id`, `n_common` and `similarity` of each pair, in both directions.
 
-    `cells` holds one `value` per `user_id` and `movie_id`. Pairs need `min_common` users in common and a
-    non-zero value on both sides.
+    `cells` holds one `value` per `user_id` and `movie_id`. Values are compared less any `user_offset`, a column
+    that is the same in all of a user's cells, and less the `movie_offset` in `movie_offsets`. Pairs need
+    `min_common` users in common and a non-zero value on both sides.
     """
     spark = cells.sparkSession
-    cells = checkpoint(cells, columnar=True)
-    degrees = cells.groupBy("user_id").agg(F.expr("count(*) AS degree"))
-    users = Lookup.of(degrees, "user_id", work="coalesce(sum(pow(degree, 2)), 0)").expecting("degree")
+    cells = checkpoint(cells if "user_offset" in cells.columns else cells.withColumn("user_offset", F.lit(0.0)), True)
+    is_long = f"degree > {task_rows(spark) // 50}"
+    users = Lookup.of(
+        cells.groupBy("user_id").agg(F.expr("count(*) AS degree")),
+        "user_id",
+        n_cells="coalesce(sum(degree), 0)",
+        work="coalesce(sum(pow(degree, 2)), 0)",
+        usual=f"try_divide(sum(IF({is_long}, 0, pow(degree, 2))), sum(IF({is_long}, 0, degree)))",
+    )
     deferred = _dominant_users(users, min_common - 1)
     in_product = " AND ".join(["true", *(f"user_id != {user}L" for user in deferred)])
 
-    cells = attach(cells, users)
+    # The few long lists are measured. Taking the others at their usual length saves a shuffle of the cells.
+    cells = attach(cells, Lookup.of(users.table.where(is_long), "user_id").expecting("degree"))
     per_movie = cells.groupBy("movie_id").agg(
         F.expr("count(*) AS raters"),
-        F.expr(f"sum(IF({in_product}, double(degree), 0)) AS work"),
-        *(F.expr(f"max(IF(user_id = {user}L, value, NULL)) AS late_{i}") for i, user in enumerate(deferred)),
+        F.expr(f"sum(IF({in_product}, coalesce(degree, {double(users.totals['usual'])}), 0)) AS work"),
+        *(F.expr(f"max(IF(user_id = {u}L, value - user_offset, NULL)) AS late_{i}") for i, u in enumerate(deferred)),
     )
-    ranked = number_rows(per_movie.where(f"raters >= {min_common}"), [F.desc("raters"), "movie_id"], "rank")
+    per_movie = per_movie.where(f"raters >= {min_common}")
+    if movie_offsets:
+        per_movie = attach(per_movie, movie_offsets.one_to_one())
+    else:
+        per_movie = per_movie.withColumn("movie_offset", F.lit(0.0))
+    ranked = number_rows(per_movie, [F.desc("raters"), "movie_id"], "rank")
     ranked = ranked.withColumn("work", F.expr("least(work, double(raters) * rank)"))
-    movies = Lookup.of(ranked, "movie_id", work="coalesce(sum(work), 0)").expecting("raters")
+    movies = Lookup.of(ranked, "movie_id", work="coalesce(sum(work), 0)").expecting("raters").popular_by("raters")
 
-    entries = attach(cells.where(in_product), movies.select("rank", "work"), how="inner")
-    tile_work = task_rows(spark) * _PRODUCTS_PER_ROW
-    n_tiles = max(int(movies.totals["work"] // tile_work) + 1, spark.sparkContext.defaultParallelism)
-    tiles = _tiles(checkpoint(entries.drop("movie_id"), columnar=True), n_tiles, tile_work)
+    tile_work, cores = task_rows(spark) * _PRODUCTS_PER_ROW, spark.sparkContext.defaultParallelism
+    n_tiles = max(int(movies.totals["work"] // tile_work) + 1, cores)
+    n_tasks = max(n_tiles // _TILES_PER_TASK, cores)
+    parcels = _tiles(cells.where(in_product), users.totals["n_cells"], movies, n_tiles, tile_work)
+    tiles = parcels.withColumn("task", F.expr(f"int(tile % {n_tasks})")).repartitionById(n_tasks, "task")
     needed = min_common - len(deferred)
-    sums = tiles.groupBy("tile").applyInArrow(lambda tile: _multiply(tile, needed), _TILE_SUMS)
-    pairs = sums.groupBy("a", "b").agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
-    return _finish(pairs, movies, len(deferred), min_common)
+    sums = tiles.groupBy("task", "tile").applyInArrow(lambda tile: _multiply(tile, needed), _TILE_SUMS)
+    return _finish(checkpoint(sums), movies, len(deferred), min_common)
 
 
 def _dominant_users(users: Lookup, at_most: int) -> list[int]:
@@ -71,71 +93,115 @@ def _dominant_users(users: Lookup, at_most: int) -> list[int]:
     return [user.user_id for user in busiest if user.degree**2 > rest]
 
 
-def _tiles(entries: DataFrame, n_tiles: int, tile_work: int) -> DataFrame:
-    """Per tile and segment of a user's list: the user's anchors in the tile, and the partners they reach."""
-    segment_length = max(task_rows(entries.sparkSession) // 50, 1)
-    segments = f"((degree - 1) DIV {segment_length} + 1)"
-    keys = ("user_id", "segment")
-    partners = (
-        entries.groupBy("user_id", F.expr(f"pmod(xxhash64(rank), {segments}) AS segment"))
-        .agg(F.expr("sort_array(collect_list(struct(rank, value))) AS list"), F.expr("max(degree) AS degree"))
-        .selectExpr(*keys, "degree", "list.rank AS ranks", "list.value AS values")
+def _tiles(cells: DataFrame, n_cells: int, movies: Lookup, n_tiles: int, tile_work: int) -> DataFrame:
+    """Parcels for each tile: some users' anchors in it, and the partners that they reach.
+
+    A long list becomes a `part` for every two of its segments, with the anchors of one and the partners of the other.
+    """
+    entries = (
+        cells.selectExpr("*", f"coalesce((degree - 1) DIV {task_rows(cells.sparkSession)}, 0) + 1 AS n")
+        .selectExpr("*", "pmod(xxhash64(movie_id), n) AS own", "explode(sequence(1 - n, n - 1)) AS step")
+        .selectExpr(
+            "user_id",
+            "IF(step >= 0, own * n + pmod(own + step, n), pmod(own + step, n) * n + own) AS part",
+            "step",
+            "movie_id",
+            "double(value) AS value",
+            "double(user_offset) AS user_offset",
+        )
     )
-    partners = Lookup.of(partners, *keys).expecting(f"least(degree, {n_tiles}) * size(ranks) DIV {_PRODUCTS_PER_ROW}")
-    anchors = (
-        entries.selectExpr("*", f"explode(sequence(0, {segments} - 1)) AS segment")
-        .selectExpr("*", f"floor(work / {tile_work}) + 1 AS ways")
-        .groupBy(*keys, F.expr(f"pmod(xxhash64(rank, pmod(xxhash64(user_id, segment), ways)), {n_tiles}) AS tile"))
-        .agg(F.expr("collect_list(struct(rank, value, ways > 1 AS spread)) AS anchors"), F.expr("max(rank) AS last"))
+    lists = attach_around(
+        entries, [movies.select("rank", "work")], lambda rows: gather(rows, n_cells, "user_id", "part")
     )
-    return (
-        attach(anchors, partners)
-        .where("ranks[0] < last")
-        .selectExpr("*", "size(filter(ranks, rank -> rank < last)) AS reach")
-        .selectExpr("tile", "anchors", "slice(ranks, 1, reach) AS ranks", "slice(values, 1, reach) AS values")
+    ways = f"(floor(work / {tile_work}) + 1)"
+    tile = f"pmod(xxhash64(rank, pmod(xxhash64(user_id, part), {ways})), {n_tiles})"
+    addressed = lists.where("rank IS NOT NULL").selectExpr(
+        "user_id",
+        "part",
+        "int(rank) AS rank",
+        "value",
+        "user_offset",
+        "step <= 0 AS is_partner",
+        f"IF(step >= 0, {tile}, -1) AS tile",
+        f"{ways} > 1 AS spread",
     )
+    return addressed.mapInArrow(_parcels, "tile BIGINT, parcel BINARY")
+
+
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One parcel per tile from a task's lists. An anchor's partners are those before it in its sorted list."""
+    if not (batches := list(batches)):
+        return
+    entries = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("user_id", "part", "rank")])
+    user, part, rank, value, offset, is_partner, tile, spread = (column.to_numpy() for column in entries.columns)
+    opens = np.r_[True, (user[1:] != user[:-1]) | (part[1:] != part[:-1])]
+    before = np.cumsum(is_partner) - is_partner
+    first = before[opens][np.cumsum(opens) - 1]
+    reach, values = (before - first).astype(np.int32), value[is_partner]
+    gaps = np.where(reach[is_partner] > 0, np.diff(rank[is_partner], prepend=0), rank[is_partner]).astype(np.int32)
+
+    anchors = np.flatnonzero((tile >= 0) & (reach > 0))
+    anchors = anchors[np.argsort(tile[anchors], kind="stable")]
+    tiles, starts = np.unique(tile[anchors], return_index=True)
+    for number, own in zip(tiles.tolist(), np.split(anchors, starts[1:])):
+        ends = np.r_[np.diff(first[own]) > 0, True]
+        sent = _runs(first[own[ends]], reach[own[ends]])
+        parcel = seal(rank[own], value[own], reach[own], spread[own], ends, offset[own[ends]], gaps[sent], values[sent])
+        yield pa.record_batch([pa.array([number], pa.int64()), pa.array([parcel], pa.binary())], ["tile", "parcel"])
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in all the runs, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 def _multiply(tile: pa.Table, min_common: int) -> pa.Table:
     """Sum the products of each anchor with the more popular movies in its users' lists."""
-    anchors = pc.list_flatten(tile["anchors"])
-    rank, x, spread = (pc.struct_field(anchors, name).to_numpy() for name in ("rank", "value", "spread"))
-    y = pc.list_flatten(tile["values"]).to_numpy()
-    movies, local = np.unique(np.r_[rank, pc.list_flatten(tile["ranks"]).to_numpy()], return_inverse=True)
-    a, b = local[: len(rank)], local[len(rank) :]
-
-    # Partners are sorted within each list, so an anchor's partners are one run of the flattened lists.
-    partner_keys = pc.list_parent_indices(tile["ranks"]).to_numpy() * len(movies) + b
-    list_keys = pc.list_parent_indices(tile["anchors"]).to_numpy() * len(movies)
-    first = np.searchsorted(partner_keys, list_keys)
-    lengths = np.searchsorted(partner_keys, list_keys + a) - first
-    left = np.repeat(np.arange(len(a)), lengths)
-    right = np.arange(len(left)) + (first - np.cumsum(lengths) + lengths)[left]
-
-    pairs, pair, counts = np.unique(a[left] * len(movies) + b[right], return_inverse=True, return_counts=True)
-    is_spread = np.zeros(len(movies), bool)
-    is_spread[a] = spread
-    keep = (counts >= min_common) | is_spread[pairs // len(movies)]
-    wanted = keep[pair]
-    pair, x, y = pair[wanted], x[left[wanted]], y[right[wanted]]
-    sums = [np.bincount(pair, products, len(pairs))[keep].astype(float) for products in (x * y, x * x, y * y)]
-    return pa.table([*movies[np.array(np.divmod(pairs[keep], len(movies)))], counts[keep], *sums], ["a", "b", *_SUMS])
-
-
-def _finish(pairs: DataFrame, movies: Lookup, n_deferred: int, min_common: int) -> DataFrame:
-    """Add the deferred users' products, then turn sums into cosines and ranks into movie ids."""
+    parcels = (unseal(parcel.as_buffer(), *_PARCEL_TYPES) for parcel in tile["parcel"])
+    a, x, reach, spread, ends, offsets, gaps, y = map(np.concatenate, zip(*parcels))
+    owner, lengths = np.cumsum(ends) - ends, reach[ends]
+    starts, b = np.cumsum(lengths) - lengths, np.cumsum(gaps)
+    b -= np.repeat(b[starts] - gaps[starts], lengths)
+    left, right = np.repeat(np.arange(len(a)), reach), _runs(starts[owner], reach)
+
+    keys = np.repeat(a.astype(np.int64) << 32, reach) + b[right]
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    counts = np.diff(firsts, append=len(keys))
+    keep = (counts >= min_common) | spread[left[order[firsts]]]
+    wanted, example, counts = order[_runs(firsts[keep], counts[keep])], order[firsts[keep]], counts[keep]
+    pair, offset = np.repeat(np.arange(len(counts)), counts), offsets[owner[left[wanted]]]
+
+    def total(terms: np.ndarray) -> np.ndarray:
+        return np.bincount(pair, terms, len(counts)).astype(float)
+
+    def centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # The second pass removes the rounding of the first, so that a side of zeros is still seen as one.
+        means = total(values) / counts
+        means += total(values - means[pair]) / counts
+        return means, values - means[pair]
+
+    (x_mean, x), (y_mean, y) = centred(x[left[wanted]] - offset), centred(y[right[wanted]] - offset)
+    pairs = {"a": keys[example] >> 32, "b": b[right[example]], "spread": spread[left[example]]}
+    sums = dict(zip(_SUMS, [counts, total(x * y), total(x * x), total(y * y)]))
+    return pa.table({**pairs, "x": x_mean, "y": y_mean, **sums})
+
+
+def _finish(sums: DataFrame, movies: Lookup, n_deferred: int, min_common: int) -> DataFrame:
+    """Subtract the movies' offsets, add up spread pairs, add the deferred users' products and take the cosines."""
     late = range(n_deferred)
-    sides = [
-        movies.rekeyed({side: "rank"}, f"movie_id AS {side}_id", *(f"late_{i} AS {side}_{i}" for i in late))
-        for side in "ab"
-    ]
+    keys = [f"{side}_{name}" for side in "ab" for name in ("id", *late)]
+    x, y = "(x - a_offset)", "(y - b_offset)"
+    moved = (f"{name} + n_common * {p} * {q} AS {name}" for name, p, q in (("xy", x, y), ("xx", x, x), ("yy", y, y)))
+    parts = _with_movies(sums, movies, n_deferred).selectExpr("spread", *keys, "n_common", *moved)
+    added = parts.where("spread").groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
     terms = {"n_common": "1", "xy": "a_{0} * b_{0}", "xx": "a_{0} * a_{0}", "yy": "b_{0} * b_{0}"}
     totals = (
         " + ".join([name, *(f"nvl2(a_{i} + b_{i}, {term.format(i)}, 0)" for i in late)]) + f" AS {name}"
         for name, term in terms.items()
     )
     return (
-        attach(pairs if movies.is_small else checkpoint(pairs), *sides)
+        added.unionByName(parts.where("NOT spread").drop("spread"))
         .selectExpr("a_id", "b_id", *totals)
         .where(f"n_common >= {min_common} AND least(xx, yy) > {_ZERO}")
         .selectExpr(
@@ -144,3 +210,20 @@ def _finish(pairs: DataFrame, movies: Lookup, n_deferred: int, min_common: int)
             "xy / sqrt(xx * yy) AS similarity",
         )
     )
+
+
+def _with_movies(pairs: DataFrame, movies: Lookup, n_deferred: int) -> DataFrame:
+    """Add each side's id, offset and deferred values. Most pairs are of movies popular enough to be broadcast."""
+
+    def described(rows: DataFrame, table: Lookup) -> DataFrame:
+        for side in "ab":
+            late = (f"late_{i} - movie_offset AS {side}_{i}" for i in range(n_deferred))
+            own = table.rekeyed({side: "rank"}, f"movie_id AS {side}_id", f"movie_offset AS {side}_offset", *late)
+            rows = attach(rows, own.meeting(pairs))
+        return rows
+
+    if movies.is_small:
+        return described(pairs, movies)
+    head = Lookup.of(movies.table.where(f"rank <= {movies.broadcast_rows}"), "movie_id")
+    is_popular = F.col("a") <= head.n_rows
+    return described(pairs.where(is_popular), head).union(described(pairs.where(~is_popular), movies))
