@@ -157,13 +157,14 @@ class Fit:
         rows = attach_terms(train, tables, self.catalogue, early)
         cells = rows.groupBy(*early).agg(F.expr("count(*) AS _n"), *map(F.expr, sums))
         if late:
-            cells = attach(cells, self.catalogue.select(*late))
+            cells = attach(cells, _for_totals(self.catalogue.select(*late), cells))
         return checkpoint(cells) if len(terms) > 1 else cells
 
     def _sum_by(self, cells: DataFrame, term: str, columns: dict[str, tuple[str, list[Effect]]]) -> Lookup:
         """The term's table with more `columns`: each is a residual of the cells, less some further effects."""
         key = TERM_KEYS[term]
-        tables = [self.tables[t] for t in _terms(e for _, fresh in columns.values() for e in fresh)]
+        earlier = _terms(e for _, fresh in columns.values() for e in fresh)
+        tables = [_for_totals(self.tables[t], cells) for t in earlier]
         sums = (
             f"sum({' - '.join([residual, *(f'_n * {self.effect(e)}' for e in fresh)])}) AS {name}"
             for name, (residual, fresh) in columns.items()
@@ -208,6 +209,12 @@ def _keys_of_ratings(train: DataFrame, terms: list[str]) -> list[str]:
     return [TERM_KEYS[term] for term in terms if TERM_KEYS[term] in train.columns or "movie" not in terms]
 
 
+def _for_totals(table: Lookup, totals: DataFrame) -> Lookup:
+    """Unless they are also by week, totals hold a movie once, so that joining by movie needs no care for crowds."""
+    once = table.keys == ("movie_id",) and TERM_KEYS["week"] not in totals.columns
+    return table.one_to_one() if once else table
+
+
 def _terms(effects: Iterable[Effect]) -> list[str]:
     return list(dict.fromkeys(effect.term for effect in effects))
 
