@@ -42,11 +42,13 @@ def predict_with_drift(model: AdditiveModel, train: DataFrame, test: DataFrame,
     It is null for a row without a time, or without training rows less than `radius_days` away.
     """
     day = period_index("rated_at", DAY).alias("x")
-    residuals = model.scored(train.where("rated_at IS NOT NULL"))
-    days = residuals.groupBy(day).agg(F.expr("count(*) AS n"), F.expr("avg(rating - prediction) AS y"))
+    # A day takes up less room in the shuffle than a time does.
+    residuals = model.scored(train.where("rated_at IS NOT NULL").select("*", day))
+    days = residuals.groupBy("x").agg(F.expr("count(*) AS n"), F.expr("avg(rating - prediction) AS y"))
     dated = usable(test).select("*", day)
     drift = Lookup.of(local_line(days, dated.select("x").distinct(), radius_days), "x")
-    return model.predict(attach(dated, drift)).selectExpr(*test.columns, "prediction + fitted AS prediction")
+    predicted = attach(model.predict(usable(test)).select("*", day), drift.meeting(dated))
+    return predicted.selectExpr(*test.columns, "prediction + fitted AS prediction")
 
 
 def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:

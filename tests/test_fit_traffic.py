@@ -43,3 +43,11 @@ def limits(spark):
 def test_totals_by_movie_are_joined_without_counting_them_again(spark, ratings, movies):
     _, stages = stages_of(spark, lambda: fit_model(ratings, sequential(["movie", "genres"]), movies))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 5.5 * N_MOVIES
+
+
+def test_drift_is_added_after_the_rows_are_shuffled(spark, ratings):
+    model, few = fit_movie_user(ratings), ratings.where("user_id < 20")
+    _, plain = stages_of(spark, lambda: checkpoint(model.predict(ratings)))
+    _, drifting = stages_of(spark, lambda: checkpoint(predict_with_drift(model, few, ratings)))
+    widest, plain_widest = (max(stage.shuffleWriteBytes() for stage in stages) for stages in (drifting, plain))
+    assert widest < 1.03 * plain_widest
