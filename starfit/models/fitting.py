@@ -92,7 +92,8 @@ class Fit:
         Crowded users' rows stay out of it. They are totalled where they are, and their few totals are broadcast.
         """
         earlier = [t for t in _terms(e for effect in (*effects, *later) for e in effect.after) if t in self.tables]
-        keys = ["user_id", *_keys_of_ratings(train, _terms(later))]
+        passes = _apart_from_movies(later)
+        keys = ["user_id", *dict.fromkeys(key for some in passes for key in _keys_of_ratings(train, _terms(some)))]
         tables = [self._expected(term) for term in earlier]
         sums = {"user_n": "count(*)"} | {self._column(effect): self._residual_sum(effect.after) for effect in effects}
         totals = [F.expr(f"{sql} AS {name}") for name, sql in sums.items()]
@@ -111,7 +112,9 @@ class Fit:
                 few = Lookup.of(crowded.groupBy("user_id").agg(*totals), "user_id").expecting("user_n")
                 users, rows = users.union(few.table), rows.union(attach(crowded, few))
             self.tables["user"] = Lookup.of(users, "user_id")
-            self._make_pass(rows, later, attached=["user", *earlier])
+            for some in passes:
+                unused = set(keys) - {"user_id", *_keys_of_ratings(train, _terms(some))}
+                self._make_pass(rows.drop(*unused), some, attached=["user", *earlier])
         finally:
             gathered.unpersist()
 
@@ -204,6 +207,17 @@ def plain_and_shrunken(train: DataFrame, terms: Sequence[str], penalty: float =
     )
 
 
+def _apart_from_movies(effects: list[Effect]) -> list[list[Effect]]:
+    """Split off the effects that are not fitted before or after any of the movie effects among them.
+
+    Totals by movie are many, and every task shuffles its own, so they should have no column that coarser ones can hold.
+    """
+    of_movies = {effect for effect in effects if effect.term == "movie"}
+    linked = set(_with_ancestors(e for e in effects if of_movies.intersection(_with_ancestors([e]))))
+    fine, coarse = [e for e in effects if e in linked], [e for e in effects if e not in linked]
+    return [fine, coarse] if set(fine).isdisjoint(_with_ancestors(coarse)) else [effects]
+
+
 def _keys_of_ratings(train: DataFrame, terms: list[str]) -> list[str]:
     """The keys to total the ratings by. When the movie is one, its attributes are joined to the totals instead."""
     return [TERM_KEYS[term] for term in terms if TERM_KEYS[term] in train.columns or "movie" not in terms]

@@ -51,3 +51,17 @@ def test_drift_is_added_after_the_rows_are_shuffled(spark, ratings):
     _, drifting = stages_of(spark, lambda: checkpoint(predict_with_drift(model, few, ratings)))
     widest, plain_widest = (max(stage.shuffleWriteBytes() for stage in stages) for stages in (drifting, plain))
     assert widest < 1.03 * plain_widest
+
+
+def test_totals_by_movie_hold_only_the_residuals_that_movie_effects_need(spark, ratings, movies):
+    recipes = [sequential(order) for order in permutations(FOUR_TERMS)]
+
+    def squared_errors(fit):
+        errors = (f"avg(pow(rating - {fit.prediction(recipe)}, 2))" for recipe in recipes)
+        return fit.attach(ratings).selectExpr(*errors).collect()
+
+    with settings(spark, {BROADCAST_BYTES: 10**7}):
+        fit, stages = stages_of(spark, lambda: Fit(ratings, recipes, movies))
+        with settings(spark, {TASK_ROWS: N_RATINGS}):
+            assert_same_rows(squared_errors(fit), squared_errors(Fit(ratings, recipes, movies)))
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 55 * N_RATINGS
