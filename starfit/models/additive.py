@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfit.functions.formulas import double
 from starfit.models.recipes import TERM_KEYS
-from starfit.operators.lookup import Lookup, attach, attach_around, crowded_keys
+from starfit.operators.lookup import Lookup, attach, attach_around, crowded_in_scan
 from starfit.operators.ratings import usable
 from starfit.sources.scratch import literal_table
 from starfit.sources.store import Store, Version
@@ -64,7 +64,8 @@ class AdditiveModel:
         effects = {term: lookup.expecting(f"{term}_n") for term, lookup in self.effects.items()}
         catalogue = self.catalogue and self.catalogue.one_to_one()
         if self.catalogue and "movie" in effects:
-            catalogue = replace(self.catalogue, crowded=crowded_keys(effects["movie"].table, ["movie_id"], "movie_n"))
+            crowded = crowded_in_scan(effects["movie"].table, ["movie_id"], "movie_n")
+            catalogue = replace(self.catalogue, crowded=crowded)
         return replace(self, effects=effects, catalogue=catalogue)
 
     def parameters(self) -> DataFrame:

@@ -91,7 +91,7 @@ class Lookup:
 
     def expecting(self, load: str) -> Lookup:
         """Say, as SQL over the table, how many rows each key will meet. That saves counting them."""
-        return self if self.is_small else replace(self, crowded=crowded_keys(self.table, self.keys, load))
+        return self if self.is_small else replace(self, crowded=crowded_in_scan(self.table, self.keys, load))
 
     def meeting(self, rows: DataFrame) -> Lookup:
         """Unless they are known, find the crowded keys in `rows`, which must be cheap to read."""
@@ -182,14 +182,15 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], load: str = "1") -> DataF
     )
 
 
-def crowded_in_scan(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def crowded_in_scan(rows: DataFrame, keys: Sequence[str], load: str = "1") -> DataFrame:
     """The same as `crowded_keys`, for rows that are cheaper to read twice than to shuffle.
 
     Rows are first counted by buckets of keys. Only the keys of crowded buckets then need a count of their own.
     """
     bucketed = rows.selectExpr("*", f"pmod(xxhash64({', '.join(keys)}), {_COUNTING_BUCKETS}) AS _bucket")
-    full = bucketed.groupBy("_bucket").count().where(f"count > {task_rows(rows.sparkSession)}")
-    return crowded_keys(bucketed.join(F.broadcast(full), "_bucket", "left_semi"), keys)
+    buckets = bucketed.groupBy("_bucket").agg(F.expr(f"sum({load}) AS _load"))
+    full = buckets.where(f"_load > {task_rows(rows.sparkSession)}")
+    return crowded_keys(bucketed.join(F.broadcast(full), "_bucket", "left_semi"), keys, load)
 
 
 def with_salt(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:

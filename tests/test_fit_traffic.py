@@ -65,3 +65,11 @@ def test_totals_by_movie_hold_only_the_residuals_that_movie_effects_need(spark,
         with settings(spark, {TASK_ROWS: N_RATINGS}):
             assert_same_rows(squared_errors(fit), squared_errors(Fit(ratings, recipes, movies)))
     assert max(stage.shuffleWriteBytes() for stage in stages) < 55 * N_RATINGS
+
+
+def test_crowded_keys_of_a_table_are_found_without_shuffling_it(spark):
+    table = spark.range(0, 400_000, 1, 2).selectExpr("greatest(id, 1) AS user_id", "IF(id < 3, 900, 1) AS user_n")
+    users = Lookup.of(table, "user_id")
+    crowded, stages = stages_of(spark, lambda: users.expecting("user_n").crowded.collect())
+    assert len(crowded) == 1 and crowded == crowded_keys(table, ["user_id"], "user_n").collect()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < users.n_rows / 10
