@@ -58,6 +58,11 @@ def strata(rows: DataFrame, quotas: Mapping[str, float], target: str = "rating")
     )
 
 
+def coarse_ticket(ticket: str) -> str:
+    """SQL for the first ticket of a ticket's range. In Parquet it takes one byte, where the ticket takes eight."""
+    return f"shiftleft({_bucket_of(ticket)}, {TICKET_BITS - _BUCKET_BITS})"
+
+
 def ticket_counts(rows: DataFrame, tickets: Sequence[str], target: str = "rating") -> DataFrame:
     """The number `n` of rows by the name of a `ticket` column, its `bucket` and the target, all in one pass."""
     buckets = ", ".join(f"'{ticket}', {_bucket_of(ticket)}" for ticket in tickets)
@@ -72,6 +77,7 @@ def stratified_draw(
     tie_breaks: Sequence[str] = (),
     target: str = "rating",
     counts: DataFrame | None = None,
+    whole_ticket: str | None = None,
 ) -> DataFrame:
     """Add `stratum` and `drawn`, which is true for exactly ceil(share * size) rows of each stratum.
 
@@ -79,14 +85,19 @@ def stratified_draw(
     sorted to find them. Counts per range of tickets show in which range each quota runs out, and only that
     range is searched for the last ticket drawn. `rows` is scanned several times, so it should be stored.
     One scan is saved by `counts` that add up to the rows' `ticket_counts`.
+
+    Given SQL for the `whole_ticket`, the column need only hold its `coarse_ticket`. The same rows are drawn, and
+    that SQL is evaluated only in the range that is searched.
     """
     fraction = exact_share(share)
     counts = ticket_counts(rows, [ticket], target) if counts is None else counts
     histogram = Histogram(counts.where(f"ticket = '{ticket}'"), target, "bucket", weight="n")
     with_stratum = ("*", f"{stratum_of(target, quartile_breaks(histogram))} AS stratum")
     rows = rows.selectExpr(*with_stratum)
-    cuts = _find_cuts(rows, histogram.counts.selectExpr(*with_stratum), fraction, ticket)
+    cuts = _find_cuts(rows, histogram.counts.selectExpr(*with_stratum), fraction, ticket, whole_ticket or ticket)
     last_ticket = _by_stratum({stratum: cut.ticket for stratum, cut in cuts.items()})
+    if whole_ticket:
+        ticket = f"IF({_bucket_of(ticket)} = {_bucket_of(last_ticket)}, {whole_ticket}, {ticket})"
     settled = rows.selectExpr("*", f"{ticket} <= {last_ticket} AS drawn")
 
     # Rows that share the last ticket may be more than the quota has room for; only they need numbering.
@@ -161,7 +172,9 @@ class _Cut(NamedTuple):
     n_drawn: int
 
 
-def _find_cuts(rows: DataFrame, bucket_counts: DataFrame, share: Fraction, ticket: str) -> dict[int, _Cut]:
+def _find_cuts(
+    rows: DataFrame, bucket_counts: DataFrame, share: Fraction, ticket: str, whole_ticket: str
+) -> dict[int, _Cut]:
     """The cut of each stratum that draws any rows."""
     sizes: dict[int, list[int]] = defaultdict(lambda: [0] * 2**_BUCKET_BITS)
     for stratum, index, size in bucket_counts.groupBy("stratum", "bucket").sum("n").collect():
@@ -177,8 +190,9 @@ def _find_cuts(rows: DataFrame, bucket_counts: DataFrame, share: Fraction, ticke
             searched += counts[index]
 
     in_last_bucket = rows.where(f"{_bucket_of(ticket)} = {_by_stratum(last_buckets)}")
-    found = Histogram(in_last_bucket, "stratum", ticket).at_ranks(ranks.values())
-    return {at.stratum: _Cut(at[ticket], at.n, at.n - (at.last_rank - rank)) for rank, at in found.items()}
+    contenders = in_last_bucket.selectExpr("stratum", f"{whole_ticket} AS ticket")
+    found = Histogram(contenders, "stratum", "ticket").at_ranks(ranks.values())
+    return {at.stratum: _Cut(at.ticket, at.n, at.n - (at.last_rank - rank)) for rank, at in found.items()}
 
 
 def _bucket_of(ticket: str) -> str:

@@ -14,7 +14,15 @@ from starfit.models.leaderboard import RatingSets
 from starfit.operators.copies import multiset_digest
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.ratings import MOVIE_ATTRIBUTES
-from starfit.operators.splits import TICKET_BITS, by_each_key, exact_share, mark_covered, stratified_draw, ticket_counts
+from starfit.operators.splits import (
+    TICKET_BITS,
+    by_each_key,
+    coarse_ticket,
+    exact_share,
+    mark_covered,
+    stratified_draw,
+    ticket_counts,
+)
 from starfit.plans.ingest import ingest_movies, ingest_ratings
 from starfit.session import together
 from starfit.sources.schemas import RATING_COLUMNS
@@ -92,16 +100,16 @@ def assign_sets(joined: DataFrame, split: Split) -> tuple[DataFrame, Decimal]:
     back, and the second draw takes the test set from everything outside the hold-out.
     """
     seeds = {"_holdout_ticket": split.holdout_seed, "_test_ticket": split.test_seed}
-    tickets = (
-        f"bigint(conv(left({_row_digest(seed)}, {TICKET_BITS // 4}), 16, 10)) AS {n}" for n, seed in seeds.items()
-    )
+    whole = {n: f"bigint(conv(left({_row_digest(seed)}, {TICKET_BITS // 4}), 16, 10))" for n, seed in seeds.items()}
+    tickets = (f"{coarse_ticket(sql)} AS {name}" for name, sql in whole.items())
     rows, totals = checkpoint_with_totals(
         joined.selectExpr(*_COLUMNS, *tickets), columnar=True, digest=multiset_digest(_COLUMNS)
     )
 
     def draw(source: DataFrame, counts: DataFrame, share: float, ticket: str) -> DataFrame:
         tie_breaks = (_row_digest(seeds[ticket]), "rating", "title", "genres")
-        return stratified_draw(source, share, ticket, tie_breaks, counts=counts).drop("stratum")
+        drawn = stratified_draw(source, share, ticket, tie_breaks, counts=counts, whole_ticket=whole[ticket])
+        return drawn.drop("stratum")
 
     of_all = checkpoint(ticket_counts(rows, list(seeds)))
     first = draw(rows, of_all, split.holdout_share, "_holdout_ticket")
@@ -120,15 +128,15 @@ def _row_digest(seed: int) -> str:
 
 
 def _verify(stored: DataFrame, digest: Decimal) -> Mean:
-    """Check the sets as they were written, in one pass, and return the training mean."""
-    by_key = by_each_key(stored, _COVERED_KEYS).agg(
-        F.expr("bool_and(set_name = 'holdout') AS unknown"),
-        F.expr(f"{multiset_digest(_COLUMNS)} AS digest"),
-        F.expr("sum(IF(set_name = 'train', rating, 0)) AS total"),
-        F.expr("count_if(set_name = 'train') AS n"),
+    """Check the sets as they were written, and return the training mean.
+
+    The totals have a scan of their own, so that only a flag is shuffled for each user and movie.
+    """
+    by_key = by_each_key(stored, _COVERED_KEYS).agg(F.expr("bool_and(set_name = 'holdout') AS unknown"))
+    totals = stored.selectExpr(
+        multiset_digest(_COLUMNS), "sum(IF(set_name = 'train', rating, 0))", "count_if(set_name = 'train')"
     )
-    once = (f"coalesce(sum({name}) FILTER (WHERE _key = 0), 0)" for name in ("digest", "total", "n"))
-    n_unknown, stored_digest, total, n = by_key.selectExpr("count_if(unknown)", *once).first()
+    n_unknown, (stored_digest, total, n) = together(stored.sparkSession, by_key.where("unknown").count, totals.first)
     if stored_digest != digest:
         raise RuntimeError("The three sets together differ from the joined ratings.")
     if n_unknown:

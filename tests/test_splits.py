@@ -9,6 +9,7 @@ import pytest
 from starfit.operators.ratings import usable
 from starfit.operators.splits import (
     TICKET_BITS,
+    coarse_ticket,
     covered_holdout,
     stable_split,
     strata,
@@ -46,6 +47,17 @@ def test_a_draw_takes_the_first_rows_of_each_stratum(spark, any_limits, share):
     assert_same_rows(stratified_draw(table, share, "ticket", ["rating", "tag"]).collect(), expected)
 
 
+@pytest.mark.parametrize("share", [0, 0.07, 0.7, 1])
+def test_coarse_tickets_draw_the_same_rows_as_whole_ones(spark, share):
+    generator = random.Random(4)
+    tickets = [generator.getrandbits(TICKET_BITS) for _ in range(30)] + list(range(10)) * 3 + [2**TICKET_BITS - 1]
+    rows = [(generator.randrange(10) / 2, generator.choice(tickets), generator.choice("abc")) for _ in range(400)]
+    table = literal_table(spark, rows, "rating DOUBLE, whole BIGINT, tag STRING")
+    table = table.selectExpr("*", f"{coarse_ticket('whole')} AS coarse").repartition(3)
+    drawn = stratified_draw(table, share, "coarse", ["rating", "tag"], whole_ticket="whole")
+    assert_same_rows(drawn.collect(), stratified_draw(table, share, "whole", ["rating", "tag"]).collect())
+
+
 def test_the_stratified_split_is_exact_and_loses_nothing(spark, odd_dir, any_limits):
     rows, given = preparation.stratified_split(spark, odd_dir).collect(), usable(
         Dataset(spark, odd_dir).ratings
